@@ -1,0 +1,56 @@
+"""Heavy hitters in one bounded-memory pass (Misra-Gries summaries, merged across partitions).
+
+Each task keeps at most ``k`` counters for its partition; when a batch pushes it past ``k`` the
+(k+1)-th largest count is subtracted from every counter and non-positive ones are dropped. A
+counter then underestimates its key by at most rows/(k+1). Summaries add up across partitions
+with the same bound over all rows, so memory per task and shuffle size are O(k) whatever the
+data size or skew.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+SUMMARY_SCHEMA = "item string, count long, total long"
+
+
+def _shrink(counts: dict, k: int) -> dict:
+    if len(counts) <= k:
+        return counts
+    cut = sorted(counts.values(), reverse=True)[k]
+    return {key: n - cut for key, n in counts.items() if n > cut}
+
+
+def _summaries(k: int):
+    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts: dict = {}
+        total = 0
+        for batch in batches:
+            column = batch.iloc[:, 0]
+            total += len(column)
+            for key, n in column.value_counts(dropna=True).items():
+                counts[key] = counts.get(key, 0) + int(n)
+            counts = _shrink(counts, k)
+        items = list(counts)
+        yield pd.DataFrame({"item": items + [None], "count": [counts[i] for i in items] + [0],
+                            "total": [0] * len(items) + [total]})
+    return summarize
+
+
+def heavy_hitters(df: DataFrame, column: str, share: float, k: int = 2000) -> DataFrame:
+    """Items holding at least ``share`` of the rows, with estimated counts.
+
+    Estimates are the summary count plus half the error bound, so each is within
+    rows / (2(k+1)) of the truth; an item is reported when its estimate reaches ``share``.
+    """
+    summaries = df.select(F.col(column).cast("string")).mapInPandas(_summaries(k), SUMMARY_SCHEMA)
+    merged = summaries.groupBy("item").agg(F.sum("count").alias("count"), F.sum("total").alias("total"))
+    everything = Window.partitionBy()  # over the merged summary: at most k items per distinct key set
+    with_total = merged.withColumn("rows", F.max("total").over(everything)).where(F.col("item").isNotNull())
+    estimate = F.col("count") + F.col("rows") / (2 * (k + 1))
+    return (with_total.where(estimate >= F.col("rows") * share)
+            .select(F.col("item").alias(column), estimate.cast("double").alias("approx_rows")))
