@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from feedcheck.functions.codes import CANCELLABLE_LABELS
 from feedcheck.functions.timestamps import parse_timestamp_text, utc_date, utc_day_text, utc_month_text
-from feedcheck.plans import flat, history
+from feedcheck.plans import cleansing, flat, history
 from feedcheck.sources import feeds
 
 LABEL_COLUMNS = {"free": "free", "cheap": "cheap", "not-cancellable": "not_cancellable"}
@@ -243,3 +243,118 @@ def terms_after_departure_audit(spark: SparkSession, tables_dir: str) -> DataFra
 
 def known_airport_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return known_airport_check_frame(history._clean(spark, tables_dir), feeds.airports(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_CURRENT = f"({history.CURRENT_BOOKINGS_SQL})"
+_FLAT_CURRENT = f"({history.FLAT_BOOKINGS_CURRENT_SQL})"
+_DAYS = "date_diff('day', CAST({a} AS DATE), CAST({b} AS DATE))"
+
+CANCELLABLE_COUNTS_SQL = f"""
+SELECT cancellation_type, count(*) AS bookings, count(*) / sum(count(*)) OVER () AS share
+FROM {_FLAT_CURRENT} GROUP BY 1
+"""
+
+POPULAR_DESTINATIONS_SQL = f"""
+SELECT CAST(rank AS INTEGER) AS rank, destination, bookings FROM (
+  SELECT destination, count(*) AS bookings, row_number() OVER (ORDER BY count(*) DESC, destination) AS rank
+  FROM {_CURRENT} GROUP BY 1) WHERE rank <= 10
+"""
+
+PEAK_TRAVEL_SEASON_SQL = f"""
+SELECT strftime(departure_date, '%Y-%m') AS month, count(*) AS bookings,
+       count(*) / sum(count(*)) OVER () AS share,
+       CAST(row_number() OVER (ORDER BY count(*) DESC, strftime(departure_date, '%Y-%m')) AS INTEGER) AS rank
+FROM {_CURRENT} GROUP BY 1
+"""
+
+TOP_DESTINATIONS_PER_SOURCE_SQL = f"""
+SELECT source, CAST(rank AS INTEGER) AS rank, destination, bookings FROM (
+  SELECT source, destination, count(*) AS bookings,
+         row_number() OVER (PARTITION BY source ORDER BY count(*) DESC, destination) AS rank
+  FROM {_CURRENT} GROUP BY 1, 2) WHERE rank <= 3
+"""
+
+BOOKINGS_PER_ROUTE_SQL = f"""
+SELECT source, destination, count(*) AS bookings, min(booking_date) AS first_booking,
+       max(booking_date) AS last_booking, avg({_DAYS.format(a='departure_date', b='arrival_date')}) AS avg_nights
+FROM {_CURRENT} GROUP BY 1, 2
+"""
+
+BOOKING_LEAD_TIME_STATS_SQL = f"""
+SELECT destination, count(*) AS bookings, CAST(min(d) AS INTEGER) AS min_lead_days,
+       CAST(max(d) AS INTEGER) AS max_lead_days, avg(d) AS avg_lead_days
+FROM (SELECT destination, {_DAYS.format(a='booking_date', b='departure_date')} AS d FROM {_CURRENT}) GROUP BY 1
+"""
+
+TRIP_LENGTH_DISTRIBUTION_SQL = f"""
+SELECT CAST({_DAYS.format(a='departure_date', b='arrival_date')} AS INTEGER) AS nights, count(*) AS bookings
+FROM {_CURRENT} GROUP BY 1
+"""
+
+BOOKINGS_PER_DAY_BY_TYPE_SQL = f"""
+SELECT strftime(booking_date, '%Y-%m-%d') AS date,
+       count(*) FILTER (WHERE cancellation_type = 'free') AS free,
+       count(*) FILTER (WHERE cancellation_type = 'cheap') AS cheap,
+       count(*) FILTER (WHERE cancellation_type = 'not-cancellable') AS not_cancellable,
+       count(*) AS total
+FROM ({flat.FLAT_BOOKINGS_SQL}) GROUP BY 1
+"""
+
+RUNNING_BOOKINGS_TOTAL_SQL = f"""
+SELECT date, bookings,
+       sum(bookings) OVER (ORDER BY CAST(date AS DATE) ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running_total,
+       sum(bookings) OVER (ORDER BY CAST(date AS DATE) RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW) AS last_7_days
+FROM ({history.DISTINCT_BOOKINGS_PER_DAY_SQL})
+"""
+
+DESTINATION_MONTHLY_SHARE_SQL = f"""
+SELECT strftime(booking_date, '%Y-%m') AS month, destination, count(*) AS bookings,
+       count(*) / sum(count(*)) OVER (PARTITION BY strftime(booking_date, '%Y-%m')) AS share,
+       CAST(row_number() OVER (PARTITION BY strftime(booking_date, '%Y-%m') ORDER BY count(*) DESC, destination) AS INTEGER) AS rank
+FROM {_CURRENT} GROUP BY 1, 2
+"""
+
+CANCELLABLE_OPEN_ON_SQL = f"""
+SELECT booking_id, cancellation_type, cancellation_end_date,
+       CAST(floor(epoch(cancellation_end_date - TIMESTAMP '{OPEN_ON_DEFAULT}') / 86400) AS INTEGER) AS days_left
+FROM {_FLAT_CURRENT}
+WHERE cancellation_type IN ('free', 'cheap') AND cancellation_end_date >= TIMESTAMP '{OPEN_ON_DEFAULT}'
+  AND departure_date > TIMESTAMP '{OPEN_ON_DEFAULT}'
+"""
+
+ENRICHED_BOOKINGS_SQL = f"""
+SELECT b.booking_id, b.source, b.destination, s.city AS source_city, s.country AS source_country,
+       d.city AS destination_city, d.country AS destination_country
+FROM {_CURRENT} b LEFT JOIN airports s ON s.code = b.source LEFT JOIN airports d ON d.code = b.destination
+"""
+
+BOOKINGS_BY_DESTINATION_COUNTRY_SQL = f"""
+SELECT country, count(*) AS bookings, count(DISTINCT destination) AS airports
+FROM {_CURRENT} b JOIN airports a ON a.code = b.destination GROUP BY 1
+UNION ALL
+SELECT 'unmatched', count(*), 0 FROM {_CURRENT} b
+WHERE NOT EXISTS (SELECT 1 FROM airports a WHERE a.code = b.destination) HAVING count(*) > 0
+"""
+
+KNOWN_AIRPORT_CHECK_SQL = f"""
+SELECT role, code, count(*) AS rows, min(extraction_date) AS first_extraction_date FROM (
+  SELECT 'source' AS role, source AS code, extraction_date FROM ({cleansing.CLEAN_BOOKING_ROWS_SQL})
+  UNION ALL
+  SELECT 'destination', destination, extraction_date FROM ({cleansing.CLEAN_BOOKING_ROWS_SQL})
+) r WHERE NOT EXISTS (SELECT 1 FROM airports a WHERE a.code = r.code) GROUP BY 1, 2
+"""
+
+TERMS_DELIVERY_LAG_SQL = f"""
+SELECT CAST({_DAYS.format(a='b.first_extraction_date', b='c.extraction_date')} AS INTEGER) AS lag_days, count(*) AS terms_rows
+FROM ({cleansing.CLEAN_CANCELLATION_ROWS_SQL}) c JOIN {_CURRENT} b USING (booking_id) GROUP BY 1
+"""
+
+TERMS_AFTER_DEPARTURE_AUDIT_SQL = f"""
+SELECT booking_id, cancellation_type, cancellation_end_date, departure_date,
+       CASE WHEN cancellation_end_date > departure_date THEN 'after_departure' ELSE 'before_booking' END AS issue
+FROM {_FLAT_CURRENT}
+WHERE cancellation_type IN ('free', 'cheap')
+  AND (cancellation_end_date > departure_date OR cancellation_end_date < booking_date)
+"""

@@ -162,3 +162,99 @@ def cancellation_errors_frame(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def keep_columns(df: DataFrame, names: list[str]) -> DataFrame:
     return df.select(*[F.col(n) for n in names])
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+#
+# The same cleansing written as plain SQL over the feed tables, used by the tests as an
+# independent statement of the rules. Row keys are generated, so they are left out.
+
+_SQL_TIMESTAMP_PATTERN = (r"^\s*([0-9]{4})(?:-([0-9]{1,2})(?:-([0-9]{1,2}))?)?"
+                          r"(?:[ T]([0-9]{1,2}):([0-9]{1,2})(?::([0-9]{1,2})(?:\.([0-9]{0,6})[0-9]*)?)?)?"
+                          r"(Z|[+-][0-9]{2}:[0-9]{2})?\s*$")
+_SQL_INTEGER_PATTERN = r"^\s*([+-]?[0-9]+)(?:\.[0-9]*)?\s*$"
+
+
+def sql_timestamp(col: str) -> str:
+    """SQL expression parsing ``col`` by the timestamp grammar into a UTC TIMESTAMP, else NULL."""
+    p = f"regexp_extract({col}, '{_SQL_TIMESTAMP_PATTERN}', ['y','mo','d','h','mi','s','f','z'])"
+
+    def num(part: str, default: str) -> str:
+        return f"CAST(coalesce(nullif({p}.{part}, ''), '{default}') AS BIGINT)"
+
+    offset = (f"(CASE WHEN {p}.z IN ('', 'Z') THEN 0 ELSE (CASE WHEN substr({p}.z, 1, 1) = '-' THEN -1 ELSE 1 END)"
+              f" * (CAST(substr({p}.z, 2, 2) AS INT) * 60 + CAST(substr({p}.z, 5, 2) AS INT)) END)")
+    seconds = f"({num('s', '0')} + CAST('0.' || rpad({p}.f, 6, '0') AS DOUBLE))"
+    return (f"(CASE WHEN regexp_matches({col}, '{_SQL_TIMESTAMP_PATTERN}') AND {num('h', '0')} < 24 "
+            f"AND {num('mi', '0')} < 60 AND {num('s', '0')} < 60 THEN "
+            f"try(make_timestamp(CAST({p}.y AS BIGINT), {num('mo', '1')}, {num('d', '1')}, {num('h', '0')}, "
+            f"{num('mi', '0')}, {seconds})) - to_minutes(CAST({offset} AS BIGINT)) END)")
+
+
+def sql_integer(col: str, sql_type: str = "BIGINT") -> str:
+    return f"TRY_CAST(nullif(regexp_extract({col}, '{_SQL_INTEGER_PATTERN}', 1), '') AS {sql_type})"
+
+
+def sql_plain_int(col: str) -> str:
+    return f"(CASE WHEN regexp_full_match({col}, '[+-]?[0-9]+') THEN TRY_CAST({col} AS INTEGER) END)"
+
+
+def _sql_code(col: str) -> str:
+    return f"coalesce(regexp_full_match({col}, '[A-Z]{{3}}\\n?'), false)"
+
+
+
+
+CHECKED_BOOKINGS_SQL = f"""
+SELECT *,
+  CASE
+    {' '.join(f"WHEN {c} IS NULL THEN {{'stage': 'ValidateNotNullColumnStage', 'fieldName': '{c}', 'fieldValue': 'null', 'error': 'Column cannot be null'}}" for c in BOOKING_FIELDS)}
+    WHEN id_long IS NULL THEN {{'stage': 'CastColumnStage', 'fieldName': 'booking_id', 'fieldValue': booking_id, 'error': 'Unable to cast ' || booking_id || ' to long'}}
+    WHEN NOT {_sql_code('source')} THEN {{'stage': 'ValidateAirportCodeStage', 'fieldName': 'source', 'fieldValue': source, 'error': 'Invalid Airport Code: ' || source}}
+    WHEN NOT {_sql_code('destination')} THEN {{'stage': 'ValidateAirportCodeStage', 'fieldName': 'destination', 'fieldValue': destination, 'error': 'Invalid Airport Code: ' || destination}}
+    {' '.join(f"WHEN ts_{c} IS NULL THEN {{'stage': 'ParseDateTimeStringStage', 'fieldName': '{c}', 'fieldValue': {c}, 'error': 'Unable to parse DateTime string'}}" for c in BOOKING_DATES)}
+  END AS failure
+FROM (
+  SELECT *, {sql_integer('booking_id')} AS id_long,
+    {', '.join(f"{sql_timestamp(c)} AS ts_{c}" for c in BOOKING_DATES)}
+  FROM (SELECT {', '.join(f"nullif({c}, '') AS {c}" for c in BOOKING_FIELDS)}, extraction_date FROM booking_feed)
+)
+"""
+
+CLEAN_BOOKING_ROWS_SQL = f"""
+SELECT id_long AS booking_id, ts_booking_date AS booking_date, ts_arrival_date AS arrival_date,
+       ts_departure_date AS departure_date, source, destination, extraction_date
+FROM ({CHECKED_BOOKINGS_SQL}) WHERE failure IS NULL
+"""
+
+BOOKING_ERROR_RECORDS_SQL = f"""
+SELECT failure.stage AS stage, failure.fieldName AS fieldName, failure.fieldValue AS fieldValue,
+       failure.error AS error, extraction_date
+FROM ({CHECKED_BOOKINGS_SQL}) WHERE failure IS NOT NULL
+"""
+
+CHECKED_CANCELLATIONS_SQL = f"""
+SELECT *,
+  CASE
+    WHEN end_date IS NULL THEN {{'stage': 'ValidateNotNullColumnStage', 'fieldName': 'end_date', 'fieldValue': 'null', 'error': 'Column cannot be null'}}
+    WHEN cancellation_code IS NULL THEN {{'stage': 'ValidateNotNullColumnStage', 'fieldName': 'cancellation_code', 'fieldValue': 'null', 'error': 'Column cannot be null'}}
+    WHEN id_long IS NULL THEN {{'stage': 'CastColumnStage', 'fieldName': 'booking_id', 'fieldValue': coalesce(booking_id, 'null'), 'error': 'Unable to cast ' || coalesce(booking_id, 'null') || ' to long'}}
+    WHEN ts_end_date IS NULL THEN {{'stage': 'ParseDateTimeStringStage', 'fieldName': 'end_date', 'fieldValue': end_date, 'error': 'Unable to parse DateTime string'}}
+  END AS failure
+FROM (
+  SELECT *, {sql_integer('booking_id')} AS id_long, {sql_timestamp('end_date')} AS ts_end_date
+  FROM (SELECT nullif(bookingid, '') AS booking_id, {sql_plain_int('cancellation_type')} AS cancellation_code,
+               nullif(enddate, '') AS end_date, extraction_date FROM cancellation_feed)
+)
+"""
+
+CLEAN_CANCELLATION_ROWS_SQL = f"""
+SELECT id_long AS booking_id, cancellation_code, ts_end_date AS end_date, extraction_date
+FROM ({CHECKED_CANCELLATIONS_SQL}) WHERE failure IS NULL
+"""
+
+CANCELLATION_ERROR_RECORDS_SQL = f"""
+SELECT failure.stage AS stage, failure.fieldName AS fieldName, failure.fieldValue AS fieldValue,
+       failure.error AS error, extraction_date
+FROM ({CHECKED_CANCELLATIONS_SQL}) WHERE failure IS NOT NULL
+"""

@@ -283,3 +283,82 @@ def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def bookings_without_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bookings_without_terms_frame(current_frame(spark, tables_dir), _clean_terms(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+CURRENT_BOOKINGS_SQL = f"""
+SELECT booking_id, booking_date, arrival_date, departure_date, source, destination,
+       first_extraction_date, last_extraction_date, versions
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY booking_id ORDER BY extraction_date DESC, booking_date DESC,
+            departure_date DESC, arrival_date DESC, source DESC, destination DESC) AS pick,
+         min(extraction_date) OVER (PARTITION BY booking_id) AS first_extraction_date,
+         max(extraction_date) OVER (PARTITION BY booking_id) AS last_extraction_date,
+         count(DISTINCT extraction_date) OVER (PARTITION BY booking_id) AS versions
+  FROM ({cleansing.CLEAN_BOOKING_ROWS_SQL})
+) WHERE pick = 1
+"""
+
+CURRENT_TERMS_SQL = f"""
+SELECT booking_id, cancellation_code,
+       CASE cancellation_code WHEN 52 THEN 'free' WHEN 53 THEN 'cheap' ELSE 'not-cancellable' END AS cancellation_type,
+       end_date, last_extraction_date, terms_versions
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY booking_id ORDER BY extraction_date DESC, end_date DESC,
+            cancellation_code DESC) AS pick,
+         max(extraction_date) OVER (PARTITION BY booking_id) AS last_extraction_date,
+         count(DISTINCT extraction_date) OVER (PARTITION BY booking_id) AS terms_versions
+  FROM ({cleansing.CLEAN_CANCELLATION_ROWS_SQL})
+) WHERE pick = 1
+"""
+
+FLAT_BOOKINGS_CURRENT_SQL = f"""
+SELECT b.booking_id, b.booking_date, b.arrival_date, b.departure_date, b.source, b.destination,
+       t.end_date AS cancellation_end_date, coalesce(t.cancellation_type, 'not-cancellable') AS cancellation_type
+FROM ({CURRENT_BOOKINGS_SQL}) b LEFT JOIN ({CURRENT_TERMS_SQL}) t USING (booking_id)
+"""
+
+DISTINCT_BOOKINGS_PER_DAY_SQL = f"""
+SELECT strftime(booking_date, '%Y-%m-%d') AS date, count(*) AS bookings FROM ({CURRENT_BOOKINGS_SQL}) GROUP BY 1
+"""
+
+EXACT_DUPLICATE_ROWS_SQL = """
+SELECT booking_id, booking_date, arrival_date, departure_date, source, destination, extraction_date, count(*) AS copies
+FROM booking_feed GROUP BY ALL HAVING count(*) >= 2
+"""
+
+ORPHAN_CANCELLATION_AUDIT_SQL = f"""
+SELECT booking_id, cancellation_code, end_date, extraction_date FROM ({cleansing.CLEAN_CANCELLATION_ROWS_SQL}) c
+WHERE NOT EXISTS (SELECT 1 FROM ({cleansing.CLEAN_BOOKING_ROWS_SQL}) b WHERE b.booking_id = c.booking_id)
+"""
+
+CANCELLATIONS_PER_BOOKING_SQL = f"""
+SELECT coalesce(n, 0) AS terms_rows, count(*) AS bookings
+FROM ({CURRENT_BOOKINGS_SQL}) b
+LEFT JOIN (SELECT booking_id, count(*) AS n FROM ({cleansing.CLEAN_CANCELLATION_ROWS_SQL}) GROUP BY 1) c USING (booking_id)
+GROUP BY 1
+"""
+
+LATE_ARRIVALS_SQL = f"""
+SELECT extraction_date, count(*) AS rows, count(*) FILTER (WHERE d >= 2) AS late_rows,
+       CAST(max(d) AS INTEGER) AS max_delay_days, count(*) FILTER (WHERE d < 0) AS early_rows
+FROM (SELECT extraction_date, date_diff('day', CAST(booking_date AS DATE), CAST(extraction_date AS DATE)) AS d
+      FROM ({cleansing.CLEAN_BOOKING_ROWS_SQL}))
+GROUP BY 1
+"""
+
+DUPLICATE_BOOKING_AUDIT_SQL = f"""
+SELECT booking_id, count(*) AS rows, count(DISTINCT extraction_date) AS deliveries,
+       count(DISTINCT (booking_date, departure_date, arrival_date, source, destination)) AS distinct_versions,
+       count(*) - count(DISTINCT (booking_date, departure_date, arrival_date, source, destination, extraction_date)) AS exact_copies
+FROM ({cleansing.CLEAN_BOOKING_ROWS_SQL}) GROUP BY 1 HAVING count(*) > 1
+"""
+
+BOOKINGS_WITHOUT_TERMS_SQL = f"""
+SELECT destination, count(*) AS bookings, count(*) FILTER (WHERE t.booking_id IS NULL) AS without_terms,
+       count(*) FILTER (WHERE t.booking_id IS NULL) / count(*) AS share
+FROM ({CURRENT_BOOKINGS_SQL}) b
+LEFT JOIN (SELECT DISTINCT booking_id FROM ({cleansing.CLEAN_CANCELLATION_ROWS_SQL})) t USING (booking_id)
+GROUP BY 1
+"""
