@@ -179,7 +179,8 @@ def rerun_extraction_date(spark: SparkSession, tables_dir: str, out_dir: str | N
     """Store every date, then rerun one date in overwrite mode on its corrected delivery."""
     storage.check_extraction_date(date)
     root = out_dir or storage.new_run_dir(spark, "rerun")
-    cleansing.store_clean_bookings(spark, tables_dir, f"{root}/bookings")
+    # every date stored first (dates present are replaced, so the whole job can run again)
+    cleansing.store_clean_bookings(spark, tables_dir, f"{root}/bookings", "overwrite")
     corrected = feeds.as_delivered_bookings(corrected_delivery(spark, tables_dir, date))
     cleansing.write_checked(cleansing.check_bookings(feeds.spread_small_scan(corrected)),
                             CLEAN_BOOKINGS.fieldNames(), f"{root}/bookings", "overwrite", date)

@@ -83,8 +83,7 @@ class CurrentTable:
         if not versions:
             return set()
         path = f"{self.root}/state/{versions[-1]}/_MERGED"
-        text = self.spark.read.text(path, wholetext=True).first()[0]
-        return set(json.loads(text))
+        return set(json.loads(storage.read_marker(self.spark, path)))
 
     def states(self) -> DataFrame | None:
         versions = self._versions()

@@ -93,6 +93,23 @@ def touch(spark: SparkSession, path: str, text: str = "") -> None:
         out.close()
 
 
+def read_marker(spark: SparkSession, path: str) -> str:
+    """Text of a small marker file (markers start with ``_``, which Spark's readers skip)."""
+    fs, jpath = _jvm_fs(spark, path)
+    stream = fs.open(jpath)
+    try:
+        reader = spark.sparkContext._jvm.java.io.BufferedReader(
+            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        lines = []
+        line = reader.readLine()
+        while line is not None:
+            lines.append(line)
+            line = reader.readLine()
+        return "\n".join(lines)
+    finally:
+        stream.close()
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables.
 

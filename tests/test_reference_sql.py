@@ -1,0 +1,61 @@
+"""Each query with reference SQL gives the same multiset of rows as DuckDB on the small tables."""
+
+import pytest
+
+from compare import difference, duck, spark_rows, sql_rows
+from feedcheck.plans import analytics, cleansing, csv_feeds, flat, history, quality, reports, rules_alone
+
+CASES = {
+    "flat": (flat.flat_frame, flat.FLAT_BOOKINGS_SQL),
+    "bookings_per_day": (lambda s, d: reports.bookings_per_day_frame(flat.flat_frame(s, d)), reports.BOOKINGS_PER_DAY_SQL),
+    "cancellable": (lambda s, d: reports.cancellable_bookings_frame(flat.flat_frame(s, d)), reports.CANCELLABLE_BOOKINGS_SQL),
+    "current": (history.current_frame, history.CURRENT_BOOKINGS_SQL),
+    "flat_current": (history.flat_current_frame, history.FLAT_BOOKINGS_CURRENT_SQL),
+    "duplicates": (history.duplicate_booking_audit, history.DUPLICATE_BOOKING_AUDIT_SQL),
+    "orphans": (history.orphan_cancellation_audit, history.ORPHAN_CANCELLATION_AUDIT_SQL),
+    "late": (history.late_arrivals, history.LATE_ARRIVALS_SQL),
+    "top_per_source": (analytics.top_destinations_per_source, analytics.TOP_DESTINATIONS_PER_SOURCE_SQL),
+    "running": (analytics.running_bookings_total, analytics.RUNNING_BOOKINGS_TOTAL_SQL),
+    "by_type": (analytics.bookings_per_day_by_type, analytics.BOOKINGS_PER_DAY_BY_TYPE_SQL),
+    "open_on": (analytics.cancellable_open_on, analytics.CANCELLABLE_OPEN_ON_SQL),
+    "countries": (analytics.bookings_by_destination_country, analytics.BOOKINGS_BY_DESTINATION_COUNTRY_SQL),
+    "parse": (rules_alone.parse_timestamp, rules_alone.PARSE_TIMESTAMP_SQL),
+    "cast": (rules_alone.checked_cast, rules_alone.CHECKED_CAST_SQL),
+    "hash": (rules_alone.content_hash_row_key, rules_alone.CONTENT_HASH_ROW_KEY_SQL),
+    "scorecard": (quality.data_quality_scorecard, quality.DATA_QUALITY_SCORECARD_SQL),
+    "top_rejected": (quality.top_rejected_values, quality.TOP_REJECTED_VALUES_SQL),
+    "conservation": (quality.row_conservation_audit, quality.ROW_CONSERVATION_AUDIT_SQL),
+    "headers": (csv_feeds.feed_header_check, csv_feeds.FEED_HEADER_CHECK_SQL),
+}
+
+
+ODD_CASES = ("flat", "current", "duplicates", "parse", "cast", "scorecard", "headers")
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_reference_sql(spark, data_root, name):
+    _compare(spark, f"{data_root}/sf0.001", name)
+
+
+@pytest.mark.parametrize("name", ODD_CASES)
+def test_matches_reference_sql_on_odd_rows(spark, data_root, name):
+    """Tables with extra NULLs, repeated rows and repeated keys."""
+    _compare(spark, f"{data_root}/odd", name)
+
+
+def _compare(spark, tables, name):
+    query, sql = CASES[name]
+    df = query(spark, tables)
+    got, want = spark_rows(df), sql_rows(duck(tables), sql, df.columns)
+    assert got == want, difference(got, want)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_error_records_match_reference_sql(spark, data_root, scale):
+    tables = f"{data_root}/{scale}"
+    con = duck(tables)
+    for checked, sql in ((cleansing.cleansed_bookings(spark, tables), cleansing.BOOKING_ERROR_RECORDS_SQL),
+                         (cleansing.cleansed_cancellations(spark, tables), cleansing.CANCELLATION_ERROR_RECORDS_SQL)):
+        errors = checked.errors.drop("rowKey")
+        got, want = spark_rows(errors), sql_rows(con, sql, errors.columns)
+        assert got == want, difference(got, want)
