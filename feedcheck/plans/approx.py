@@ -15,9 +15,25 @@ DISTINCT_RSD = 0.01
 QUANTILE_ACCURACY = 10_000
 
 
+# Below this estimate a day is counted exactly: Spark's sketch has no sparse mode, so two ids
+# sharing a register already cost 10% on a day with ten bookings.
+EXACT_BELOW = 2000
+
+
 def approx_distinct_per_day_frame(clean: DataFrame) -> DataFrame:
-    return (clean.groupBy(utc_day_text(F.col("booking_date")).alias("date"))
-            .agg(F.approx_count_distinct("booking_id", DISTINCT_RSD).cast("double").alias("approx_bookings")))
+    """Distinct booking ids per UTC booking day: a HyperLogLog++ sketch per day, replaced by an
+    exact count for days small enough that a single hash collision would matter.
+
+    The exact pass reads only rows of small days (a semi-join on a broadcast list of days,
+    bounded by the calendar), so its cost is bounded by EXACT_BELOW per day.
+    """
+    days = clean.select(utc_day_text(F.col("booking_date")).alias("date"), "booking_id")
+    sketched = days.groupBy("date").agg(F.approx_count_distinct("booking_id", DISTINCT_RSD).alias("estimate"))
+    small = sketched.where(F.col("estimate") < EXACT_BELOW).select("date")
+    exact = (days.join(F.broadcast(small), "date", "left_semi").groupBy("date")
+             .agg(F.countDistinct("booking_id").alias("exact")))
+    return (sketched.join(exact, "date", "left")
+            .select("date", F.coalesce(F.col("exact"), F.col("estimate")).cast("double").alias("approx_bookings")))
 
 
 def approx_lead_time_quantiles_frame(current: DataFrame) -> DataFrame:
