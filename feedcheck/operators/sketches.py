@@ -12,7 +12,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SUMMARY_SCHEMA = "item string, count long, total long"
@@ -47,10 +48,20 @@ def heavy_hitters(df: DataFrame, column: str, share: float, k: int = 2000) -> Da
     Estimates are the summary count plus half the error bound, so each is within
     rows / (2(k+1)) of the truth; an item is reported when its estimate reaches ``share``.
     """
-    summaries = df.select(F.col(column).cast("string")).mapInPandas(_summaries(k), SUMMARY_SCHEMA)
-    merged = summaries.groupBy("item").agg(F.sum("count").alias("count"), F.sum("total").alias("total"))
-    everything = Window.partitionBy()  # over the merged summary: at most k items per distinct key set
-    with_total = merged.withColumn("rows", F.max("total").over(everything)).where(F.col("item").isNotNull())
-    estimate = F.col("count") + F.col("rows") / (2 * (k + 1))
-    return (with_total.where(estimate >= F.col("rows") * share)
-            .select(F.col("item").alias(column), estimate.cast("double").alias("approx_rows")))
+    summaries = (df.select(F.col(column).cast("string")).mapInPandas(_summaries(k), SUMMARY_SCHEMA)
+                 .persist(StorageLevel.MEMORY_AND_DISK))  # at most k + 1 rows per input partition
+    try:
+        rows = summaries.agg(F.sum("total")).first()[0] or 0
+        merged = (summaries.where(F.col("item").isNotNull())
+                  .groupBy("item").agg(F.sum("count").alias("count")))
+        estimate = F.col("count") + F.lit(rows / (2 * (k + 1)))
+        result = (merged.where(estimate >= F.lit(rows * share))
+                  .select(F.col("item").alias(column), estimate.cast("double").alias("approx_rows")))
+        return _materialise(result)
+    finally:
+        summaries.unpersist()
+
+
+def _materialise(df: DataFrame) -> DataFrame:
+    """The (small) result as a reliable checkpoint, so the summaries can be released."""
+    return df.checkpoint(eager=True)
