@@ -150,6 +150,37 @@ def clean_cancellations_errors(spark: SparkSession, tables_dir: str, out_dir: st
     return storage.read_dated(spark, f"{root}/errors", ERRORS)
 
 
+def rejected_rows_with_raw_frame(feed: DataFrame) -> Checked:
+    """Validated bookings carrying each row's delivered values, for errors with their full row."""
+    raw = {f"_raw_{c}": F.col(c) for c in BOOKING_FIELDS}
+    delivered = feed.select(*[F.nullif(F.col(c), F.lit("")).alias(c) for c in BOOKING_FIELDS], "extraction_date",
+                            *[F.col(c).alias(k) for k, c in ((k, k[5:]) for k in raw)])
+    return check_bookings(delivered)
+
+
+def rejected_rows_with_raw(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every booking error record with the full row it came from, exactly as delivered.
+
+    The delivered values ride through validation in the same pass, so no join back is needed; the
+    keyed delivered rows and the error records are also stored, linked by ``rowKey``.
+    """
+    root = out_dir or storage.new_run_dir(spark, "rejected_rows_with_raw")
+    checked = rejected_rows_with_raw_frame(feeds.spread_small_scan(feeds.booking_feed(spark, tables_dir))).persist()
+    try:
+        keyed_raw = checked.frame.select("rowKey", *[F.col(f"_raw_{c}").alias(c) for c in BOOKING_FIELDS],
+                                         "extraction_date")
+        storage.write_by_date(keyed_raw, f"{root}/delivered")
+        storage.write_by_date(checked.errors, f"{root}/errors")
+        rejected = checked.frame.where(F.col("_error").isNotNull()).select(
+            "_error.stage", "_error.fieldName", "_error.fieldValue", "_error.error",
+            *[F.col(f"_raw_{c}").alias(c) for c in BOOKING_FIELDS], "extraction_date")
+        storage.write_by_date(rejected, f"{root}/rejected")
+    finally:
+        checked.unpersist()
+    return (spark.read.option("basePath", f"{root}/rejected").parquet(f"{root}/rejected")
+            .select("stage", "fieldName", "fieldValue", "error", *BOOKING_FIELDS, F.col("extraction_date").cast("string")))
+
+
 def booking_errors_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Booking error records of every delivery as a lazy frame (no write)."""
     return cleansed_bookings(spark, tables_dir).errors
@@ -217,7 +248,8 @@ SELECT *,
 FROM (
   SELECT *, {sql_integer('booking_id')} AS id_long,
     {', '.join(f"{sql_timestamp(c)} AS ts_{c}" for c in BOOKING_DATES)}
-  FROM (SELECT {', '.join(f"nullif({c}, '') AS {c}" for c in BOOKING_FIELDS)}, extraction_date FROM booking_feed)
+  FROM (SELECT {', '.join(f"nullif({c}, '') AS {c}" for c in BOOKING_FIELDS)}, extraction_date,
+               {', '.join(f"{c} AS raw_{c}" for c in BOOKING_FIELDS)} FROM booking_feed)
 )
 """
 
@@ -258,3 +290,9 @@ SELECT failure.stage AS stage, failure.fieldName AS fieldName, failure.fieldValu
        failure.error AS error, extraction_date
 FROM ({CHECKED_CANCELLATIONS_SQL}) WHERE failure IS NOT NULL
 """
+
+REJECTED_ROWS_WITH_RAW_SQL = f"""
+SELECT failure.stage AS stage, failure.fieldName AS fieldName, failure.fieldValue AS fieldValue, failure.error AS error,
+       {', '.join(f"raw_{c} AS {c}" for c in BOOKING_FIELDS)}, extraction_date
+FROM ({CHECKED_BOOKINGS_SQL}) WHERE failure IS NOT NULL
+"""

@@ -7,6 +7,7 @@ from feedcheck.plans import analytics, cleansing, csv_feeds, flat, history, qual
 
 CASES = {
     "flat": (flat.flat_frame, flat.FLAT_BOOKINGS_SQL),
+    "rejected_with_raw": (cleansing.rejected_rows_with_raw, cleansing.REJECTED_ROWS_WITH_RAW_SQL),
     "bookings_per_day": (lambda s, d: reports.bookings_per_day_frame(flat.flat_frame(s, d)), reports.BOOKINGS_PER_DAY_SQL),
     "cancellable": (lambda s, d: reports.cancellable_bookings_frame(flat.flat_frame(s, d)), reports.CANCELLABLE_BOOKINGS_SQL),
     "current": (history.current_frame, history.CURRENT_BOOKINGS_SQL),
@@ -29,7 +30,7 @@ CASES = {
 }
 
 
-ODD_CASES = ("flat", "current", "duplicates", "parse", "cast", "scorecard", "headers")
+ODD_CASES = ("flat", "rejected_with_raw", "current", "duplicates", "parse", "cast", "scorecard", "headers")
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
