@@ -94,7 +94,8 @@ def backfill(spark: SparkSession, tables_dir: str, root: str, chunk_days: int |
     Dates are computed a chunk at a time into a fresh staging folder (one job per output for the
     whole chunk), then committed date by date: the date's previous outputs are replaced by the
     staged ones and a completion marker is written last. A restart skips marked dates and redoes
-    any other date whole, so no date is lost, repeated or left half-written.
+    any other date whole, so no date is lost, repeated or left half-written. Outputs a date had
+    before (a half-committed earlier attempt) are moved aside under ``_superseded``, not deleted.
     """
     dates = sorted(r[0] for r in delivery_dates(spark, tables_dir).collect())
     todo = [d for d in dates if not storage.path_exists(spark, f"{root}/_done/{d}")]
@@ -115,7 +116,8 @@ def backfill(spark: SparkSession, tables_dir: str, root: str, chunk_days: int |
             for name in BACKFILL_OUTPUTS:
                 path = OUTPUT_PATHS[name][0]
                 final, staged = storage.date_dir(f"{root}/{path}", date), storage.date_dir(f"{staging}/{path}", date)
-                storage.delete_own(spark, final)
+                if storage.path_exists(spark, final):
+                    storage.rename(spark, final, f"{root}/_superseded/{uuid.uuid4().hex[:12]}/{path}/extraction_date={date}")
                 if storage.path_exists(spark, staged):
                     storage.rename(spark, staged, final)
             storage.touch(spark, f"{root}/_done/{date}")

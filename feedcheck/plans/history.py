@@ -71,12 +71,12 @@ class CurrentTable:
     def __init__(self, spark: SparkSession, root: str, order: tuple[str, ...]):
         self.spark, self.root, self.order = spark, root.rstrip("/"), order
 
+    def _all_versions(self) -> list[int]:
+        return sorted(int(n) for n in storage.list_dirs(self.spark, f"{self.root}/state") if n.isdigit())
+
     def _versions(self) -> list[int]:
-        done = []
-        for name in storage.list_dirs(self.spark, f"{self.root}/state"):
-            if name.isdigit() and storage.path_exists(self.spark, f"{self.root}/state/{name}/_MERGED"):
-                done.append(int(name))
-        return sorted(done)
+        return [v for v in self._all_versions()
+                if storage.path_exists(self.spark, f"{self.root}/state/{v}/_MERGED")]
 
     def merged_dates(self) -> set[str]:
         versions = self._versions()
@@ -102,9 +102,8 @@ class CurrentTable:
         new_states = latest.version_states(delivered, "booking_id", "extraction_date", self.order)
         stored = self.states()
         merged = new_states if stored is None else latest.merge_states(stored, new_states, key="booking_id")
-        versions = self._versions()
-        target = f"{self.root}/state/{(versions[-1] + 1) if versions else 0}"
-        storage.delete_own(self.spark, target)  # an unmarked leftover of an interrupted merge
+        every = self._all_versions()  # an unmarked version is a leftover of an interrupted merge: skip it
+        target = f"{self.root}/state/{(every[-1] + 1) if every else 0}"
         merged.write.parquet(target)
         storage.touch(self.spark, f"{target}/_MERGED", json.dumps(sorted(done | set(todo))))
 

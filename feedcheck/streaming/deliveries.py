@@ -11,6 +11,8 @@ a full replace of a small result), so a batch replayed after a failure does not
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -192,23 +194,29 @@ class _WindowState:
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, f"{root}/state"
 
-    def committed_before(self, batch_id: int) -> int | None:
-        ids = [int(n[1:]) for n in storage.list_dirs(self.spark, self.root) if n.startswith("v")
-               and storage.path_exists(self.spark, f"{self.root}/{n}/_COMMITTED")]
-        earlier = [i for i in ids if i < batch_id]
-        return max(earlier) if earlier else None
-
-    def load(self, version: int | None):
+    def committed_before(self, batch_id: int) -> str | None:
+        """Folder of the latest committed state of a batch before ``batch_id``."""
+        best = None
+        for name in storage.list_dirs(self.spark, self.root):
+            head = name.split("_")[0]
+            if not (name.startswith("v") and head[1:].isdigit()):
+                continue
+            number = int(head[1:])
+            if number < batch_id and storage.path_exists(self.spark, f"{self.root}/{name}/_COMMITTED"):
+                if best is None or number > best[0]:
+                    best = (number, name)
+        return None if best is None else best[1]
+
+    def load(self, version: str | None):
         if version is None:
             return (self.spark.createDataFrame([], _PENDING), self.spark.createDataFrame([], _KEPT_TERMS), "")
-        base = f"{self.root}/v{version}"
+        base = f"{self.root}/{version}"
         seen = storage.read_marker(self.spark, f"{base}/_COMMITTED")
         return (self.spark.read.schema(_PENDING).parquet(f"{base}/bookings"),
                 self.spark.read.schema(_KEPT_TERMS).parquet(f"{base}/terms"), seen)
 
     def save(self, batch_id: int, pending: DataFrame, terms: DataFrame, seen: str) -> None:
-        base = f"{self.root}/v{batch_id}"
-        storage.delete_own(self.spark, base)
+        base = f"{self.root}/v{batch_id}_{uuid.uuid4().hex[:12]}"  # a fresh folder per attempt
         pending.write.parquet(f"{base}/bookings")
         terms.write.parquet(f"{base}/terms")
         storage.touch(self.spark, f"{base}/_COMMITTED", seen)
