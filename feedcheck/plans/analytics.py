@@ -245,7 +245,7 @@ def known_airport_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return known_airport_check_frame(history._clean(spark, tables_dir), feeds.airports(spark, tables_dir))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected-result SQL (DuckDB)
 
 _CURRENT = f"({history.CURRENT_BOOKINGS_SQL})"
 _FLAT_CURRENT = f"({history.FLAT_BOOKINGS_CURRENT_SQL})"

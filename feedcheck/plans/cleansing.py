@@ -195,7 +195,7 @@ def keep_columns(df: DataFrame, names: list[str]) -> DataFrame:
     return df.select(*[F.col(n) for n in names])
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected-result SQL (DuckDB)
 #
 # The same cleansing written as plain SQL over the feed tables, used by the tests as an
 # independent statement of the rules. Row keys are generated, so they are left out.

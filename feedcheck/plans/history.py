@@ -283,7 +283,7 @@ def bookings_without_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bookings_without_terms_frame(current_frame(spark, tables_dir), _clean_terms(spark, tables_dir))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected-result SQL (DuckDB)
 
 CURRENT_BOOKINGS_SQL = f"""
 SELECT booking_id, booking_date, arrival_date, departure_date, source, destination,

@@ -1,4 +1,4 @@
-"""Each query with reference SQL gives the same multiset of rows as DuckDB on the small tables."""
+"""Each query with expected-result SQL gives the same multiset of rows as DuckDB on the small tables."""
 
 import pytest
 
@@ -34,12 +34,12 @@ ODD_CASES = ("flat", "rejected_with_raw", "current", "duplicates", "parse", "cas
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, data_root, name):
+def test_matches_expected_sql(spark, data_root, name):
     _compare(spark, f"{data_root}/sf0.001", name)
 
 
 @pytest.mark.parametrize("name", ODD_CASES)
-def test_matches_reference_sql_on_odd_rows(spark, data_root, name):
+def test_matches_expected_sql_on_odd_rows(spark, data_root, name):
     """Tables with extra NULLs, repeated rows and repeated keys."""
     _compare(spark, f"{data_root}/odd", name)
 
@@ -52,7 +52,7 @@ def _compare(spark, tables, name):
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-def test_error_records_match_reference_sql(spark, data_root, scale):
+def test_error_records_match_expected_sql(spark, data_root, scale):
     tables = f"{data_root}/{scale}"
     con = duck(tables)
     for checked, sql in ((cleansing.cleansed_bookings(spark, tables), cleansing.BOOKING_ERROR_RECORDS_SQL),

@@ -8,6 +8,8 @@ from feedcheck.plans import cleansing, flat, flows, history, reports
 from feedcheck.sources import storage
 from feedcheck.sources.schemas import CLEAN_BOOKINGS, CLEAN_CANCELLATIONS, ERRORS
 
+# Booking and terms rows below are made up for the tests.
+
 T = dt.datetime
 
 

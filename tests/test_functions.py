@@ -10,6 +10,8 @@ from feedcheck.functions.text import csv_int, text_to_integral
 from feedcheck.functions.timestamps import add_parsed_timestamp, parse_timestamp_text, utc_day_text
 from feedcheck.sources.csv_lines import cell_value, split_cells
 
+# Values below are made up for the tests, many deliberately malformed.
+
 TIMESTAMPS = [
     ("2021-06-09 17:32:10.000", dt.datetime(2021, 6, 9, 17, 32, 10)),
     ("2021-06-09", dt.datetime(2021, 6, 9)),

@@ -7,6 +7,8 @@ from feedcheck.operators.validate import validate
 from feedcheck.plans import cleansing, rules_alone
 from feedcheck.sources import feeds
 
+# Booking rows below are made up for the tests, some deliberately broken.
+
 BOOKING = "booking_id string, booking_date string, arrival_date string, departure_date string, source string, destination string, extraction_date string"
 GOOD = ("1000000000001", "2021-06-09 17:32:10.000", "2021-06-20 00:00:00.000", "2021-06-13 00:00:00.000", "CGN", "PMI", "2022-01-01")
 
