@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedcheck.operators import rules as R
+from feedcheck.operators.keys import add_row_key
 from feedcheck.operators.validate import Checked, validate
 from feedcheck.sources import feeds, storage
 from feedcheck.sources.schemas import BOOKING_FIELDS, CLEAN_BOOKINGS, CLEAN_CANCELLATIONS, ERRORS
@@ -70,15 +71,19 @@ def clean_cancellation_rows(checked: Checked) -> DataFrame:
 
 
 def cleansed_bookings(spark: SparkSession, tables_dir: str) -> Checked:
-    """Validated booking feed, every delivery."""
-    feed = feeds.spread_small_scan(feeds.booking_feed(spark, tables_dir))
-    return check_bookings(feeds.as_delivered_bookings(feed))
+    """Validated booking feed, every delivery.
+
+    Row keys are generated on the scan (fixed per file split), before any spreading shuffle, so
+    they do not depend on the order in which shuffled rows arrive.
+    """
+    feed = feeds.spread_small_scan(add_row_key(feeds.booking_feed(spark, tables_dir)), key="rowKey")
+    return check_bookings(feeds.as_delivered_bookings(feed, "rowKey"), key="rowKey")
 
 
 def cleansed_cancellations(spark: SparkSession, tables_dir: str) -> Checked:
     """Validated cancellation feed, every delivery."""
-    feed = feeds.spread_small_scan(feeds.cancellation_feed(spark, tables_dir))
-    return check_cancellations(feeds.as_delivered_cancellations(feed))
+    feed = feeds.spread_small_scan(add_row_key(feeds.cancellation_feed(spark, tables_dir)), key="rowKey")
+    return check_cancellations(feeds.as_delivered_cancellations(feed, "rowKey"), key="rowKey")
 
 
 def clean_bookings_frame(spark: SparkSession, tables_dir: str) -> DataFrame:

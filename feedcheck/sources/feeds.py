@@ -35,7 +35,7 @@ def airports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "airports")
 
 
-def spread_small_scan(df: DataFrame) -> DataFrame:
+def spread_small_scan(df: DataFrame, key: str | None = None) -> DataFrame:
     """Spread a scan that arrives in fewer splits than the cluster has task slots.
 
     Cleansing is CPU-bound (pattern checks and date parsing per value); a feed stored as one
@@ -49,15 +49,15 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
     return df
 
 
-def as_delivered_bookings(feed: DataFrame) -> DataFrame:
+def as_delivered_bookings(feed: DataFrame, *keep: str) -> DataFrame:
     """Booking rows as the cleansing job receives them from a delivered CSV file.
 
-    All six columns stay text; an empty cell reads as NULL.
+    All six columns stay text; an empty cell reads as NULL. ``keep`` names columns passed through.
     """
-    return feed.select(*[empty_to_null(F.col(c)).alias(c) for c in BOOKING_FIELDS], "extraction_date")
+    return feed.select(*[empty_to_null(F.col(c)).alias(c) for c in BOOKING_FIELDS], "extraction_date", *keep)
 
 
-def as_delivered_cancellations(feed: DataFrame) -> DataFrame:
+def as_delivered_cancellations(feed: DataFrame, *keep: str) -> DataFrame:
     """Terms rows as read through the delivery file's schema: text id, int code, text deadline.
 
     A code that is not a plain digit string in 32-bit range reads as NULL.
@@ -67,6 +67,7 @@ def as_delivered_cancellations(feed: DataFrame) -> DataFrame:
         csv_int(F.col("cancellation_type")).alias("cancellation_type"),
         empty_to_null(F.col("enddate")).alias("enddate"),
         "extraction_date",
+        *keep,
     )
 
 

@@ -125,3 +125,13 @@ def test_current_table_merge_is_order_free_and_idempotent(spark, small_tables, o
     assert sorted(a.collect()) == sorted(b.collect())
     assert sorted(a.collect()) == sorted(history.current_bookings_frame(clean).collect())
     clean.unpersist()
+
+
+def test_row_keys_unique_across_stored_outputs(spark, small_tables, out_dir):
+    data = cleansing.clean_bookings(spark, small_tables, out_dir)
+    errors = storage.read_dated(spark, f"{out_dir}/errors", ERRORS)
+    keys = data.select(F.col("rowKey").cast("string").alias("k")).unionByName(errors.select(F.col("rowKey").alias("k")))
+    delivered = spark.read.parquet(f"{small_tables}/booking_feed.parquet").count()
+    assert keys.count() == delivered
+    assert keys.distinct().count() == delivered
+    assert keys.where(F.col("k").isNull()).count() == 0
