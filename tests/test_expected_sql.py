@@ -25,6 +25,7 @@ CASES = {
     "hash": (rules_alone.content_hash_row_key, rules_alone.CONTENT_HASH_ROW_KEY_SQL),
     "scorecard": (quality.data_quality_scorecard, quality.DATA_QUALITY_SCORECARD_SQL),
     "top_rejected": (quality.top_rejected_values, quality.TOP_REJECTED_VALUES_SQL),
+    "error_trend": (quality.error_trend_by_rule, quality.ERROR_TREND_BY_RULE_SQL),
     "conservation": (quality.row_conservation_audit, quality.ROW_CONSERVATION_AUDIT_SQL),
     "headers": (csv_feeds.feed_header_check, csv_feeds.FEED_HEADER_CHECK_SQL),
 }
