@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from feedcheck.llm import toxicity
+from feedcheck.llm import packing, toxicity, vector_search
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -21,3 +23,17 @@ def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = toxicity.fit(documents, _table(spark, tables_dir, "labels").where(~held_out))
     scored = toxicity.score_documents(documents.select("doc_id", "text"), model)
     return scored.select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"), F.col("is_toxic").cast("int").alias("predicted"))
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """All documents as power-of-two sequences of at most 2048 tokens, with a checksum of each one's ids."""
+    file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    packed = packing.pack_documents(_table(spark, tables_dir, "documents"), file, end_id=1, longest=2048)
+    return packed.select("doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", F.lit(0).cast("long").alias("offset"), "bucket")
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 largest integer inner products for every twentieth embedding, against all others."""
+    rows = vector_search.finite_vectors(_table(spark, tables_dir, "embeddings"), "embedding")
+    scaled = rows.select("vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 64)).alias("vector"))
+    return vector_search.top_inner_products(scaled, scaled.where("vec_id % 20 = 0"), 20)

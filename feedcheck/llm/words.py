@@ -6,7 +6,7 @@ the UTF-8 bytes of an Arrow string array, so a slice of texts costs a few array
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -57,12 +57,13 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_BYT
             start = end
 
 
-def find_words(texts: pa.Array) -> Words:
+def find_words(texts: pa.Array, cuts: Callable[[np.ndarray], np.ndarray] | None = None) -> Words:
+    """The words of each text; `cuts` may name further borders: it gets all bytes and returns one flag more."""
     data, at = text_bytes(texts)
     inside = np.zeros(len(data) + 2, bool)
     inside[1:-1] = ~_GAP[data]
-    edge = np.zeros(len(data) + 1, bool)  # a text's border also ends a word
-    edge[at] = True
+    edge = np.zeros(len(data) + 1, bool) if cuts is None else cuts(data)
+    edge[at] = True  # a text's border also ends a word
     starts = np.flatnonzero(inside[1:-1] & (~inside[:-2] | edge[:-1]))
     ends = np.flatnonzero(inside[1:-1] & (~inside[2:] | edge[1:])) + 1
     return Words(data, at, starts, ends, np.searchsorted(starts, at))
