@@ -15,27 +15,35 @@ def undirected_edges(edges: DataFrame, src: str = "src", dst: str = "dst") -> Da
     return forward.unionByName(forward.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
 
 
-def connected_components(edges: DataFrame, max_iterations: int = 100) -> DataFrame:
-    """Smallest node id reachable from each node (min-label propagation until nothing changes)."""
-    links = undirected_edges(edges).checkpoint()
-    labels = links.select(F.col("src").alias("node")).distinct().withColumn("component", F.col("node")).checkpoint()
-    for _ in range(max_iterations):
-        offered = (links.join(labels.withColumnRenamed("node", "src"), "src")
-                   .groupBy(F.col("dst").alias("node")).agg(F.min("component").alias("offer")))
-        updated = (labels.join(offered, "node", "left")
-                   .select("node", F.least("component", F.coalesce("offer", "component")).alias("component"),
-                           (F.col("offer") < F.col("component")).alias("changed"))).checkpoint()
-        labels = updated.select("node", "component")
-        if updated.where(F.col("changed")).limit(1).count() == 0:
-            break
-    return labels
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Smallest node id reachable from each node, as (node, component).
+
+    Each pass merges every node into the neighbour that comes first in a new random order, and goes on with the
+    merged graph until it has no edges. The last node of that order always disappears, so this ends for every graph,
+    and long chains shrink by a constant factor a pass. An edge from a node to itself keeps the node in the result.
+    """
+    links, found, turn = undirected_edges(edges.where("src is not null and dst is not null")).checkpoint(), None, 0
+    while found is None or not links.isEmpty():
+        place = lambda node: F.struct(F.xxhash64(node, F.lit(turn)).alias("at"), F.col(node).alias("node"))
+        first = F.least(F.min(place("dst")), F.min(place("src")))
+        roots = links.groupBy(F.col("src").alias("node")).agg(first.getField("node").alias("root")).checkpoint()
+        if found is None:
+            found = roots
+        else:
+            onward = roots.toDF("root", "next")
+            found = found.join(onward, "root", "left").select("node", F.coalesce("next", "root").alias("root")).checkpoint()
+        links = (links.join(roots.toDF("src", "a"), "src").join(roots.toDF("dst", "b"), "dst")
+                 .where("a <> b").select(F.col("a").alias("src"), F.col("b").alias("dst")).distinct().checkpoint())
+        turn += 1
+    smallest = found.groupBy("root").agg(F.min("node").alias("component"))
+    return found.join(smallest, "root").select("node", "component")
 
 
 def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12,
                       max_iterations: int = 300) -> DataFrame:
     """PageRank with edge weights ``w``; sinks spread their rank evenly over all nodes.
 
-    Iterates to an L1 change below ``tolerance``. Two scalars per iteration (mass held by sinks,
+    Iterates to an L1 change below ``tolerance`` and raises if that takes over ``max_iterations``. Two scalars per iteration (mass held by sinks,
     change) come back to the driver; the ranks stay distributed.
     """
     weights = edges.groupBy("src", "dst").agg(F.sum("w").alias("w"))
@@ -56,5 +64,5 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float
         change = new.agg(F.sum(F.abs(F.col("rank") - F.col("previous")))).first()[0]
         ranks = new.select("node", "sink", "rank")
         if change < tolerance:
-            break
-    return ranks.select("node", "rank")
+            return ranks.select("node", "rank")
+    raise RuntimeError(f"ranks still change by {change} after {max_iterations} iterations")
