@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from feedcheck.llm import packing, toxicity, vector_search
+from feedcheck.llm import near_vectors, packing, toxicity, vector_search
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -37,3 +37,8 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = vector_search.finite_vectors(_table(spark, tables_dir, "embeddings"), "embedding")
     scaled = rows.select("vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 64)).alias("vector"))
     return vector_search.top_inner_products(scaled, scaled.where("vec_id % 20 = 0"), 20)
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Embeddings of one label with a cosine of 0.98 or more: links per vector and their groups."""
+    return near_vectors.link_vectors(_table(spark, tables_dir, "embeddings"), cosine=0.98)
