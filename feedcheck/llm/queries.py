@@ -6,7 +6,16 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from feedcheck.llm import near_vectors, packing, toxicity, vector_search
+from feedcheck.llm import near_vectors, packing, secret_scan, toxicity, url_filter, vector_search
+
+#: Which hosts and paths a crawl takes or leaves; the longest rule that fits a url wins.
+URL_RULES = [
+    url_filter.Rule("allow", "com", "/"),
+    url_filter.Rule("block", "example.com", "/en/"),
+    url_filter.Rule("allow", "www.example.com", "/en/"),
+    url_filter.Rule("block", "net", "/es/"),
+    url_filter.Rule("block", "net", "/fr/"),
+]
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -42,3 +51,19 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Embeddings of one label with a cosine of 0.98 or more: links per vector and their groups."""
     return near_vectors.link_vectors(_table(spark, tables_dir, "embeddings"), cosine=0.98)
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets of every document: counts per format, a digest of their spans, and all spans as text."""
+    documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = secret_scan.find_secrets(documents, secret_scan.fit(secret_scan.labelled_samples(documents)))
+    count = lambda kind: F.size(F.filter("secrets", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    joined = lambda spans: F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+    formats = F.filter("secrets", lambda x: x["kind"] != "random")
+    return found.select("doc_id", count("assign"), count("access"), count("hex"), F.sha2(joined(formats), 256).alias("base_sha256"), joined("secrets").alias("spans"))
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each page's url is allowed or blocked, and by which rule."""
+    ruled = url_filter.apply_rules(_table(spark, tables_dir, "pages").select("page_id", "url"), URL_RULES)
+    return url_filter.judge_urls(ruled, url_filter.fit(ruled)).select("page_id", "host", "path", "rule", "verdict", "block_probability")
