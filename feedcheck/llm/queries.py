@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from feedcheck.llm import near_vectors, packing, secret_scan, toxicity, url_filter, vector_search
+from feedcheck.llm import near_vectors, packing, repeated_passages, secret_scan, toxicity, url_filter, vector_search
 
 #: Which hosts and paths a crawl takes or leaves; the longest rule that fits a url wins.
 URL_RULES = [
@@ -67,3 +67,10 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each page's url is allowed or blocked, and by which rule."""
     ruled = url_filter.apply_rules(_table(spark, tables_dir, "pages").select("page_id", "url"), URL_RULES)
     return url_filter.judge_urls(ruled, url_filter.fit(ruled)).select("page_id", "host", "path", "rule", "verdict", "block_probability")
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words left of every document once passages of 35 words that occur twice are gone, with a digest of them."""
+    kept = repeated_passages.remove_repeats(_table(spark, tables_dir, "documents").select("doc_id", "text"), window=35)
+    spaced = F.btrim(F.regexp_replace(F.coalesce("kept_text", F.lit("")), r"[\x20\x09-\x0D]+", " "), F.lit(" "))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(spaced, 256).alias("kept_sha256"))

@@ -95,11 +95,17 @@ def hash_words(words: Words, lower: bool = False) -> np.ndarray:
 
 def hash_runs(hashes: np.ndarray, length: int) -> np.ndarray:
     """Hash of each run of `length` neighbouring values; entry i covers values i to i + length - 1."""
-    n = max(0, len(hashes) - length + 1)
-    out = np.zeros(n, np.uint64)
-    for k in range(length):
-        out = out * np.uint64(_BASE) + hashes[k : k + n]
-    return mix(out)
+    n = len(hashes)
+    if n < length:
+        return np.zeros(0, np.uint64)
+    sums = np.zeros(n + 1, np.uint64)
+    np.cumsum(hashes * _power("up", n), out=sums[1:])
+    return mix((sums[length:] - sums[:-length]) * _power("down", n)[: n - length + 1])
+
+
+def runs_in_texts(first: np.ndarray, length: int) -> np.ndarray:
+    """First words of all runs of `length` words that lie in one text, given each text's first word."""
+    return spans_to_index(first[:-1], np.maximum(first[1:] - length + 1, first[:-1]))
 
 
 def spans_to_index(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
