@@ -18,13 +18,14 @@ def undirected_edges(edges: DataFrame, src: str = "src", dst: str = "dst") -> Da
 def connected_components(edges: DataFrame) -> DataFrame:
     """Smallest node id reachable from each node, as (node, component).
 
-    Each pass merges every node into the neighbour that comes first in a new random order, and goes on with the
-    merged graph until it has no edges. The last node of that order always disappears, so this ends for every graph,
-    and long chains shrink by a constant factor a pass. An edge from a node to itself keeps the node in the result.
+    Each pass merges every node into the neighbour that comes first in some order, and goes on with the merged graph
+    until it has no edges. The last node of the order always disappears, so this ends for every graph. Passes take turns
+    between the order of the ids, which folds stars around their smallest id at once, and new random orders, in which
+    long chains shrink by a constant factor. An edge from a node to itself keeps the node in the result.
     """
     links, found, turn = undirected_edges(edges.where("src is not null and dst is not null")).checkpoint(), None, 0
     while found is None or not links.isEmpty():
-        place = lambda node: F.struct(F.xxhash64(node, F.lit(turn)).alias("at"), F.col(node).alias("node"))
+        place = lambda node: F.struct((F.xxhash64(node, F.lit(turn)) if turn % 2 else F.lit(0)).alias("at"), F.col(node).alias("node"))
         first = F.least(F.min(place("dst")), F.min(place("src")))
         roots = links.groupBy(F.col("src").alias("node")).agg(first.getField("node").alias("root")).checkpoint()
         if found is None:
