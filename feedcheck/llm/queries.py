@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from feedcheck.llm import near_vectors, packing, repeated_passages, secret_scan, toxicity, url_filter, vector_search
+from feedcheck.llm import near_vectors, packing, repeated_passages, secret_scan, similar_documents, toxicity, url_filter, vector_search
 
 #: Which hosts and paths a crawl takes or leaves; the longest rule that fits a url wins.
 URL_RULES = [
@@ -74,3 +74,8 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
     kept = repeated_passages.remove_repeats(_table(spark, tables_dir, "documents").select("doc_id", "text"), window=35)
     spaced = F.btrim(F.regexp_replace(F.coalesce("kept_text", F.lit("")), r"[\x20\x09-\x0D]+", " "), F.lit(" "))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2(spaced, 256).alias("kept_sha256"))
+
+
+def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share at least 0.8 of their five-word n-grams."""
+    return similar_documents.join_similar(_table(spark, tables_dir, "documents"), length=5, percent=80)
