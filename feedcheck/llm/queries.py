@@ -6,7 +6,10 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from feedcheck.llm import near_vectors, packing, repeated_passages, secret_scan, similar_documents, toxicity, url_filter, vector_search
+from feedcheck.llm import near_vectors, packing, piece_coding, repeated_passages, secret_scan, similar_documents, toxicity, url_filter, vector_search
+
+END_ID = 1  # token id behind every document
+LONGEST_SEQUENCE = 2048
 
 #: Which hosts and paths a crawl takes or leaves; the longest rule that fits a url wins.
 URL_RULES = [
@@ -37,7 +40,7 @@ def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """All documents as power-of-two sequences of at most 2048 tokens, with a checksum of each one's ids."""
     file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    packed = packing.pack_documents(_table(spark, tables_dir, "documents"), file, end_id=1, longest=2048)
+    packed = packing.pack_documents(_table(spark, tables_dir, "documents"), file, end_id=END_ID, longest=LONGEST_SEQUENCE)
     return packed.select("doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", F.lit(0).cast("long").alias("offset"), "bucket")
 
 
@@ -79,3 +82,11 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
 def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share at least 0.8 of their five-word n-grams."""
     return similar_documents.join_similar(_table(spark, tables_dir, "documents"), length=5, percent=80)
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The three best piece segmentations of every document, and whether decoding the best gives its text back."""
+    file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    encoded = piece_coding.encode_texts(_table(spark, tables_dir, "documents").select("doc_id", "text"), file, n=3)
+    same = F.col("decoded") == F.coalesce("text", F.lit(""))
+    return piece_coding.decode_texts(encoded, file).select("doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids", "piece_score", "others", same.alias("round_trip"))
