@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from feedcheck.llm import near_vectors, packing, piece_coding, repeated_passages, secret_scan, similar_documents, toxicity, url_filter, vector_search
+from feedcheck.llm import language_model, near_vectors, packing, piece_coding, repeated_passages, secret_scan, similar_documents, toxicity, url_filter, vector_search
 
 END_ID = 1  # token id behind every document
 LONGEST_SEQUENCE = 2048
@@ -90,3 +90,9 @@ def encoded_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
     encoded = piece_coding.encode_texts(_table(spark, tables_dir, "documents").select("doc_id", "text"), file, n=3)
     same = F.col("decoded") == F.coalesce("text", F.lit(""))
     return piece_coding.decode_texts(encoded, file).select("doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids", "piece_score", "others", same.alias("round_trip"))
+
+
+def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log10 probability of every document; one fold of five is never learned from."""
+    documents = _table(spark, tables_dir, "documents").withColumn("held_out", _fold("doc_id", 5) == 1)
+    return language_model.score_texts(documents, "held_out")
