@@ -131,10 +131,10 @@ def score_texts(documents: DataFrame, held_out: str, buckets: int | None = None)
     `documents` has doc_id, text and the boolean column named by `held_out`; texts where it is true (null: false) are
     scored but not learned from. A text is its words, letters A-Z in lower case, and an end mark; a null text is only
     the end mark. `base_score` is the additive unigram model's, `score` this one's. Both treat all words that training
-    texts lack as one. Each input row gives one row. `buckets` defaults to the number of shuffle partitions.
+    texts lack as one. Each input row gives one row. `buckets` defaults to half the number of shuffle partitions.
     """
     spark, kind = documents.sparkSession, dict(documents.dtypes)["doc_id"]
-    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = buckets or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")) // 2)
     schema = _PACKED.format(kind)
     texts = documents.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
     stored = texts.mapInArrow(_pack(buckets), schema).groupBy("bucket").applyInArrow(_count, schema).checkpoint()
@@ -191,7 +191,7 @@ def score_texts(documents: DataFrame, held_out: str, buckets: int | None = None)
             sums = [np.bincount(of, x, len(text)) for x in (bucket.total[word] > 0, base, np.log10(p))]
             yield pa.RecordBatch.from_pydict({
                 "slice": [row["slice"].as_py()], "texts": pa.array([text.astype(np.int32)], pa.list_(pa.int32())), "known": pa.array([sums[0].astype(np.int32)], pa.list_(pa.int32())),
-                "base": pa.array([sums[1]], pa.list_(pa.float64())), "score": pa.array([sums[2]], pa.list_(pa.float64())),
+                "base": pa.array([sums[1]], pa.list_(pa.float64())), "score": pa.array([sums[2].astype(np.float32)], pa.list_(pa.float32())),
                 **{name: pa.array([row[name].as_py()], row[name].type) for name in ("doc_ids", "held_out", "lengths")},
             })
 
@@ -202,5 +202,5 @@ def score_texts(documents: DataFrame, held_out: str, buckets: int | None = None)
         sums = [np.bincount(text, flat(name), n) for name in ("known", "base", "score")]
         return pa.table({"doc_id": home["doc_ids"].combine_chunks().flatten(), "held_out": home["held_out"].combine_chunks().flatten(), "n_tokens": home["lengths"].combine_chunks().flatten().cast(pa.int64()), "n_known": sums[0].astype(np.int64), "train_tokens": np.full(n, corpus.tokens), "base_score": sums[1], "score": sums[2]})
 
-    parts = stored.mapInArrow(score, f"slice long, texts array<int>, known array<int>, base array<double>, score array<double>, doc_ids array<{kind}>, held_out array<boolean>, lengths array<int>")
+    parts = stored.mapInArrow(score, f"slice long, texts array<int>, known array<int>, base array<double>, score array<float>, doc_ids array<{kind}>, held_out array<boolean>, lengths array<int>")
     return parts.groupBy("slice").applyInArrow(gather, f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
