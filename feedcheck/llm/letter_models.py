@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from feedcheck.llm.words import find_words, hash_words, mix, slices, spans_to_index
 
-SLOTS_BITS = 21  # size of the lookup tables; of sequences that share a slot, the most frequent one keeps it
+SLOTS_BITS = 19  # size of the lookup tables; of sequences that share a slot, the most frequent one keeps it
 DISCOUNT = 0.75
 
 
