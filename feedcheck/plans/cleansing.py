@@ -97,9 +97,12 @@ def clean_cancellations_frame(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def write_checked(checked: Checked, data_columns: list[str], root: str, mode: str = "error",
-                  date: str | None = None) -> None:
+                  date: str | None = None, batch: int | None = None) -> None:
     """Store errors, then clean rows, under ``root/errors`` and ``root/data`` by extraction date.
 
+    Overwriting a date also clears errors of an earlier delivery if the new one has none. With ``batch`` the rows
+    go into a folder of that batch, beside those of other batches of the same date.
+
     The validated frame is persisted so both writes share one scan and one set of row keys. With
     ``date`` the rows all belong to that date and go to its own directory, the mode scoped to it.
     """
@@ -108,8 +111,13 @@ def write_checked(checked: Checked, data_columns: list[str], root: str, mode: st
         errors = persisted.errors
         data = persisted.data.select(*data_columns)
         if date is None:
-            storage.write_by_date(errors, f"{root}/errors", mode)
-            storage.write_by_date(data, f"{root}/data", mode)
+            inner = "" if batch is None else f"/batch={batch}"
+            storage.write_by_date(errors, f"{root}/errors{inner}", mode)
+            storage.write_by_date(data, f"{root}/data{inner}", mode)
+            if mode == "overwrite" and (stored := storage.stored_dates(persisted.frame.sparkSession, f"{root}/errors{inner}")):
+                delivered = persisted.frame.where(F.col("extraction_date").isin(stored)).select("extraction_date").distinct()
+                for row in delivered.join(errors.select("extraction_date").distinct(), "extraction_date", "left_anti").collect():
+                    storage.write_date(errors.limit(0), f"{root}/errors{inner}", row[0], mode)  # at most one per day
         else:
             storage.write_date(errors, f"{root}/errors", date, mode)
             storage.write_date(data, f"{root}/data", date, mode)

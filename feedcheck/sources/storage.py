@@ -13,6 +13,7 @@ import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SAVE_MODES = ("overwrite", "append", "ignore", "error", "errorifexists")
@@ -165,14 +166,28 @@ def write_date(df: DataFrame, root: str, date: str, mode: str = "error") -> None
     body.write.mode(check_save_mode(mode)).parquet(date_dir(root, date))
 
 
+def stored_dates(spark: SparkSession, root: str) -> list[str]:
+    """The dates that have a directory under ``root``."""
+    names = [name.rstrip("/").rsplit("/", 1)[-1] for name in map(str, list_dirs(spark, root))]
+    return sorted(name.split("=", 1)[1] for name in names if name.startswith("extraction_date="))
+
+
 def write_by_date(df: DataFrame, root: str, mode: str = "error") -> None:
-    """Write rows of many dates, one directory per date, replacing only the dates present.
+    """Write rows of many dates, one directory per date; the mode applies to each date on its own.
 
-    ``overwrite`` uses dynamic partition overwrite so other stored dates are untouched. Rows are
+    ``overwrite`` replaces the dates present, ``ignore`` writes only dates not stored yet, ``error`` refuses if one of
+    them is stored. Rows are
     first rebalanced on the date (an AQE hint): without it every task writes a small file into
     every date it holds; with it each date gets few, well-sized files, and AQE splits a date that
     is much larger than the rest over several tasks.
     """
+    if check_save_mode(mode) in ("ignore", "error", "errorifexists"):
+        stored = stored_dates(df.sparkSession, root)
+        if mode == "ignore":
+            df = df.where(~F.col("extraction_date").isin(stored)) if stored else df
+        elif stored and (found := df.where(F.col("extraction_date").isin(stored)).select("extraction_date").first()):
+            raise FileExistsError(f"{found[0]} is already stored under {root}")
+        mode = "append"
     writer = df.hint("rebalance", "extraction_date").write.partitionBy("extraction_date")
     if mode == "overwrite":
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -188,7 +203,7 @@ def read_dated(spark: SparkSession, root: str, schema: T.StructType) -> DataFram
     """
     if not has_data_files(spark, root) and not list_dirs(spark, root):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).option("basePath", root).parquet(root)
+    return spark.read.schema(schema).option("basePath", root).parquet(root).select(*schema.fieldNames())
 
 
 def read_date(spark: SparkSession, root: str, date: str, schema: T.StructType) -> DataFrame:

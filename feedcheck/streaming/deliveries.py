@@ -5,8 +5,8 @@ source takes files oldest first. Jobs whose result does not depend on batch boun
 several deliveries per trigger; the weekly windows take one, so the event-time watermark
 advances delivery by delivery. Every query keeps a checkpoint; with
 ``availableNow`` a run consumes what has arrived and stops, and a restart continues after the
-last committed batch. Sinks are idempotent per batch (dynamic overwrite of the batch's dates, or
-a full replace of a small result), so a batch replayed after a failure does not double rows.
+last committed batch. Sinks are idempotent per batch (a folder of its own for each batch, or a full
+replace of a small result), so a batch replayed after a failure does not double rows.
 """
 
 from __future__ import annotations
@@ -50,7 +50,7 @@ def _run(query) -> None:
         raise RuntimeError(f"streaming query failed: {error}")
 
 
-# Deliveries per micro-batch for jobs whose result does not depend on batch boundaries.
+# Files per micro-batch; a delivery may arrive in more files than that and spread over several batches.
 DELIVERIES_PER_TRIGGER = 32
 
 
@@ -60,12 +60,12 @@ def ingest_deliveries(spark: SparkSession, bookings_landing: str, terms_landing:
     def bookings_batch(batch: DataFrame, batch_id: int) -> None:
         keyed = feeds.as_delivered_bookings(batch).withColumn("rowKey", batch_row_keys(batch_id))
         checked = cleansing.check_bookings(keyed, key="rowKey")
-        cleansing.write_checked(checked, CLEAN_BOOKINGS.fieldNames(), f"{root}/bookings", "overwrite")
+        cleansing.write_checked(checked, CLEAN_BOOKINGS.fieldNames(), f"{root}/bookings", "overwrite", batch=batch_id)
 
     def terms_batch(batch: DataFrame, batch_id: int) -> None:
         keyed = feeds.as_delivered_cancellations(batch).withColumn("rowKey", batch_row_keys(batch_id))
         checked = cleansing.check_cancellations(keyed, key="rowKey")
-        cleansing.write_checked(checked, CLEAN_CANCELLATIONS.fieldNames(), f"{root}/cancellations", "overwrite")
+        cleansing.write_checked(checked, CLEAN_CANCELLATIONS.fieldNames(), f"{root}/cancellations", "overwrite", batch=batch_id)
 
     for name, landing, schema, handler in (("bookings", bookings_landing, BOOKING_FEED, bookings_batch),
                                            ("cancellations", terms_landing, CANCELLATION_FEED, terms_batch)):
@@ -96,28 +96,37 @@ def bookings_per_day_stream(spark: SparkSession, landing: str, root: str) -> Non
 DEDUP_ORDER = ("booking_date", "departure_date", "arrival_date", "source", "destination")
 
 
-def dedup_stream(spark: SparkSession, landing: str, root: str) -> None:
+def dedup_stream(spark: SparkSession, landing: str, root: str, lateness: str = "7 days") -> None:
     """One row per (booking_id, delivery): the greatest copy and how many copies it stands for.
 
-    The delivery date is the event time with no allowed lateness, so a delivery's keys leave the
-    state once a later delivery arrives.
+    The delivery date is the event time. Further files of a delivery count until one arrives that is ``lateness``
+    younger; then its keys leave the state. Each batch stores the rows it changed; see ``dedup_result``.
     """
     clean = clean_booking_stream(spark, landing, DELIVERIES_PER_TRIGGER).withColumn(
         "delivered_at", utc_timestamp_of_day(F.col("extraction_date")))
-    grouped = (clean.withWatermark("delivered_at", "0 seconds")
+    grouped = (clean.withWatermark("delivered_at", lateness)
                .groupBy("booking_id", "extraction_date", "delivered_at")
                .agg(F.max(F.struct(*DEDUP_ORDER)).alias("v"), F.count(F.lit(1)).alias("copies")))
     rows = grouped.select("booking_id", *[F.col(f"v.{c}").alias(c) for c in
                                            ("booking_date", "arrival_date", "departure_date", "source", "destination")],
                           "extraction_date", "copies")
 
-    def store(batch: DataFrame, _batch_id: int) -> None:
-        storage.write_by_date(batch, f"{root}/result", "overwrite")
+    def store(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{root}/updates/batch={batch_id}")
 
     _run(rows.writeStream.outputMode("update").foreachBatch(store)
          .option("checkpointLocation", f"{root}/_checkpoint").trigger(availableNow=True).start())
 
 
+def dedup_result(spark: SparkSession, root: str) -> DataFrame:
+    """The last stored state of each (booking_id, delivery)."""
+    updates = spark.read.option("basePath", f"{root}/updates").parquet(f"{root}/updates")
+    keys = ["booking_id", "extraction_date"]
+    values = [c for c in updates.columns if c not in (*keys, "batch")]
+    last = updates.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("v"))
+    return last.select(*keys, "v.*").select(*[c for c in updates.columns if c != "batch"])
+
+
 def destination_windows_stream(spark: SparkSession, landing: str, root: str, lateness: str = "30 days") -> None:
     """Weekly (Monday 00:00 UTC) clean bookings per destination with a lateness limit.
 

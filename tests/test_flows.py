@@ -22,41 +22,41 @@ def clean_terms(spark, rows):
 
 
 def test_flat_join_multiplies_repeats_and_drops_orphans(spark):
-    day = "2022-01-01"
+    day = "2023-11-05"
     bookings = clean_bookings(spark, [
-        (1, T(2021, 6, 9, 10), T(2021, 6, 20), T(2021, 6, 13), "CGN", "PMI", 0, day),
-        (1, T(2021, 6, 9, 10), T(2021, 6, 20), T(2021, 6, 13), "CGN", "PMI", 1, day),  # exact repeat
-        (2, T(2021, 6, 9, 11), T(2021, 6, 20), T(2021, 6, 13), "CGN", "PMI", 2, day),
-        (3, T(2021, 5, 27, 8), T(2021, 6, 20), T(2021, 6, 13), "CGN", "PMI", 3, day),
+        (1, T(2023, 8, 4, 10), T(2023, 8, 20), T(2023, 8, 13), "BRE", "HEL", 0, day),
+        (1, T(2023, 8, 4, 10), T(2023, 8, 20), T(2023, 8, 13), "BRE", "HEL", 1, day),  # exact repeat
+        (2, T(2023, 8, 4, 11), T(2023, 8, 20), T(2023, 8, 13), "BRE", "HEL", 2, day),
+        (3, T(2023, 7, 27, 8), T(2023, 8, 20), T(2023, 8, 13), "BRE", "HEL", 3, day),
     ])
     terms = clean_terms(spark, [
-        (1, 52, T(2021, 6, 1), 0, day), (1, 53, T(2021, 6, 2), 1, day),   # two terms rows
-        (2, 56, T(2021, 6, 3), 2, day),                                    # unknown code keeps its date
-        (9, 52, T(2021, 6, 4), 3, day),                                    # orphan
-        (3, 52, T(2021, 6, 5), 4, "2022-01-02"),                           # other delivery: ignored
+        (1, 52, T(2023, 8, 1), 0, day), (1, 53, T(2023, 8, 2), 1, day),   # two terms rows
+        (2, 56, T(2023, 8, 3), 2, day),                                    # unknown code keeps its date
+        (9, 52, T(2023, 8, 4), 3, day),                                    # orphan
+        (3, 52, T(2023, 8, 5), 4, "2023-11-06"),                           # other delivery: ignored
     ])
     rows = flat.flat_bookings_frame(bookings, terms)
     got = sorted((r.booking_id, r.cancellation_type, r.cancellation_end_date) for r in rows.collect())
-    assert got == sorted([(1, "free", T(2021, 6, 1)), (1, "free", T(2021, 6, 1)), (1, "cheap", T(2021, 6, 2)),
-                          (1, "cheap", T(2021, 6, 2)), (2, "not-cancellable", T(2021, 6, 3)),
+    assert got == sorted([(1, "free", T(2023, 8, 1)), (1, "free", T(2023, 8, 1)), (1, "cheap", T(2023, 8, 2)),
+                          (1, "cheap", T(2023, 8, 2)), (2, "not-cancellable", T(2023, 8, 3)),
                           (3, "not-cancellable", None)])
     per_day = {r.date: r.num_bookings for r in reports.bookings_per_day_frame(rows).collect()}
-    assert per_day == {"2021-06-09": 5, "2021-05-27": 1}
+    assert per_day == {"2023-08-04": 5, "2023-07-27": 1}
     cancellable = reports.cancellable_bookings_frame(rows)
     assert sorted(r.cancellation_type for r in cancellable.collect()) == ["cheap", "cheap", "free", "free"]
 
 
 def test_report_csv_format(spark, out_dir):
-    df = spark.createDataFrame([(1, "free", T(2021, 6, 9, 17, 32, 10)), (2, "cheap", None)],
+    df = spark.createDataFrame([(1, "free", T(2023, 8, 4, 11, 48, 26)), (2, "cheap", None)],
                                "booking_id long, cancellation_type string, cancellation_end_date timestamp")
     storage.csv_sink(df.coalesce(1), f"{out_dir}/r")
     text = "".join(open(os.path.join(f"{out_dir}/r", f)).read() for f in sorted(os.listdir(f"{out_dir}/r")) if f.endswith(".csv"))
     assert text.splitlines() == ["booking_id,cancellation_type,cancellation_end_date",
-                                 "1,free,2021-06-09T17:32:10.000Z", "2,cheap,"]
+                                 "1,free,2023-08-04T11:48:26.000Z", "2,cheap,"]
 
 
 def test_arguments_are_checked_before_writing(spark, small_tables, out_dir):
-    for date, mode in (("2022-13-32", "overwrite"), ("2024-02-30", "overwrite"), ("2024-03-15", "wrongSaveMode"),
+    for date, mode in (("2023-00-41", "overwrite"), ("2024-02-30", "overwrite"), ("2024-03-15", "merge"),
                        (None, "overwrite"), ("2024-3-15", "overwrite")):
         with pytest.raises(storage.JobArgumentError):
             flows.daily_batch_run(spark, small_tables, out_dir=f"{out_dir}/x", date=date, mode=mode)
@@ -74,7 +74,7 @@ def test_daily_run_counts_and_other_dates_untouched(spark, small_tables, out_dir
 
 
 def test_error_table_of_a_clean_date_reads_as_empty(spark, out_dir):
-    storage.write_date(spark.createDataFrame([], ERRORS), f"{out_dir}/errors", "2022-01-01", "overwrite")
+    storage.write_date(spark.createDataFrame([], ERRORS), f"{out_dir}/errors", "2023-11-05", "overwrite")
     df = storage.read_dated(spark, f"{out_dir}/errors", ERRORS)
     assert df.count() == 0 and df.schema == ERRORS
 

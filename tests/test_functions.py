@@ -13,23 +13,23 @@ from feedcheck.sources.csv_lines import cell_value, split_cells
 # Values below are made up for the tests, many deliberately malformed.
 
 TIMESTAMPS = [
-    ("2021-06-09 17:32:10.000", dt.datetime(2021, 6, 9, 17, 32, 10)),
-    ("2021-06-09", dt.datetime(2021, 6, 9)),
-    ("2021-6-9", dt.datetime(2021, 6, 9)),
-    ("2021-06", dt.datetime(2021, 6, 1)),
+    ("2023-08-04 11:48:26.000", dt.datetime(2023, 8, 4, 11, 48, 26)),
+    ("2023-08-04", dt.datetime(2023, 8, 4)),
+    ("2023-8-4", dt.datetime(2023, 8, 4)),
+    ("2023-08", dt.datetime(2023, 8, 1)),
     ("2021", dt.datetime(2021, 1, 1)),
-    ("2021-06-09T17:32:10+02:00", dt.datetime(2021, 6, 9, 15, 32, 10)),
+    ("2023-08-04T11:48:26+02:00", dt.datetime(2023, 8, 4, 9, 48, 26)),
     ("2024-05-01T01:11:54.021+01:00", dt.datetime(2024, 5, 1, 0, 11, 54, 21000)),
-    (" 2021-06-09 ", dt.datetime(2021, 6, 9)),
-    ("2021-06-09 17:32Z", dt.datetime(2021, 6, 9, 17, 32)),
-    ("2021-06-09 1:2:3", dt.datetime(2021, 6, 9, 1, 2, 3)),
-    ("2021-06-09 17:32:10.123456789", dt.datetime(2021, 6, 9, 17, 32, 10, 123456)),
+    (" 2023-08-04 ", dt.datetime(2023, 8, 4)),
+    ("2023-08-04 11:48Z", dt.datetime(2023, 8, 4, 11, 48)),
+    ("2023-08-04 1:2:3", dt.datetime(2023, 8, 4, 1, 2, 3)),
+    ("2023-08-04 11:48:26.123456789", dt.datetime(2023, 8, 4, 11, 48, 26, 123456)),
     ("2024-02-29 23:59:59.999", dt.datetime(2024, 2, 29, 23, 59, 59, 999000)),
     # text that does not parse
-    ("17:32:10", None), ("2021-06-09 17", None), ("2021-06-09 24:00:00", None), ("2021-02-30", None),
+    ("11:48:26", None), ("2023-08-04 17", None), ("2023-08-04 24:00:00", None), ("2021-02-30", None),
     ("2024-06-31", None), ("2024-13-01", None), ("0000-00-00 00:00:00", None), ("31.06.2024", None),
     ("24/06/2024", None), ("soon", None), ("TBD", None), ("-2147483648", None), ("", None), (None, None),
-    ("12021-06-09", None), ("2021-06-09 17:32:60", None), ("2021-06-09 17:32:10 UTC", None),
+    ("12023-08-04", None), ("2023-08-04 11:48:60", None), ("2023-08-04 11:48:26 UTC", None),
     ("2024-02-30 00:00:00.000", None),
 ]
 
@@ -75,8 +75,8 @@ def test_csv_int(spark, text, want):
 
 
 @pytest.mark.parametrize("code, ok", [
-    ("CGN", True), ("ZZZ", True), ("CGN\n", True), ("CGN\r", False), ("CGN\n\n", False), (" CGN", False),
-    ("cgn", False), ("ÄBC", False), ("AB1", False), ("", False), ("1", False), (None, False),
+    ("BRE", True), ("ZZZ", True), ("BRE\n", True), ("BRE\r", False), ("BRE\n\n", False), (" BRE", False),
+    ("bre", False), ("ÄBC", False), ("AB1", False), ("", False), ("1", False), (None, False),
 ])
 def test_airport_code(spark, code, ok):
     assert spark.createDataFrame([(code,)], "v string").select(is_airport_code(F.col("v"))).first()[0] is ok

@@ -10,7 +10,7 @@ from feedcheck.sources import feeds
 # Booking rows below are made up for the tests, some deliberately broken.
 
 BOOKING = "booking_id string, booking_date string, arrival_date string, departure_date string, source string, destination string, extraction_date string"
-GOOD = ("1000000000001", "2021-06-09 17:32:10.000", "2021-06-20 00:00:00.000", "2021-06-13 00:00:00.000", "CGN", "PMI", "2022-01-01")
+GOOD = ("1000000000001", "2023-08-04 11:48:26.000", "2023-08-20 00:00:00.000", "2023-08-13 00:00:00.000", "BRE", "HEL", "2023-11-05")
 
 
 def booking_rows(spark, rows):
@@ -24,22 +24,22 @@ def errors_of(checked):
 def test_clean_rows_and_first_failure_only(spark):
     rows = [
         GOOD,
-        ("broken-booking-id",) + GOOD[1:],
+        ("no-number-7q",) + GOOD[1:],
         # two faults: the non-numeric id comes later in rule order than the NULL destination
-        ("x1", GOOD[1], GOOD[2], GOOD[3], "CGN", None, GOOD[6]),
-        (GOOD[0], GOOD[1], GOOD[2], GOOD[3], "cgn", "PMI", GOOD[6]),
-        (GOOD[0], "soon", GOOD[2], GOOD[3], "CGN", "PMI", GOOD[6]),
-        (GOOD[0], GOOD[1], "", GOOD[3], "CGN", "PMI", GOOD[6]),
+        ("x1", GOOD[1], GOOD[2], GOOD[3], "BRE", None, GOOD[6]),
+        (GOOD[0], GOOD[1], GOOD[2], GOOD[3], "bre", "HEL", GOOD[6]),
+        (GOOD[0], "soon", GOOD[2], GOOD[3], "BRE", "HEL", GOOD[6]),
+        (GOOD[0], GOOD[1], "", GOOD[3], "BRE", "HEL", GOOD[6]),
     ]
     checked = cleansing.check_bookings(booking_rows(spark, rows))
     data = checked.data.collect()
     assert len(data) == 1
     assert data[0].booking_id == 1000000000001
-    assert data[0].booking_date == dt.datetime(2021, 6, 9, 17, 32, 10)
+    assert data[0].booking_date == dt.datetime(2023, 8, 4, 11, 48, 26)
     assert errors_of(checked) == sorted([
-        ("CastColumnStage", "booking_id", "broken-booking-id", "Unable to cast broken-booking-id to long"),
+        ("CastColumnStage", "booking_id", "no-number-7q", "Unable to cast no-number-7q to long"),
         ("ValidateNotNullColumnStage", "destination", "null", "Column cannot be null"),
-        ("ValidateAirportCodeStage", "source", "cgn", "Invalid Airport Code: cgn"),
+        ("ValidateAirportCodeStage", "source", "bre", "Invalid Airport Code: bre"),
         ("ParseDateTimeStringStage", "booking_date", "soon", "Unable to parse DateTime string"),
         ("ValidateNotNullColumnStage", "arrival_date", "null", "Column cannot be null"),
     ])
@@ -48,17 +48,17 @@ def test_clean_rows_and_first_failure_only(spark):
 
 
 def test_empty_rule_list_keeps_everything(spark):
-    df = booking_rows(spark, [GOOD, (None,) * 6 + ("2022-01-01",)]).withColumn("rowKey", F.monotonically_increasing_id())
+    df = booking_rows(spark, [GOOD, (None,) * 6 + ("2023-11-05",)]).withColumn("rowKey", F.monotonically_increasing_id())
     checked = validate(df, [])
     assert checked.data.count() == 2 and checked.errors.count() == 0
 
 
 def test_cancellation_null_id_is_quarantined_not_a_crash(spark):
-    raw = spark.createDataFrame([(None, "52", "2021-06-09 00:00:00.000", "2022-01-01"),
-                                 ("", "53", "2021-06-09", "2022-01-01"),
-                                 ("7", "52.0", "2021-06-09", "2022-01-01"),
-                                 ("8", "br", None, "2022-01-01"),
-                                 ("9", "56", "2021-06-09", "2022-01-01")],
+    raw = spark.createDataFrame([(None, "52", "2023-08-04 00:00:00.000", "2023-11-05"),
+                                 ("", "53", "2023-08-04", "2023-11-05"),
+                                 ("7", "52.0", "2023-08-04", "2023-11-05"),
+                                 ("8", "br", None, "2023-11-05"),
+                                 ("9", "56", "2023-08-04", "2023-11-05")],
                                 "bookingid string, cancellation_type string, enddate string, extraction_date string")
     checked = cleansing.check_cancellations(feeds.as_delivered_cancellations(raw))
     assert errors_of(checked) == sorted([
@@ -71,8 +71,8 @@ def test_cancellation_null_id_is_quarantined_not_a_crash(spark):
 
 
 def test_text_code_is_cast_when_given_as_text(spark):
-    raw = spark.createDataFrame([("1", "53", "2021-06-09"), ("2", "br", "2021-06-09")],
-                                "bookingid string, cancellation_type string, enddate string").withColumn("extraction_date", F.lit("2022-01-01"))
+    raw = spark.createDataFrame([("1", "53", "2023-08-04"), ("2", "br", "2023-08-04")],
+                                "bookingid string, cancellation_type string, enddate string").withColumn("extraction_date", F.lit("2023-11-05"))
     checked = cleansing.check_cancellations(raw)
     assert errors_of(checked) == [("CastColumnStage", "cancellation_code", "br", "Unable to cast br to int")]
 
@@ -84,8 +84,8 @@ def test_null_reaching_airport_rule_alone_is_rejected(spark):
 
 
 def test_user_rule_runs_after_standard_rules(spark):
-    bad_order = (GOOD[0], GOOD[1], "2021-06-10 00:00:00.000", "2021-06-13 00:00:00.000", "CGN", "PMI", GOOD[6])
-    early = (GOOD[0], "2021-06-15 10:00:00.000", GOOD[2], GOOD[3], "CGN", "PMI", GOOD[6])
+    bad_order = (GOOD[0], GOOD[1], "2023-08-10 00:00:00.000", "2023-08-13 00:00:00.000", "BRE", "HEL", GOOD[6])
+    early = (GOOD[0], "2023-08-15 10:00:00.000", GOOD[2], GOOD[3], "BRE", "HEL", GOOD[6])
     checked = cleansing.check_bookings(booking_rows(spark, [GOOD, bad_order, early, ("x",) + GOOD[1:]]),
                                        extra_rules=[rules_alone.trip_dates_rule()])
     stages = sorted(r.stage for r in checked.errors.collect())
