@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from feedcheck.llm import language_model, near_vectors, packing, piece_coding, repeated_passages, secret_scan, similar_documents, toxicity, url_filter, vector_search
+from feedcheck.llm.words import bound_batches
 
 END_ID = 1  # token id behind every document
 LONGEST_SEQUENCE = 2048
@@ -22,6 +23,7 @@ URL_RULES = [
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    bound_batches(spark)
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 

@@ -49,9 +49,8 @@ def _packed(window: int, buckets: int):
             first, last = runs[begin], runs[np.append(begin[1:], len(runs)) - 1] + window
             lengths = words.ends - words.starts + 1  # all words, each with one space behind
             at = np.concatenate([[0], np.cumsum(lengths)])
-            clean = np.full(int(at[-1]), 0x20, np.uint8)
-            clean[spans_to_index(at[:-1], at[1:] - 1)] = words.data[spans_to_index(words.starts, words.ends)]
-            clean = clean.tobytes()
+            spaced = (b" ".join(words.data[a:b].tobytes().split()) for a, b in zip(words.texts[:-1], words.texts[1:]))
+            clean = b" ".join(filter(None, spaced))
             text = np.searchsorted(words.first, first, "right") - 1
             places: dict[int, dict[bytes, list[int]]] = defaultdict(lambda: defaultdict(list))
             rows = zip((seed[begin] % np.uint64(buckets)).tolist(), at[first].tolist(), (at[last] - 1).tolist())

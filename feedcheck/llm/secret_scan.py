@@ -2,7 +2,7 @@
 
 Three patterns find assigned values, access keys and long hexadecimal strings. What they miss is judged by two letter
 models, one of random strings and one of ordinary identifiers: a token counts as a secret if its log-likelihood
-ratio per character lies above what nearly all ordinary tokens reach.
+ratio per character speaks for random strings as clearly as that of nearly all known secrets.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ TOKEN = re.compile("[A-Za-z0-9+/_=-]{20,}")
 SPELLING = Spelling(*folding([*LETTERS, *LETTERS.upper(), "01234", "56789", "+/=", "-_", "."], fold_case=False), order=4)
 MAX_DOCUMENTS = 20_000  # documents that samples are drawn from, chosen by hash
 LEAST_SECRETS = 20  # without that many samples of random strings, only the formats count
-ORDINARY_BELOW = 0.999  # share of ordinary tokens that must stay below the threshold
+MISSED = 0.05  # share of known secrets that the threshold may miss
 
 SPANS = T.ArrayType(T.StructType([T.StructField("kind", T.StringType()), T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType())]))
 
@@ -75,8 +75,8 @@ def fit(samples: DataFrame) -> SecretModel:
         for batch in batches:
             yield pa.RecordBatch.from_pydict({"x": letters.text_odds(batch.column("text"), per_letter=True)})
 
-    ordinary = samples.where(held_back & (F.col("label") == 0)).select("text").mapInArrow(score, "x double")
-    found = ordinary.agg(F.percentile_approx("x", ORDINARY_BELOW, 10_000)).first()[0]
+    known = samples.where(held_back & (F.col("label") == 1)).select("text").mapInArrow(score, "x double")
+    found = known.agg(F.percentile_approx("x", MISSED, 10_000)).first()[0]
     return SecretModel(letters, max(0.0, found or 0.0))
 
 

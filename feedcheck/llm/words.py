@@ -12,9 +12,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 SLICE_BYTES = 2 << 20  # text handled at once in a task; a longer single text is handled alone
 
+BLOCK = 1 << 18  # bytes or words hashed at once
+
 _GAP = np.zeros(256, bool)
 _GAP[[0x20, *range(0x09, 0x0E)]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -46,6 +49,13 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return found, at - at[0]
 
 
+def bound_batches(spark: SparkSession, rows: int = 1_000) -> None:
+    """Let Spark hand texts to Python by at most that many rows at once: the default of 10,000 long ones fills memory."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(name)) <= rows:
+        spark.conf.set(name, rows)
+
+
 def slices(batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches whose texts hold about `size` bytes at most, or one row."""
     for batch in batches:
@@ -71,13 +81,19 @@ def find_words(texts: pa.Array, cuts: Callable[[np.ndarray], np.ndarray] | None
 
 def _power(kind: str, n: int) -> np.ndarray:
     if len(_powers[kind]) < n:
-        step = _BASE if kind == "up" else pow(_BASE, -1, 1 << 64)
-        steps = np.full(max(n, SLICE_BYTES + 1), step, np.uint64)
+        steps = np.full(max(n, 2 * BLOCK), _BASE if kind == "up" else pow(_BASE, -1, 1 << 64), np.uint64)
         steps[0] = 1
         _powers[kind] = np.cumprod(steps, dtype=np.uint64)
     return _powers[kind][:n]
 
 
+def _sums(values: np.ndarray) -> np.ndarray:
+    """Sums of values times rising powers: a difference of two sums is a polynomial hash of what lies between."""
+    out = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * _power("up", len(values)), out=out[1:])
+    return out
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread the information of 64-bit values over all their bits."""
     x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
@@ -87,20 +103,23 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 def hash_words(words: Words, lower: bool = False) -> np.ndarray:
     """A 64-bit hash per word (of its letters A-Z in lower case, if `lower`), the same in every task."""
-    values = _VALUES[_LOWER] if lower else _VALUES
-    sums = np.zeros(len(words.data) + 1, np.uint64)
-    np.cumsum(values[words.data] * _power("up", len(words.data)), out=sums[1:])
-    return mix((sums[words.ends] - sums[words.starts]) * _power("down", len(words.data) + 1)[words.starts])
+    values, out, i = _VALUES[_LOWER] if lower else _VALUES, np.empty(len(words.starts), np.uint64), 0
+    while i < len(out):  # in blocks of text, or one longer word
+        j = max(i + 1, int(np.searchsorted(words.ends, words.starts[i] + BLOCK, "right")))
+        begin, starts = words.starts[i], words.starts[i:j] - words.starts[i]
+        sums = _sums(values[words.data[begin : words.ends[j - 1]]])
+        out[i:j] = (sums[words.ends[i:j] - begin] - sums[starts]) * _power("down", len(sums))[starts]
+        i = j
+    return mix(out)
 
 
 def hash_runs(hashes: np.ndarray, length: int) -> np.ndarray:
     """Hash of each run of `length` neighbouring values; entry i covers values i to i + length - 1."""
-    n = len(hashes)
-    if n < length:
-        return np.zeros(0, np.uint64)
-    sums = np.zeros(n + 1, np.uint64)
-    np.cumsum(hashes * _power("up", n), out=sums[1:])
-    return mix((sums[length:] - sums[:-length]) * _power("down", n)[: n - length + 1])
+    out = np.empty(max(0, len(hashes) - length + 1), np.uint64)
+    for i in range(0, len(out), BLOCK):
+        sums, n = _sums(hashes[i : i + BLOCK + length - 1]), min(BLOCK, len(out) - i)
+        out[i : i + n] = (sums[length : length + n] - sums[:n]) * _power("down", n)
+    return mix(out)
 
 
 def runs_in_texts(first: np.ndarray, length: int) -> np.ndarray:
