@@ -20,7 +20,7 @@ from feedcheck.llm.words import find_words, hash_words, slices, spans_to_index
 _PLAIN, _LETTER = np.zeros(256, bool), np.zeros(256, bool)  # printable ASCII without apostrophe; its letters
 _PLAIN[[x for x in range(0x21, 0x7F) if x != 0x27]] = True
 _LETTER[[*range(65, 91), *range(97, 123)]] = True
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 300_000
 
 
 def _cuts(data: np.ndarray) -> np.ndarray:

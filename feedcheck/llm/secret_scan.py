@@ -77,7 +77,7 @@ def fit(samples: DataFrame) -> SecretModel:
 
     known = samples.where(held_back & (F.col("label") == 1)).select("text").mapInArrow(score, "x double")
     found = known.agg(F.percentile_approx("x", MISSED, 10_000)).first()[0]
-    return SecretModel(letters, max(0.0, found or 0.0))
+    return SecretModel(letters, max(0.0, found or 0.0) / 2)  # halfway to even odds: longer strings score less per character
 
 
 def find_secrets(documents: DataFrame, model: SecretModel) -> DataFrame:
