@@ -75,9 +75,11 @@ def fit(samples: DataFrame) -> SecretModel:
         for batch in batches:
             yield pa.RecordBatch.from_pydict({"x": letters.text_odds(batch.column("text"), per_letter=True)})
 
-    known = samples.where(held_back & (F.col("label") == 1)).select("text").mapInArrow(score, "x double")
-    found = known.agg(F.percentile_approx("x", MISSED, 10_000)).first()[0]
-    return SecretModel(letters, max(0.0, found or 0.0) / 2)  # halfway to even odds: longer strings score less per character
+    level = lambda label, share: samples.where(held_back & (F.col("label") == label)).select("text").mapInArrow(score, "x double").agg(F.percentile_approx("x", share)).first()[0]
+    secret, ordinary = level(1, MISSED), level(0, 0.5)
+    if secret is None or ordinary is None or secret <= ordinary:
+        return SecretModel(None, np.inf)
+    return SecretModel(letters, secret - (secret - ordinary) / 10)  # longer strings score a little less per character
 
 
 def find_secrets(documents: DataFrame, model: SecretModel) -> DataFrame:
