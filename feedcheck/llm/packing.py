@@ -7,6 +7,7 @@ Sequences of one length form a bucket, from which batches of equal shape can be
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -48,7 +49,7 @@ class _CachedTokenizer:
         self.known, self.pool, self.start, self.length = {}, np.array([self.end_id], np.int32), np.zeros(1, np.int64), np.ones(1, np.int64)
 
     def _add(self, keys: list[int], texts: list[str]) -> None:
-        found = [x.ids for x in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+        found = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         self.known.update(zip(keys, range(len(self.start), len(self.start) + len(keys))))
         lengths = np.fromiter(map(len, found), np.int64, len(found))
         self.start = np.concatenate([self.start, len(self.pool) + np.cumsum(lengths) - lengths])
@@ -106,6 +107,7 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, end_id: int, longe
     shared = documents.sparkSession.sparkContext.broadcast(tokenizer_text)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # each task keeps to its own core
         tokenizer = _CachedTokenizer(shared.value, end_id)
         for batch in slices(batches, "text"):
             ids, begin = tokenizer.encode(batch.column("text"))
