@@ -8,20 +8,22 @@ bounded by the number of days); the classifier is a Spark ML pipeline (distribut
 
 from __future__ import annotations
 
+import datetime as dt
+
 import numpy as np
 import pandas as pd
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedcheck.functions.timestamps import utc_date
 from feedcheck.plans import history
+from feedcheck.sources import feeds
 
 HORIZON_DAYS = 28
-HISTORY_DAYS = 56
 FORECAST_SCHEMA = "destination string, date date, forecast double, trained_days int"
 
 
@@ -38,11 +40,10 @@ def _design(days: np.ndarray, origin: np.datetime64) -> np.ndarray:
     return np.column_stack([np.ones_like(t), t, dummies])
 
 
-def _forecast_group(horizon: int, history_days: int):
+def _forecast_group(horizon: int, last_day: dt.date):
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         destination = pdf["destination"].iloc[0]
-        last = np.datetime64(pd.Timestamp(pdf["day"].max()).date(), "D")
-        start = last - np.timedelta64(history_days - 1, "D")
+        last, start = np.datetime64(last_day, "D"), np.datetime64(pdf["day"].min(), "D")
         days = np.arange(start, last + np.timedelta64(1, "D"), dtype="datetime64[D]")
         observed = pd.Series(pdf["bookings"].to_numpy(float), index=pd.to_datetime(pdf["day"]).to_numpy().astype("datetime64[D]"))
         y = observed.reindex(days, fill_value=0.0).to_numpy()          # days without bookings count 0
@@ -55,12 +56,12 @@ def _forecast_group(horizon: int, history_days: int):
     return fit
 
 
-def forecast_frame(series: DataFrame, horizon: int = HORIZON_DAYS, history_days: int = HISTORY_DAYS) -> DataFrame:
-    """Per destination: level + trend + weekday effects fitted on the last ``history_days`` days,
-    projected ``horizon`` days past the destination's last booking day."""
-    recent = series.withColumn("last", F.max("day").over(Window.partitionBy("destination")))
-    recent = recent.where(F.col("day") > F.date_sub("last", history_days)).drop("last")
-    return recent.groupBy("destination").applyInPandas(_forecast_group(horizon, history_days), FORECAST_SCHEMA)
+def forecast_frame(series: DataFrame, horizon: int = HORIZON_DAYS, last_day: dt.date | None = None) -> DataFrame:
+    """Per destination: level + trend + weekday effects fitted on all days from its first booking to ``last_day``
+    (the latest day of the series if not given), projected over the ``horizon`` days after it."""
+    last_day = last_day or series.agg(F.max("day")).first()[0] or dt.date.today()
+    known = series.where(F.col("day") <= F.lit(last_day))
+    return known.groupBy("destination").applyInPandas(_forecast_group(horizon, last_day), FORECAST_SCHEMA)
 
 
 LABEL_FEATURES = ("source", "destination")
@@ -101,7 +102,8 @@ def predict_labels(features: DataFrame, with_terms: DataFrame) -> DataFrame:
 
 def daily_bookings_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily bookings per destination for the 28 days after the delivered history."""
-    return forecast_frame(daily_series(history.current_frame(spark, tables_dir)))
+    last = feeds.booking_feed(spark, tables_dir).agg(F.max("extraction_date").cast("date")).first()[0]
+    return forecast_frame(daily_series(history.current_frame(spark, tables_dir)), last_day=last)
 
 
 def cancellation_type_model(spark: SparkSession, tables_dir: str) -> DataFrame:

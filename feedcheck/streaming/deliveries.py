@@ -1,9 +1,7 @@
 """Streaming versions of the cleansing and of the running reports.
 
 Deliveries arrive as files in a landing folder partitioned by ``extraction_date``. The file
-source takes files oldest first. Jobs whose result does not depend on batch boundaries take
-several deliveries per trigger; the weekly windows take one, so the event-time watermark
-advances delivery by delivery. Every query keeps a checkpoint; with
+source takes files oldest first, several per trigger. Every query keeps a checkpoint; with
 ``availableNow`` a run consumes what has arrived and stops, and a restart continues after the
 last committed batch. Sinks are idempotent per batch (a folder of its own for each batch, or a full
 replace of a small result), so a batch replayed after a failure does not double rows.
@@ -13,7 +11,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -127,33 +125,39 @@ def dedup_result(spark: SparkSession, root: str) -> DataFrame:
     return last.select(*keys, "v.*").select(*[c for c in updates.columns if c != "batch"])
 
 
-def destination_windows_stream(spark: SparkSession, landing: str, root: str, lateness: str = "30 days") -> None:
+def destination_windows_stream(spark: SparkSession, landing: str, root: str, lateness_days: int = 30) -> None:
     """Weekly (Monday 00:00 UTC) clean bookings per destination with a lateness limit.
 
-    The watermark trails the latest booking_date seen by ``lateness``; rows older than the
-    watermark left by earlier deliveries are dropped by Spark. Kept rows per delivery are
-    counted separately so dropped rows can be reported.
+    A row is late if its booking_date lies before the latest one of all earlier deliveries minus ``lateness_days``.
+    Each batch stores its kept and late rows, counted, and the latest booking_date of each delivery.
     """
-    clean = clean_booking_stream(spark, landing)
-    # 1970-01-01 was a Thursday: shifting window starts by four days makes weeks start on Monday.
-    weekly = (clean.withWatermark("booking_date", lateness)
-              .groupBy(F.window("booking_date", "7 days", "7 days", "4 days"), "destination")
-              .agg(F.count(F.lit(1)).alias("bookings")))
-    rows = weekly.select(F.col("window.start").alias("week_start"), "destination", "bookings")
-
     def store(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{root}/updates/batch={batch_id}")
-
-    _run(rows.writeStream.outputMode("update").foreachBatch(store)
+        rows = batch.select("extraction_date", "destination", "booking_date").checkpoint()
+        latest = F.max("booking_date").alias("latest")
+        rows.groupBy("extraction_date").agg(latest).write.mode("overwrite").parquet(f"{root}/latest/batch={batch_id}")
+        seen = spark.read.parquet(f"{root}/latest").where(F.col("batch") <= batch_id).groupBy("extraction_date").agg(F.max("latest").alias("latest"))
+        earlier = Window.orderBy("extraction_date").rowsBetween(Window.unboundedPreceding, -1)  # one row per delivery
+        limits = seen.select(F.col("extraction_date").alias("delivery"), (F.max("latest").over(earlier) - F.expr(f"interval {24 * lateness_days} hours")).alias("limit"))
+        late = F.coalesce(F.col("booking_date") < F.col("limit"), F.lit(False))
+        # 1970-01-01 was a Thursday: shifting window starts by four days makes weeks start on Monday.
+        week = F.window("booking_date", "7 days", "7 days", "4 days")
+        counts = rows.join(limits, rows["extraction_date"].cast("string") == limits["delivery"].cast("string")).groupBy(week, "destination").agg(F.count_if(~late).alias("bookings"), F.count_if(late).alias("late_rows"))
+        counts.select(F.col("window.start").alias("week_start"), "destination", "bookings", "late_rows").write.mode("overwrite").parquet(f"{root}/counts/batch={batch_id}")
+
+    _run(clean_booking_stream(spark, landing, DELIVERIES_PER_TRIGGER).writeStream.foreachBatch(store)
          .option("checkpointLocation", f"{root}/_checkpoint").trigger(availableNow=True).start())
 
 
 def latest_window_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Final counts per week and destination: the last update of each window wins."""
-    updates = spark.read.option("basePath", f"{root}/updates").parquet(f"{root}/updates")
-    return (updates.groupBy("week_start", "destination")
-            .agg(F.max(F.struct("batch", "bookings")).alias("last"))
-            .select("week_start", "destination", F.col("last.bookings").alias("bookings")))
+    """Kept rows per week and destination over all batches."""
+    counts = spark.read.parquet(f"{root}/counts").groupBy("week_start", "destination").agg(F.sum("bookings").alias("bookings"))
+    return counts.where("bookings > 0")
+
+
+def late_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Rows dropped as late per week and destination over all batches."""
+    counts = spark.read.parquet(f"{root}/counts").groupBy("week_start", "destination").agg(F.sum("late_rows").alias("late_rows"))
+    return counts.where("late_rows > 0")
 
 
 # ---------------------------------------------------------------- bookings joined with late terms

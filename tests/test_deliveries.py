@@ -2,8 +2,9 @@
 
 import pytest
 
-from feedcheck.plans import cleansing
+from feedcheck.plans import cleansing, quality
 from feedcheck.sources import feeds, storage
+from feedcheck.sources.csv_lines import split_cells
 from feedcheck.sources.schemas import CLEAN_BOOKINGS
 from feedcheck.streaming import deliveries
 
@@ -48,3 +49,32 @@ def test_save_modes_apply_to_each_date(spark, out_dir):
     assert stored(spark, out_dir, "data") == [one, one, two]
     with pytest.raises(FileExistsError):
         write(spark, [booking(5, two)], out_dir, "error")
+
+
+def test_weekly_windows_drop_rows_older_than_the_limit_left_by_earlier_deliveries(spark, out_dir):
+    def made(day, booked):
+        return ("7000000000001", f"{booked} 06:00:00.000", "2024-09-15 00:00:00.000", "2024-09-04 00:00:00.000", "OSL", "RIX", day)
+
+    rows = [made("2024-05-01", "2024-05-01"), made("2024-05-01", "2024-01-03"),  # nothing came before: both stay
+            made("2024-05-02", "2024-04-01"), made("2024-05-02", "2024-03-31"), made("2024-05-02", "2024-03-30")]
+    spark.createDataFrame(rows, FEED).coalesce(1).write.partitionBy("extraction_date").parquet(f"{out_dir}/in")
+    deliveries.destination_windows_stream(spark, f"{out_dir}/in", f"{out_dir}/out")
+    kept = {str(r.week_start)[:10]: r.bookings for r in deliveries.latest_window_counts(spark, f"{out_dir}/out").collect()}
+    assert kept == {"2024-04-29": 1, "2024-01-01": 1, "2024-04-01": 1}
+    assert [(str(r.week_start)[:10], r.late_rows) for r in deliveries.late_row_counts(spark, f"{out_dir}/out").collect()] == [("2024-03-25", 2)]
+
+
+def test_audit_notices_a_missing_stored_row(spark, small_tables, out_dir):
+    assert quality.row_conservation_audit(spark, small_tables, out_dir).where("not balanced").count() == 0
+    day = storage.read_dated(spark, f"{out_dir}/bookings/data", CLEAN_BOOKINGS).first().extraction_date
+    rows = storage.read_date(spark, f"{out_dir}/bookings/data", day, CLEAN_BOOKINGS).collect()
+    fewer = spark.createDataFrame(rows[1:], storage.read_date(spark, f"{out_dir}/bookings/data", day, CLEAN_BOOKINGS).schema)
+    storage.write_date(fewer, f"{out_dir}/bookings/data", day, "overwrite")
+    found = quality.audit_stored(spark, small_tables, out_dir).where("not balanced").collect()
+    assert [(r.feed, r.extraction_date) for r in found] == [("bookings", day)]
+
+
+def test_a_line_with_many_quoted_cells_is_split(spark):
+    line = ",".join(['"a,b"'] * 20_000)
+    cells = spark.createDataFrame([(line,), ('x,"1,\x01",\x01,"open,',)], "line string").select(split_cells("line")).collect()
+    assert cells[0][0] == ['"a,b"'] * 20_000 and cells[1][0] == ["x", '"1,\x01"', "\x01", '"open,']
