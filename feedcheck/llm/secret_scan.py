@@ -2,11 +2,13 @@
 
 Three patterns find assigned values, access keys and long hexadecimal strings. What they miss is judged by two letter
 models, one of random strings and one of ordinary identifiers: a token counts as a secret if its log-likelihood
-ratio per character speaks for random strings as clearly as that of nearly all known secrets.
+ratio per character speaks for random strings more clearly than that of nearly all ordinary tokens. Known secrets often
+share one alphabet, so the models also learn from drawn strings over all alphabets that keys are written in.
 """
 
 from __future__ import annotations
 
+import random
 import re
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -23,11 +25,43 @@ FORMATS = [
     ("access", re.compile("AKIA[A-Z0-9]+"), 0, 20),
     ("hex", re.compile("[0-9a-f]{24,}"), 0, 24),  # a shorter run never matches, so its letters need no second look
 ]
-TOKEN = re.compile("[A-Za-z0-9+/_=-]{20,}")
-SPELLING = Spelling(*folding([*LETTERS, *LETTERS.upper(), "01234", "56789", "+/=", "-_", "."], fold_case=False), order=4)
+LEAST_LENGTH = 20  # shorter tokens are never judged by their letters
+TOKEN = re.compile(f"[A-Za-z0-9+/_=-]{{{LEAST_LENGTH},}}")
+SPELLING = Spelling(*folding([*LETTERS, *LETTERS.upper(), "01234", "56789", "+/=", "-_", "."], fold_case=False), order=3)
 MAX_DOCUMENTS = 20_000  # documents that samples are drawn from, chosen by hash
 LEAST_SECRETS = 20  # without that many samples of random strings, only the formats count
-MISSED = 0.05  # share of known secrets that the threshold may miss
+TYPICAL = 0.999  # share of ordinary tokens that the threshold lies above, unless it would miss more than
+MISSED = 0.02  # this share of random strings
+
+#: Characters that keys are written in.
+ALPHABETS = {
+    "hex": DIGITS + "abcdef",
+    "upper-case hex": DIGITS + "ABCDEF",
+    "base32": LETTERS.upper() + "234567",
+    "base36": DIGITS + LETTERS,
+    "base62": DIGITS + LETTERS + LETTERS.upper(),
+    "base64": DIGITS + LETTERS + LETTERS.upper() + "+/",
+    "base64url": DIGITS + LETTERS + LETTERS.upper() + "-_",
+}
+#: Parts of ordinary identifiers and paths.
+NAME_PARTS = """
+account action address after airport amount application array average backup balance before billing binary block branch
+browser buffer building button cache calendar category channel character city client cluster code collection column
+comment common company component config connection content context control copy count country create currency current
+customer data database default delete delivery department description detail device directory document download driver
+editor element email engine entry error event example export factory feature field file filter folder format function
+general global group handler header history home identifier image import index information input installation instance
+interface international invoice item journal key label language layout length level library license limit line link list
+local location manager manual map market master member memory menu message method model module month name network news
+number object office open operation option order output overview owner package page parameter parent part password path
+payment person picture place platform player policy position power previous price print process product profile program
+project property provider public quality query question range record reference region registration release report request
+resource response result review right role route sample schedule schema school science search section security select
+sequence server service session setting shipping simple size source space special standard start state static status
+storage store stream string structure style subject summary support system table target task team template test text theme
+thread time title token total track training transaction transfer travel type union update upload user value vendor version
+video view virtual visitor warehouse water week widget window word work world writer year zone
+""".split()
 
 SPANS = T.ArrayType(T.StructType([T.StructField("kind", T.StringType()), T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType())]))
 
@@ -42,6 +76,29 @@ def format_spans(text: str) -> list[tuple[int, int, int, str]]:
     return sorted((m.start(), i, m.end(), m[group]) for i, (_, pattern, group, least) in enumerate(FORMATS) for m in pattern.finditer(text) if len(m[group]) >= least)
 
 
+def random_strings(alphabet: str, n: int, seed: int) -> list[str]:
+    """`n` strings of 20 to 64 characters, the same for the same arguments."""
+    rng = random.Random(f"{alphabet} {seed}")
+    return ["".join(rng.choices(alphabet, k=rng.randint(20, 64))) for _ in range(n)]
+
+
+def ordinary_names(n: int, seed: int = 0) -> list[str]:
+    """`n` identifiers and paths in the usual ways of writing, and rulers of one repeated character."""
+    rng, out = random.Random(seed), [c * k for c in "=-_/+" for k in range(20, 100)]
+    for i in range(n):
+        parts = rng.choices(NAME_PARTS, k=rng.randint(3, 7))
+        titles = "".join(x.title() for x in parts)
+        dated = "/".join([*parts[:-1], f"{rng.randint(1990, 2030)}-{rng.randint(1, 12):02}-{rng.randint(1, 28):02}", parts[-1]])
+        out.append(["_".join(parts), "_".join(parts).upper(), "-".join(parts), "/".join(parts), "".join(parts), titles, titles[0].lower() + titles[1:], dated][i % 8])
+    return out
+
+
+def stored_samples() -> pa.Table:
+    """Labelled strings (text, label) that hold for any corpus: random ones over each alphabet 1, ordinary names 0."""
+    marked, ordinary = [x for a in ALPHABETS.values() for x in random_strings(a, 1_000, seed=0)], ordinary_names(4_000)
+    return pa.table({"text": marked + ordinary, "label": pa.array([1] * len(marked) + [0] * len(ordinary), pa.int64())})
+
+
 def labelled_samples(documents: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
     """Strings (text, label): values in a known secret format 1, other tokens and long words 0.
 
@@ -64,22 +121,24 @@ def labelled_samples(documents: DataFrame, max_documents: int = MAX_DOCUMENTS) -
 
 
 def fit(samples: DataFrame) -> SecretModel:
-    """Letter models from three quarters of labelled strings (text, label); the threshold from the rest."""
+    """Letter models from labelled strings (text, label) and the stored ones; a quarter only serves the threshold."""
     samples = samples.checkpoint()
-    held_back = F.pmod(F.xxhash64("text"), F.lit(4)) == 0
     if samples.where("label = 1").limit(LEAST_SECRETS).count() < LEAST_SECRETS:
         return SecretModel(None, np.inf)
+    samples = samples.select("text", "label").unionByName(samples.sparkSession.createDataFrame(stored_samples()))
+    held_back = F.pmod(F.xxhash64("text"), F.lit(4)) == 0
     letters = LetterModels(count_sequences(samples.where(~held_back), SPELLING), SPELLING)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.RecordBatch.from_pydict({"x": letters.text_odds(batch.column("text"), per_letter=True)})
 
-    level = lambda label, share: samples.where(held_back & (F.col("label") == label)).select("text").mapInArrow(score, "x double").agg(F.percentile_approx("x", share)).first()[0]
-    secret, ordinary = level(1, MISSED), level(0, 0.5)
-    if secret is None or ordinary is None or secret <= ordinary:
-        return SecretModel(None, np.inf)
-    return SecretModel(letters, secret - (secret - ordinary) / 10)  # longer strings score a little less per character
+    judged = samples.where(held_back & (F.col("label") == 0) & (F.length("text") >= LEAST_LENGTH)).select("text")
+    ordinary = judged.mapInArrow(score, "x double").agg(F.percentile_approx("x", TYPICAL)).first()[0]
+    # known secrets can be plain words, and ordinary tokens unknown secrets: only drawn strings tell what may be missed
+    drawn = letters.text_odds(pa.array([x for a in ALPHABETS.values() for x in random_strings(a, 500, seed=1)]), per_letter=True)
+    secret = float(np.quantile(drawn, MISSED))
+    return SecretModel(letters, min(secret, (secret + ordinary) / 2))
 
 
 def find_secrets(documents: DataFrame, model: SecretModel) -> DataFrame:
