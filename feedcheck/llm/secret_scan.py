@@ -25,11 +25,9 @@ FORMATS = [
     ("access", re.compile("AKIA[A-Z0-9]+"), 0, 20),
     ("hex", re.compile("[0-9a-f]{24,}"), 0, 24),  # a shorter run never matches, so its letters need no second look
 ]
-LEAST_LENGTH = 20  # shorter tokens are never judged by their letters
-TOKEN = re.compile(f"[A-Za-z0-9+/_=-]{{{LEAST_LENGTH},}}")
+TOKEN = re.compile("[A-Za-z0-9+/_=-]{20,}")  # shorter ones are never judged by their letters
 SPELLING = Spelling(*folding([*LETTERS, *LETTERS.upper(), "01234", "56789", "+/=", "-_", "."], fold_case=False), order=3)
-MAX_DOCUMENTS = 20_000  # documents that samples are drawn from, chosen by hash
-LEAST_SECRETS = 20  # without that many samples of random strings, only the formats count
+MAX_STRINGS = 30_000  # strings of each label to learn from, about, chosen by hash
 TYPICAL = 0.999  # share of ordinary tokens that the threshold lies above, unless it would miss more than
 MISSED = 0.02  # this share of random strings
 
@@ -43,7 +41,7 @@ ALPHABETS = {
     "base64": DIGITS + LETTERS + LETTERS.upper() + "+/",
     "base64url": DIGITS + LETTERS + LETTERS.upper() + "-_",
 }
-#: Parts of ordinary identifiers and paths.
+#: Parts of ordinary identifiers, paths and compounds, in English, German, French and Spanish.
 NAME_PARTS = """
 account action address after airport amount application array average backup balance before billing binary block branch
 browser buffer building button cache calendar category channel character city client cluster code collection column
@@ -61,13 +59,22 @@ sequence server service session setting shipping simple size source space specia
 storage store stream string structure style subject summary support system table target task team template test text theme
 thread time title token total track training transaction transfer travel type union update upload user value vendor version
 video view virtual visitor warehouse water week widget window word work world writer year zone
+ajax com css edu gov html http https index info jpg js json net org pdf php png src static svg wiki wikipedia www xml
+abteilung anmeldung arbeit ausgabe bearbeitung bedingung bericht bestellung betrieb beziehung einstellung entwicklung ergebnis
+fahrzeug gesellschaft gesundheit haushalt jahres kranken kunden leistung lieferung mitglieder zuverlässig nachricht rechnung
+schaft schule sicherheit sprache steuer straße übersicht verkehrs versicherung verwaltung vorschlag wirtschaft wissenschaft zeitung
+abonnement adresse affichage annuaire bibliothèque chemin commande compte connaissance demande développement enregistrement
+entreprise environnement établissement fichier gouvernement heureux journaux livraison logiciel mouvement nouveau ouvrage
+paiement quelque recherche renseignement réseau société travail utilisateur voyageur
+actualización administración ayuntamiento búsqueda ciudad conocimiento contraseña cuenta desarrollo dirección empresa enseñanza
+fecha funcionamiento gobierno herramienta investigación llegada mensaje nombre pedido pregunta respuesta seguridad trabajo usuario
 """.split()
 
 SPANS = T.ArrayType(T.StructType([T.StructField("kind", T.StringType()), T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType())]))
 
 
 class SecretModel(NamedTuple):
-    letters: LetterModels | None
+    letters: LetterModels
     threshold: float
 
 
@@ -83,13 +90,13 @@ def random_strings(alphabet: str, n: int, seed: int) -> list[str]:
 
 
 def ordinary_names(n: int, seed: int = 0) -> list[str]:
-    """`n` identifiers and paths in the usual ways of writing, and rulers of one repeated character."""
+    """`n` identifiers and paths in the usual ways of writing, numbers, and rulers of one repeated character."""
     rng, out = random.Random(seed), [c * k for c in "=-_/+" for k in range(20, 100)]
     for i in range(n):
         parts = rng.choices(NAME_PARTS, k=rng.randint(3, 7))
         titles = "".join(x.title() for x in parts)
         dated = "/".join([*parts[:-1], f"{rng.randint(1990, 2030)}-{rng.randint(1, 12):02}-{rng.randint(1, 28):02}", parts[-1]])
-        out.append(["_".join(parts), "_".join(parts).upper(), "-".join(parts), "/".join(parts), "".join(parts), titles, titles[0].lower() + titles[1:], dated][i % 8])
+        out.append(["_".join(parts), "_".join(parts).upper(), "-".join(parts), "/".join(parts), "".join(parts), titles, titles[0].lower() + titles[1:], dated, "".join(rng.choices(DIGITS, k=rng.randint(12, 40)))][i % 9])
     return out
 
 
@@ -99,12 +106,12 @@ def stored_samples() -> pa.Table:
     return pa.table({"text": marked + ordinary, "label": pa.array([1] * len(marked) + [0] * len(ordinary), pa.int64())})
 
 
-def labelled_samples(documents: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
-    """Strings (text, label): values in a known secret format 1, other tokens and long words 0.
+def labelled_samples(documents: DataFrame, max_strings: int = MAX_STRINGS) -> DataFrame:
+    """Strings (text, label) from all documents: values in a known secret format 1, other tokens and long words 0.
 
-    They come from the `max_documents` documents with the smallest hash of doc_id.
+    Tokens long enough to be judged are no ordinary samples: a secret among them would be learned as ordinary. Of each
+    label about `max_strings` distinct strings stay, chosen by hash.
     """
-    chosen = documents.select("doc_id").dropna().distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents)
 
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -113,18 +120,18 @@ def labelled_samples(documents: DataFrame, max_documents: int = MAX_DOCUMENTS) -
                 spans = format_spans(text or "")
                 seen.update((value, 1) for *_, value in spans)
                 for m in re.finditer("[A-Za-z0-9+/_=.-]{12,}", text or ""):
-                    if not any(a < m.end() and m.start() < b for a, _, b, _ in spans):
+                    if not TOKEN.search(m[0]) and not any(a < m.end() and m.start() < b for a, _, b, _ in spans):
                         seen.setdefault(m[0], 0)
             yield pa.RecordBatch.from_pydict({"text": pa.array(list(seen), pa.string()), "label": pa.array(list(seen.values()), pa.int64())})
 
-    return documents.join(F.broadcast(chosen), "doc_id").select("text").mapInArrow(draw, "text string, label long").distinct()
+    strings = documents.select("text").mapInArrow(draw, "text string, label long").groupBy("text").agg(F.max("label").alias("label")).checkpoint()
+    share = {label: max_strings / n for label, n in strings.groupBy("label").count().collect()}
+    place = F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(1 << 30)) / (1 << 30)
+    return strings.where(place < F.when(F.col("label") == 1, share.get(1, 1.0)).otherwise(share.get(0, 1.0)))
 
 
 def fit(samples: DataFrame) -> SecretModel:
     """Letter models from labelled strings (text, label) and the stored ones; a quarter only serves the threshold."""
-    samples = samples.checkpoint()
-    if samples.where("label = 1").limit(LEAST_SECRETS).count() < LEAST_SECRETS:
-        return SecretModel(None, np.inf)
     samples = samples.select("text", "label").unionByName(samples.sparkSession.createDataFrame(stored_samples()))
     held_back = F.pmod(F.xxhash64("text"), F.lit(4)) == 0
     letters = LetterModels(count_sequences(samples.where(~held_back), SPELLING), SPELLING)
@@ -133,9 +140,8 @@ def fit(samples: DataFrame) -> SecretModel:
         for batch in batches:
             yield pa.RecordBatch.from_pydict({"x": letters.text_odds(batch.column("text"), per_letter=True)})
 
-    judged = samples.where(held_back & (F.col("label") == 0) & (F.length("text") >= LEAST_LENGTH)).select("text")
-    ordinary = judged.mapInArrow(score, "x double").agg(F.percentile_approx("x", TYPICAL)).first()[0]
-    # known secrets can be plain words, and ordinary tokens unknown secrets: only drawn strings tell what may be missed
+    ordinary = samples.where(held_back & (F.col("label") == 0)).select("text").mapInArrow(score, "x double").agg(F.percentile_approx("x", TYPICAL)).first()[0]
+    # known secrets can be plain words, so only drawn strings tell what may be missed
     drawn = letters.text_odds(pa.array([x for a in ALPHABETS.values() for x in random_strings(a, 500, seed=1)]), per_letter=True)
     secret = float(np.quantile(drawn, MISSED))
     return SecretModel(letters, min(secret, (secret + ordinary) / 2))
@@ -155,8 +161,7 @@ def find_secrets(documents: DataFrame, model: SecretModel) -> DataFrame:
             for i, text in enumerate(batch.column("text").to_pylist()):
                 spans = [(a, k, b) for a, k, b, _ in format_spans(text or "")]
                 found.append(spans)
-                if model.letters:
-                    tokens += [(i, m.start(), m.end(), m[0]) for m in TOKEN.finditer(text or "") if not any(a < m.end() and m.start() < b for a, _, b in spans)]
+                tokens += [(i, m.start(), m.end(), m[0]) for m in TOKEN.finditer(text or "") if not any(a < m.end() and m.start() < b for a, _, b in spans)]
             if tokens:
                 odds = model.letters.text_odds(pa.array([t[3] for t in tokens]), per_letter=True)
                 for (i, a, b, _), x in zip(tokens, odds):
