@@ -1,24 +1,23 @@
 """Text probabilities from a hierarchical Pitman-Yor model trained on the corpus itself.
 
-Each word is drawn in a restaurant chosen by a class of the word before it; all these restaurants share the unigram
-restaurant as their parent. Gibbs sweeps reseat the customers of every dish given all other tables. A word's
-customers lie in one bucket, so only the table counts of the restaurants, a short list, go to the driver between
-sweeps. Buckets replay the sampler from these lists and fixed seeds, so no seating is ever stored. Probabilities are averages over the last sweeps.
+Each word is drawn in the restaurant of the word before it; all these restaurants share the unigram restaurant as
+their parent. Gibbs sweeps reseat the customers of every dish given all other tables. A word's customers lie in one
+bucket, while a restaurant's lie in many: between sweeps the buckets' customers and tables are summed per restaurant
+in a Spark table and joined back, so nothing that grows with the vocabulary reaches the driver. Probabilities are
+averages over the last sweeps.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
-from feedcheck.llm.words import find_words, hash_words, mix, slices
+from feedcheck.llm.words import find_words, hash_words, slices
 
-CONTEXTS = 256  # classes of the previous word
 END, START = np.uint64(1), np.uint64(2)
 BATCH_BYTES = 8 << 20
 DISCOUNT, STRENGTH = 0.8, 20.0  # of the context restaurants
@@ -26,21 +25,19 @@ ROOT_DISCOUNT, ROOT_STRENGTH = 0.6, 20.0
 SWEEPS, BURN_IN = 4, 2
 
 
-class Corpus(NamedTuple):
-    tokens: int
-    words: int
-    customers: np.ndarray  # training tokens per context
-
-
 def _zip(x: np.ndarray) -> bytes:
-    return pa.compress(x.tobytes(), "zstd", asbytes=True)
+    """All first bytes, then all second ones and so on: the high bytes of small numbers then take next to no room."""
+    return pa.compress(x.view(np.uint8).reshape(len(x), x.itemsize).T.tobytes(), "zstd", asbytes=True)
 
 
 def _unzip(x: pa.Scalar, n: int, kind: type) -> np.ndarray:
-    return np.frombuffer(pa.decompress(x.as_buffer(), n * np.dtype(kind).itemsize, "zstd"), kind) if n else np.zeros(0, kind)
+    if not n:
+        return np.zeros(0, kind)
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(pa.decompress(x.as_buffer(), n * size, "zstd"), np.uint8).reshape(size, n).T).view(kind)[:, 0]
 
 
-_PACKED = "bucket int, slice long, n_words int, n_tokens int, words binary, times binary, places binary, contexts binary, doc_ids array<{}>, held_out array<boolean>, lengths array<int>"
+_PACKED = "bucket int, slice long, n_words int, n_tokens int, words binary, times binary, places binary, contexts binary, before binary, n_before int, doc_ids array<{}>, held_out array<boolean>, lengths array<int>"
 
 
 def _pack(buckets: int):
@@ -55,7 +52,7 @@ def _pack(buckets: int):
             held_out = batch.column("held_out").to_numpy(zero_copy_only=False).astype(bool)
             place = np.repeat(np.arange(n) * 2 + ~held_out, lengths)  # the lowest bit marks training texts
             order = np.argsort(tokens, kind="stable")
-            tokens, place, context = tokens[order], place[order].astype(np.uint32), (mix(before[order]) >> np.uint64(56)).astype(np.uint8)
+            tokens, place, context = tokens[order], place[order].astype(np.uint32), before[order]
             bucket = (((tokens >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)).astype(np.int64)
             border = np.searchsorted(bucket, np.arange(buckets + 1))
             home = at % buckets
@@ -64,10 +61,12 @@ def _pack(buckets: int):
                 if own.start == own.stop and b != home:
                     continue
                 found, times = np.unique(tokens[own], return_counts=True)
+                previous, which = np.unique(context[own], return_inverse=True)
                 here = b == home  # one bucket also carries what describes the texts
                 yield pa.RecordBatch.from_pydict({
                     "bucket": pa.array([b], pa.int32()), "slice": [part + at], "n_words": pa.array([len(found)], pa.int32()), "n_tokens": pa.array([own.stop - own.start], pa.int32()),
-                    "words": [_zip(found)], "times": [_zip(times.astype(np.int32))], "places": [_zip(place[own])], "contexts": [_zip(context[own])],
+                    "words": [_zip(found)], "times": [_zip(times.astype(np.int32))], "places": [_zip(place[own])], "contexts": [_zip(which.astype(np.int32))],
+                    "before": [_zip(previous)], "n_before": pa.array([len(previous)], pa.int32()),
                     "doc_ids": pa.array([batch.column("doc_id").to_pylist() if here else None], pa.list_(batch.schema.field("doc_id").type)),
                     "held_out": pa.array([held_out.tolist() if here else None], pa.list_(pa.bool_())), "lengths": pa.array([lengths.tolist() if here else None], pa.list_(pa.int32())),
                 })
@@ -75,48 +74,70 @@ def _pack(buckets: int):
     return pack
 
 
+#: A bucket's dishes: its known words and the words before them, sorted, and per pair of them customers and tables.
+_DISHES = "bucket int, n_words int, n_before int, n_keys int, words binary, before binary, keys binary, counts binary, tables binary"
+#: Sums over the pairs of each previous word. `part` is a range of its hash, so the parts of a bucket keep its order.
+_SUMS = "bucket int, part int, n int, before binary, customers binary, tables binary"
+
+
+def _tokens(rows: pa.Table, words: np.ndarray, before: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each row its tokens' places in `words` and in `before`, and where in the texts they stand."""
+    for row in _rows(rows.to_batches()):
+        n, n_words = row["n_tokens"].as_py(), row["n_words"].as_py()
+        word = np.searchsorted(words, _unzip(row["words"], n_words, np.uint64))
+        context = np.searchsorted(before, _unzip(row["before"], row["n_before"].as_py(), np.uint64))
+        yield np.repeat(word, _unzip(row["times"], n_words, np.int32)), context[_unzip(row["contexts"], n, np.int32)], _unzip(row["places"], n, np.uint32)
+
+
+def _union(rows: pa.Table, name: str) -> np.ndarray:
+    return np.unique(np.concatenate([_unzip(x, n, np.uint64) for x, n in zip(rows[name], rows[f"n_{name}"].to_pylist())]))
+
+
 def _count(rows: pa.Table) -> pa.Table:
-    """Behind a row with the bucket's training counts by word and context (slice null), all its rows."""
-    words, keys = [_unzip(x, n, np.uint64) for x, n in zip(rows["words"], rows["n_words"].to_pylist())], []
-    known = np.unique(np.concatenate(words))
-    for own, times, places, contexts, n_words, n in zip(words, rows["times"], rows["places"], rows["contexts"], rows["n_words"].to_pylist(), rows["n_tokens"].to_pylist()):
-        word = np.repeat(np.searchsorted(known, own), _unzip(times, n_words, np.int32))
-        key, count = np.unique((word * CONTEXTS + _unzip(contexts, n, np.uint8))[_unzip(places, n, np.uint32) % 2 == 1], return_counts=True)
-        keys.append((key, count))
-    key, at = np.unique(np.concatenate([k for k, _ in keys]), return_inverse=True)
-    count = np.bincount(at, np.concatenate([c for _, c in keys]), len(key)).astype(np.int64)
-    first = {name: [None] for name in rows.schema.names} | {"bucket": [rows["bucket"][0].as_py()], "n_words": [len(known)], "n_tokens": [len(key)], "words": [_zip(known)], "times": [_zip(count)], "places": [_zip(key.astype(np.int64))]}
-    return pa.concat_tables([pa.table({k: pa.array(v, rows.schema.field(k).type) for k, v in first.items()}), rows])
+    """The dishes of one bucket, with one table for each."""
+    words, before = _union(rows, "words"), _union(rows, "before")
+    found = [np.unique((word * len(before) + context)[place % 2 == 1], return_counts=True) for word, context, place in _tokens(rows, words, before)]
+    keys, at = np.unique(np.concatenate([k for k, _ in found]), return_inverse=True)
+    counts = np.bincount(at, np.concatenate([c for _, c in found]), len(keys)).astype(np.int64)
+    return _Bucket(rows["bucket"][0].as_py(), words, before, keys.astype(np.int64), counts, np.ones(len(keys), np.int64)).row()
 
 
 class _Bucket:
-    """The dishes of one bucket and their tables, replayed sweep by sweep."""
-
-    def __init__(self, row: dict[str, pa.Scalar]) -> None:
-        n, self.seed = row["n_tokens"].as_py(), row["bucket"].as_py()
-        self.words = _unzip(row["words"], row["n_words"].as_py(), np.uint64)
-        self.keys, self.counts = _unzip(row["places"], n, np.int64), _unzip(row["times"], n, np.int64)
-        self.word, self.context = self.keys // CONTEXTS, self.keys % CONTEXTS
-        self.total = np.bincount(self.word, self.counts, len(self.words))
-
-    def root(self, tables: np.ndarray, everywhere: float) -> np.ndarray:
-        """P(word) in the shared parent, whose customers are the tables of all contexts."""
-        return np.maximum(np.bincount(self.word, tables, len(self.words)) - ROOT_DISCOUNT, 0) / (ROOT_STRENGTH + everywhere)
-
-    def states(self, history: list[np.ndarray]) -> Iterator[np.ndarray]:
-        """Tables per dish and context after each sweep; history[i] has all restaurants' tables before sweep i."""
-        tables = np.minimum(self.counts, 1)
-        for sweep, everywhere in enumerate(history):
-            rng = np.random.default_rng((self.seed, sweep))
-            new = (STRENGTH + DISCOUNT * everywhere[self.context]) * self.root(tables, everywhere.sum())[self.word]
-            tables, seated, open_ = np.ones(len(self.counts), np.int64), 1, np.flatnonzero(self.counts > 1)
-            while len(open_):  # one customer at a time, later in groups that see the same tables
-                group = np.minimum(max(1, seated // 16), self.counts[open_] - seated)
-                t = tables[open_]
-                tables[open_] += rng.binomial(group, new[open_] / (new[open_] + seated - DISCOUNT * t))
-                seated += max(1, seated // 16)
-                open_ = open_[self.counts[open_] > seated]
-            yield tables
+    """The dishes of one bucket and their tables."""
+
+    def __init__(self, bucket: int, words: np.ndarray, before: np.ndarray, keys: np.ndarray, counts: np.ndarray, tables: np.ndarray) -> None:
+        self.bucket, self.words, self.before, self.keys, self.counts, self.tables = bucket, words, before, keys, counts, tables
+        self.word, self.context = keys // len(before), keys % len(before)
+        self.total = np.bincount(self.word, counts, len(words))
+
+    @classmethod
+    def read(cls, row: dict[str, pa.Scalar]) -> _Bucket:
+        words, before = (_unzip(row[k], row[f"n_{k}"].as_py(), np.uint64) for k in ("words", "before"))
+        steps, counts, tables = (_unzip(row[k], row["n_keys"].as_py(), np.int64) for k in ("keys", "counts", "tables"))
+        return cls(row["bucket"].as_py(), words, before, np.cumsum(steps), counts, tables)
+
+    def row(self) -> pa.Table:
+        arrays = {k: [_zip(getattr(self, k))] for k in ("words", "before", "keys", "counts", "tables")}
+        arrays["keys"] = [_zip(np.diff(self.keys, prepend=0))]
+        sizes = {"bucket": self.bucket, "n_words": len(self.words), "n_before": len(self.before), "n_keys": len(self.keys)}
+        return pa.table({k: pa.array([n], pa.int32()) for k, n in sizes.items()} | arrays)
+
+    def root(self, everywhere: float) -> np.ndarray:
+        """P(word) in the shared parent, whose customers are the tables of all restaurants."""
+        return np.maximum(np.bincount(self.word, self.tables, len(self.words)) - ROOT_DISCOUNT, 0) / (ROOT_STRENGTH + everywhere)
+
+    def reseat(self, restaurant: np.ndarray, everywhere: float, sweep: int) -> None:
+        """Seat all customers anew, given the tables of each restaurant and of all together."""
+        rng = np.random.default_rng((self.bucket, sweep))
+        new = (STRENGTH + DISCOUNT * restaurant[self.context]) * self.root(everywhere)[self.word]
+        tables, seated, open_ = np.ones(len(self.counts), np.int64), 1, np.flatnonzero(self.counts > 1)
+        while len(open_):  # one customer at a time, later in groups that see the same tables
+            group = np.minimum(max(1, seated // 16), self.counts[open_] - seated)
+            t = tables[open_]
+            tables[open_] += rng.binomial(group, new[open_] / (new[open_] + seated - DISCOUNT * t))
+            seated += max(1, seated // 16)
+            open_ = open_[self.counts[open_] > seated]
+        self.tables = tables
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, pa.Scalar]]:
@@ -125,6 +146,36 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, pa.Scalar]]:
             yield {name: batch.column(k)[i] for k, name in enumerate(batch.schema.names)}
 
 
+def _restaurants(dishes: DataFrame, parts: int) -> DataFrame:
+    """Customers and tables of each restaurant over all buckets, for every bucket that its word precedes a word of."""
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for bucket in map(_Bucket.read, _rows(batches)):
+            sums = [np.bincount(bucket.context, x, len(bucket.before)).astype(np.int64) for x in (bucket.counts, bucket.tables)]
+            part = (((bucket.before >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)).astype(np.int64)
+            border = np.searchsorted(part, np.arange(parts + 1))
+            for p in np.flatnonzero(np.diff(border)):
+                own = slice(border[p], border[p + 1])
+                numbers = {"bucket": bucket.bucket, "part": p, "n": own.stop - own.start}
+                yield pa.RecordBatch.from_pydict({k: pa.array([x], pa.int32()) for k, x in numbers.items()} | {"before": [_zip(bucket.before[own])], "customers": [_zip(sums[0][own])], "tables": [_zip(sums[1][own])]})
+
+    def add(rows: pa.Table) -> pa.Table:
+        sizes = rows["n"].to_pylist()
+        _, at = np.unique(np.concatenate([_unzip(x, n, np.uint64) for x, n in zip(rows["before"], sizes)]), return_inverse=True)
+        for name in ("customers", "tables"):
+            sums = np.bincount(at, np.concatenate([_unzip(x, n, np.int64) for x, n in zip(rows[name], sizes)])).astype(np.int64)[at]
+            rows = rows.set_column(rows.schema.get_field_index(name), name, pa.array([_zip(x) for x in np.split(sums, np.cumsum(sizes)[:-1])], pa.binary()))
+        return rows.drop_columns(["before"])
+
+    return dishes.mapInArrow(send, _SUMS).groupBy("part").applyInArrow(add, _SUMS.replace("before binary, ", ""))
+
+
+def _received(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Customers and tables of a bucket's restaurants, in the order of its previous words; a bucket may have none."""
+    rows = rows.sort_by("part")
+    return tuple(np.concatenate([np.zeros(0, np.int64)] + [_unzip(x, n, np.int64) for x, n in zip(rows[name], rows["n"].to_pylist())]) for name in ("customers", "tables"))
+
+
 def score_texts(documents: DataFrame, held_out: str, buckets: int | None = None) -> DataFrame:
     """Log10 probabilities of all texts: doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score.
 
@@ -137,70 +188,79 @@ def score_texts(documents: DataFrame, held_out: str, buckets: int | None = None)
     buckets = buckets or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")) // 2)
     schema = _PACKED.format(kind)
     texts = documents.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    stored = texts.mapInArrow(_pack(buckets), schema).groupBy("bucket").applyInArrow(_count, schema).checkpoint()
-    dishes = stored.where("slice is null").select("bucket", "n_words", "n_tokens", "words", "times", "places")
+    packed = texts.mapInArrow(_pack(buckets), schema)  # read twice: that costs less than storing it
+    dishes = packed.groupBy("bucket").applyInArrow(_count, _DISHES).checkpoint()
 
-    def totals(history: list[np.ndarray] | None) -> np.ndarray:
-        """Per context: training tokens without a history, else tables after its last sweep; last the known words."""
+    def totals() -> tuple[int, int, int]:
+        """Customers, known words and tables of all buckets."""
 
         def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            out = np.zeros(CONTEXTS + 1)
-            for bucket in map(_Bucket, _rows(batches)):
-                x = bucket.counts
-                if history is not None:
-                    x = np.minimum(x, 1)
-                    for x in bucket.states(history):
-                        pass
-                out[:-1] += np.bincount(bucket.context, x, CONTEXTS)
-                out[-1] += (bucket.total > 0).sum()
-            yield pa.RecordBatch.from_pydict({"place": np.arange(CONTEXTS + 1), "n": out})
-
-        sums = dishes.mapInArrow(add, "place long, n double").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
-        out = np.zeros(CONTEXTS + 1)
-        out[sums["place"].to_numpy()] = sums["n"].to_numpy()
-        return out
-
-    customers = totals(None)
-    corpus, history = Corpus(int(customers[:-1].sum()), int(customers[-1]), customers[:-1]), []
-    for _ in range(SWEEPS):
-        history.append(totals(history)[:-1])
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bucket = own = roots = None
-        backoff = [(STRENGTH + DISCOUNT * x) / (STRENGTH + corpus.customers) for x in history[BURN_IN:]]
-        for row in _rows(batches):
-            if row["slice"].as_py() is None:
-                bucket, own, roots = _Bucket(row), 0, []
-                for sweep, tables in enumerate(bucket.states(history)):
-                    if sweep >= BURN_IN:
-                        everywhere = history[sweep].sum()
-                        own = own + (bucket.counts - DISCOUNT * tables) / (STRENGTH + corpus.customers[bucket.context]) / len(backoff)
-                        new = (ROOT_STRENGTH + ROOT_DISCOUNT * corpus.words) / (ROOT_STRENGTH + everywhere)
-                        roots.append(np.where(bucket.total > 0, bucket.root(tables, everywhere), new))
-                continue
-            n, n_words = row["n_tokens"].as_py(), row["n_words"].as_py()
-            word = np.repeat(np.searchsorted(bucket.words, _unzip(row["words"], n_words, np.uint64)), _unzip(row["times"], n_words, np.int32))
-            context, place = _unzip(row["contexts"], n, np.uint8), _unzip(row["places"], n, np.uint32) // 2
-            p = sum(b[context] * r[word] for b, r in zip(backoff, roots)) / len(backoff)
+            for x in map(_Bucket.read, _rows(batches)):
+                yield pa.RecordBatch.from_pydict({"tokens": [int(x.counts.sum())], "words": [int((x.total > 0).sum())], "tables": [int(x.tables.sum())]})
+
+        return tuple(n or 0 for n in dishes.mapInArrow(add, "tokens long, words long, tables long").agg(F.sum("tokens"), F.sum("words"), F.sum("tables")).first())
+
+    def sweep(number: int, everywhere: int):
+        def seat(own: pa.Table, sums: pa.Table) -> pa.Table:
+            bucket = _Bucket.read(next(_rows(own.to_batches())))
+            bucket.reseat(_received(sums)[1], everywhere, number)
+            return bucket.row()
+
+        return seat
+
+    seatings = []  # of the last sweeps: dishes, restaurants, and the number of all tables
+    tokens, known_words, everywhere = totals()
+    for number in range(SWEEPS):
+        dishes = dishes.groupBy("bucket").cogroup(_restaurants(dishes, buckets).groupBy("bucket")).applyInArrow(sweep(number, everywhere), _DISHES).checkpoint()
+        everywhere = totals()[2]
+        if number >= BURN_IN:
+            seatings.append((dishes, _restaurants(dishes, buckets), everywhere))
+
+    def attach(own: pa.Table, sums: pa.Table) -> pa.Table:
+        for name, x in zip(("all_customers", "all_tables"), _received(sums)):
+            own = own.append_column(name, [[_zip(x)]])
+        return own
+
+    def weights(row: dict[str, pa.Scalar]) -> dict[str, np.ndarray]:
+        """One seating of a bucket as P(new table) per restaurant, P(word) in the parent, and what each dish adds."""
+        bucket, everywhere = _Bucket.read(row), row["everywhere"].as_py()
+        customers, tables = (_unzip(row[k], len(bucket.before), np.int64) for k in ("all_customers", "all_tables"))
+        unknown = (ROOT_STRENGTH + ROOT_DISCOUNT * known_words) / (ROOT_STRENGTH + everywhere)
+        return {
+            "backoff": (STRENGTH + DISCOUNT * tables) / (STRENGTH + customers),
+            "root": np.where(bucket.total > 0, bucket.root(everywhere), unknown),
+            "dish": (bucket.counts - DISCOUNT * bucket.tables) / (STRENGTH + customers[bucket.context]),
+        }
+
+    fitted = None
+    for seated, restaurants, everywhere in seatings:
+        one = seated.withColumn("everywhere", F.lit(everywhere).cast("long")).groupBy("bucket").cogroup(restaurants.groupBy("bucket")).applyInArrow(attach, _DISHES + ", everywhere long, all_customers binary, all_tables binary")
+        fitted = one if fitted is None else fitted.unionByName(one)
+
+    def score(rows: pa.Table, seated: pa.Table) -> pa.Table:
+        states = list(_rows(seated.to_batches()))
+        bucket, parts = _Bucket.read(states[0]), [weights(x) for x in states]
+        out = {name: [] for name in ("texts", "known", "base", "score")}
+        for word, context, place in _tokens(rows, bucket.words, bucket.before):
+            p = sum(x["backoff"][context] * x["root"][word] for x in parts) / len(parts)
             if len(bucket.keys):
-                key = word * CONTEXTS + context
+                key = word * len(bucket.before) + context
                 at = np.minimum(np.searchsorted(bucket.keys, key), len(bucket.keys) - 1)
-                p = p + np.where(bucket.keys[at] == key, own[at], 0)
-            base = np.log10((bucket.total[word] + 0.5) / (corpus.tokens + 0.5 * (corpus.words + 1)))
-            text, of = np.unique(place, return_inverse=True)
-            sums = [np.bincount(of, x, len(text)) for x in (bucket.total[word] > 0, base, np.log10(p))]
-            yield pa.RecordBatch.from_pydict({
-                "slice": [row["slice"].as_py()], "texts": pa.array([text.astype(np.int32)], pa.list_(pa.int32())), "known": pa.array([sums[0].astype(np.int32)], pa.list_(pa.int32())),
-                "base": pa.array([sums[1]], pa.list_(pa.float64())), "score": pa.array([sums[2].astype(np.float32)], pa.list_(pa.float32())),
-                **{name: pa.array([row[name].as_py()], row[name].type) for name in ("doc_ids", "held_out", "lengths")},
-            })
+                p = p + np.where(bucket.keys[at] == key, sum(x["dish"][at] for x in parts) / len(parts), 0)
+            base = np.log10((bucket.total[word] + 0.5) / (tokens + 0.5 * (known_words + 1)))
+            text, of = np.unique(place // 2, return_inverse=True)
+            for name, x in zip(out, (text, *(np.bincount(of, x, len(text)) for x in (bucket.total[word] > 0, base, np.log10(p))))):
+                out[name].append(x)
+        kinds = {"texts": pa.int32(), "known": pa.int32(), "base": pa.float64(), "score": pa.float32()}
+        sums = {name: pa.array([x.astype(kinds[name].to_pandas_dtype()) for x in out[name]], pa.list_(kinds[name])) for name in out}
+        return pa.table({"slice": rows["slice"]} | sums | {name: rows[name] for name in ("doc_ids", "held_out", "lengths")})
 
     def gather(rows: pa.Table) -> pa.Table:
         home = rows.filter(rows["doc_ids"].is_valid())
         flat = lambda name: rows[name].combine_chunks().flatten().to_numpy()
         text, n = flat("texts"), len(home["doc_ids"][0])
         sums = [np.bincount(text, flat(name), n) for name in ("known", "base", "score")]
-        return pa.table({"doc_id": home["doc_ids"].combine_chunks().flatten(), "held_out": home["held_out"].combine_chunks().flatten(), "n_tokens": home["lengths"].combine_chunks().flatten().cast(pa.int64()), "n_known": sums[0].astype(np.int64), "train_tokens": np.full(n, corpus.tokens), "base_score": sums[1], "score": sums[2]})
+        return pa.table({"doc_id": home["doc_ids"].combine_chunks().flatten(), "held_out": home["held_out"].combine_chunks().flatten(), "n_tokens": home["lengths"].combine_chunks().flatten().cast(pa.int64()), "n_known": sums[0].astype(np.int64), "train_tokens": np.full(n, tokens), "base_score": sums[1], "score": sums[2]})
 
-    parts = stored.mapInArrow(score, f"slice long, texts array<int>, known array<int>, base array<double>, score array<float>, doc_ids array<{kind}>, held_out array<boolean>, lengths array<int>")
+    parts = packed.groupBy("bucket").cogroup(fitted.groupBy("bucket")).applyInArrow(score, f"slice long, texts array<int>, known array<int>, base array<double>, score array<float>, doc_ids array<{kind}>, held_out array<boolean>, lengths array<int>")
     return parts.groupBy("slice").applyInArrow(gather, f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
