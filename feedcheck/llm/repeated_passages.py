@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F, types as T
 
-from feedcheck.llm.words import find_words, hash_runs, hash_words, runs_in_texts, slices, spans_to_index
+from feedcheck.llm.words import find_words, hash_runs, hash_words, runs_in_texts, slices, smallest, spans_to_index
 
 SEED_WORDS = 4  # neighbouring words hashed for the minimiser
 BATCH_BYTES = 8 << 20
@@ -25,16 +25,6 @@ def _row_keys() -> tuple[F.Column, F.Column]:
     return F.xxhash64("doc_id", "text").alias("row_key"), F.hash("text", "doc_id").alias("row_check")
 
 
-def _smallest(values: np.ndarray, width: int) -> np.ndarray:
-    """Minimum of each run of `width` values."""
-    done = 1
-    while done < width:
-        step = min(done, width - done)
-        values = np.minimum(values[:-step], values[step:])
-        done += step
-    return values
-
-
 def _packed(window: int, buckets: int):
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", BATCH_BYTES):
@@ -42,7 +32,7 @@ def _packed(window: int, buckets: int):
             runs = runs_in_texts(words.first, window)
             if not len(runs):
                 continue
-            seed = _smallest(hash_runs(hash_words(words), SEED_WORDS), window - SEED_WORDS + 1)[runs]
+            seed = smallest(hash_runs(hash_words(words), SEED_WORDS), window - SEED_WORDS + 1)[runs]
             new = np.ones(len(runs), bool)  # a string ends where the minimiser or the text changes
             new[1:] = (seed[1:] != seed[:-1]) | (np.diff(runs) != 1)
             begin = np.flatnonzero(new)

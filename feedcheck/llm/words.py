@@ -1,7 +1,7 @@
 """Words of texts as NumPy arrays: positions and 64-bit hashes, without a Python object per word.
 
-A word is a longest run of characters other than space and the control characters 9 to 13. All functions work on
-the UTF-8 bytes of an Arrow string array, so a slice of texts costs a few array passes whatever its word count.
+A word is a longest run of characters other than space and the control characters 9 to 13, or other than the bytes a
+caller names (see `SIGNS`). All functions work on the UTF-8 bytes of an Arrow string array, so a slice of texts costs a few array passes whatever its word count.
 """
 
 from __future__ import annotations
@@ -20,6 +20,8 @@ BLOCK = 1 << 18  # bytes or words hashed at once
 
 _GAP = np.zeros(256, bool)
 _GAP[[0x20, *range(0x09, 0x0E)]] = True
+SIGNS = np.zeros(256, bool)  # ASCII characters that are neither letters nor digits
+SIGNS[:128] = [not chr(x).isalnum() for x in range(128)]
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _VALUES = np.random.default_rng(20240101).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -67,11 +69,11 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_BYT
             start = end
 
 
-def find_words(texts: pa.Array, cuts: Callable[[np.ndarray], np.ndarray] | None = None) -> Words:
-    """The words of each text; `cuts` may name further borders: it gets all bytes and returns one flag more."""
+def find_words(texts: pa.Array, cuts: Callable[[np.ndarray], np.ndarray] | None = None, gap: np.ndarray = _GAP) -> Words:
+    """The words of each text; `gap` marks the bytes between words. `cuts` may name further borders: it gets all bytes and returns one flag more."""
     data, at = text_bytes(texts)
     inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = ~_GAP[data]
+    inside[1:-1] = ~gap[data]
     edge = np.zeros(len(data) + 1, bool) if cuts is None else cuts(data)
     edge[at] = True  # a text's border also ends a word
     starts = np.flatnonzero(inside[1:-1] & (~inside[:-2] | edge[:-1]))
@@ -122,6 +124,16 @@ def hash_runs(hashes: np.ndarray, length: int) -> np.ndarray:
     return mix(out)
 
 
+def smallest(values: np.ndarray, width: int) -> np.ndarray:
+    """Minimum of each run of `width` neighbouring values."""
+    done = 1
+    while done < width:
+        step = min(done, width - done)
+        values = np.minimum(values[:-step], values[step:])
+        done += step
+    return values
+
+
 def runs_in_texts(first: np.ndarray, length: int) -> np.ndarray:
     """First words of all runs of `length` words that lie in one text, given each text's first word."""
     return spans_to_index(first[:-1], np.maximum(first[1:] - length + 1, first[:-1]))
