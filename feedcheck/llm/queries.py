@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from feedcheck.llm import benchmark_overlap, language_model, near_vectors, packing, piece_coding, repeated_passages, secret_scan, similar_documents, toxicity, url_filter, vector_search
+from feedcheck.llm import benchmark_overlap, language_model, near_vectors, packing, piece_coding, repeated_passages, secret_scan, similar_documents, text_search, toxicity, url_filter, vector_search
 from feedcheck.llm.words import bound_batches
 
 END_ID = 1  # token id behind every document
@@ -104,3 +104,9 @@ def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words of every document that stand in a passage of a benchmark item, with a digest of the items."""
     found = benchmark_overlap.find_benchmark_words(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
     return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"), F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def benchmark_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item's terms best."""
+    items = _table(spark, tables_dir, "benchmark").select(F.col("item_id").alias("query_id"), "text")
+    return text_search.top_documents(_table(spark, tables_dir, "documents"), items, 20).withColumnRenamed("query_id", "item_id")
