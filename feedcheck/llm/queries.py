@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from feedcheck.llm import benchmark_overlap, language_model, near_vectors, packing, piece_coding, repeated_passages, secret_scan, similar_documents, text_search, toxicity, url_filter, vector_search
+from feedcheck.llm import benchmark_overlap, language_model, near_vectors, packing, piece_coding, repeated_passages, secret_scan, similar_documents, text_search, token_alignment, toxicity, url_filter, vector_search
 from feedcheck.llm.words import bound_batches
 
 END_ID = 1  # token id behind every document
@@ -110,3 +110,9 @@ def benchmark_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 documents that match each benchmark item's terms best."""
     items = _table(spark, tables_dir, "benchmark").select(F.col("item_id").alias("query_id"), "text")
     return text_search.top_documents(_table(spark, tables_dir, "documents"), items, 20).withColumnRenamed("query_id", "item_id")
+
+
+def aligned_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level tokenizer and of a piece model cover every document."""
+    files = (os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    return token_alignment.align_tokens(_table(spark, tables_dir, "documents"), *files)
