@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -98,14 +99,17 @@ def link_vectors(rows: DataFrame, cosine: float = 0.98, recall: float = 0.999) -
 
     Vectors link when their labels are equal and not null and their cosine reaches `cosine`. `n_links` counts the
     other rows linked directly, `component_id` is the smallest vec_id reachable, `kept` marks the row with that id.
-    Null, zero or non-finite vectors link with nothing; each input row gives one row. Equal vectors are indexed once.
+    Null, zero or non-finite vectors link with nothing, nor do vectors of different lengths; each input row gives one
+    row. Equal vectors are indexed once.
     """
     rows = rows.select("vec_id", "label", "embedding")
     usable = finite_vectors(rows.dropna(), "embedding").where(F.exists("embedding", lambda x: x != 0))
     classes = usable.groupBy("label", "embedding").agg(F.min("vec_id").alias("first"), F.count("*").alias("copies")).checkpoint()
-    widths = [r[0] for r in classes.select(F.size("embedding")).distinct().limit(2).collect()]
-    if len(widths) > 1:
-        raise ValueError("vectors differ in length")
+    widths = [r[0] for r in classes.select(F.size("embedding")).distinct().collect()]
+    if len(widths) > 1:  # an index for each length
+        width = F.coalesce(F.size("embedding"), F.lit(0))
+        apart = [width == w for w in widths] + [~width.isin(widths)]
+        return reduce(DataFrame.unionByName, [link_vectors(rows.where(x), cosine, recall) for x in apart])
     total = classes.count()
     if not total:
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))

@@ -8,6 +8,7 @@ end of a word, so words are solved once each and the best combinations of them a
 from __future__ import annotations
 
 import heapq
+import itertools
 import math
 from collections.abc import Iterator
 
@@ -99,15 +100,19 @@ class PieceModel:
 
     def segmentations(self, word: str, n: int) -> list[tuple[float, tuple[int, ...]]]:
         """The n best segmentations of one word with their scores, best first."""
-        forward, out = self._forward(word)[0], []
-        waiting = [(-forward[-1], len(word), 0.0, ())]
+        forward, out, order = self._forward(word)[0], [], itertools.count()
+        waiting = [(-forward[-1], next(order), len(word), 0.0, None)]  # the last: ids from here on, and the next such pair
         while waiting and len(out) < n:
-            _, end, done, ids = heapq.heappop(waiting)
+            _, _, end, done, way = heapq.heappop(waiting)
             if not end:
-                out.append((done, ids))
+                ids = []
+                while way:
+                    ids += way[0]
+                    way = way[1]
+                out.append((done, tuple(ids)))
                 continue
             for start, score, part in self._edges(word, end):
-                heapq.heappush(waiting, (-(forward[start] + score + done), start, done + score, part + ids))
+                heapq.heappush(waiting, (-(forward[start] + score + done), next(order), start, done + score, (part, way)))
         return out
 
     def _lattice(self, letters: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, ...]:

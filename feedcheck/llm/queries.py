@@ -83,7 +83,7 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share at least 0.8 of their five-word n-grams."""
-    return similar_documents.join_similar(_table(spark, tables_dir, "documents"), length=5, percent=80)
+    return similar_documents.join_similar(_table(spark, tables_dir, "documents"), length=5, percent=80).drop("row_key", "group")
 
 
 def encoded_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

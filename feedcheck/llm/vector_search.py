@@ -84,6 +84,11 @@ class BallTree:
         return best
 
 
+def _home(shards: int) -> F.Column:
+    """A vector's shard, from its content alone: the table is read twice and may be split differently each time."""
+    return F.pmod(F.xxhash64("vec_id", "vector"), F.lit(shards)).cast("int")
+
+
 def top_inner_products(candidates: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     """Each query's k candidates with the largest inner product: query_id, rank from 1, vec_id, score.
 
@@ -94,8 +99,8 @@ def top_inner_products(candidates: DataFrame, queries: DataFrame, k: int) -> Dat
     candidates, queries = (x.select("vec_id", "vector", F.size("vector").alias("width")).dropna() for x in (candidates, queries))
     shards = max(LEAST_SHARDS, math.ceil(candidates.count() / SHARD_ROWS))
     blocks = math.ceil(max(1, queries.count()) / BLOCK_QUERIES)
-    held = candidates.withColumn("shard", F.pmod(F.hash(F.monotonically_increasing_id()), F.lit(shards)))
-    asked = queries.distinct().select("*", F.xxhash64("vector").alias("query_key"), F.pmod(F.xxhash64("vec_id", "vector"), F.lit(shards)).cast("int").alias("home"))
+    held = candidates.withColumn("shard", _home(shards))
+    asked = queries.distinct().select("*", F.xxhash64("vector").alias("query_key"), _home(shards).alias("home"))
     asked = asked.withColumn("block", F.pmod(F.hash("vec_id"), F.lit(blocks)))
 
     def search(rows: pa.Table, wanted: pa.Table) -> pa.Table:
