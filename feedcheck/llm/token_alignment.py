@@ -16,13 +16,14 @@ import pickle
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from functools import lru_cache, reduce
-from itertools import accumulate
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
+import zstandard
 from pyspark.sql import DataFrame, Window, functions as F
 from tokenizers import Tokenizer
 
@@ -30,9 +31,10 @@ from feedcheck.llm.words import Words, hash_words, slices, spans_to_index, text_
 from feedcheck.sources import storage
 
 RANGE_BYTES = 1 << 16  # of a long text in one task
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 4 << 20
 FRAGMENTS_AT_ONCE = 16
-CACHED_WORDS = 300_000
+CACHED_WORDS = 200_000
+WORDS_AT_ONCE = 10_000
 
 _SOLID = np.zeros(256, bool)  # first bytes of characters that are surely no white space
 _SOLID[[x for x in range(0x21, 0x100) if x not in (0x7F, 0xC2, 0xE1, 0xE2, 0xE3)]] = True
@@ -45,88 +47,135 @@ def fresh_starts(data: np.ndarray) -> np.ndarray:
 
 @lru_cache(1)
 def load_aligner(byte_tokenizer: str, piece_model: bytes) -> Aligner:
-    """One for all groups of rows that a Python process gets."""
+    """One for all tasks of a Python process, as is the cache of its words."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # each task keeps to its own core
     return Aligner(byte_tokenizer, piece_model)
 
 
+@lru_cache(1)
+def load_words(byte_tokenizer: str, piece_model: bytes) -> _WordCache:
+    return _WordCache(load_aligner(byte_tokenizer, piece_model))
+
+
 class Fragment(NamedTuple):
     """What is known of a byte range. Without a common end in it all tokens are in the head, and `closed` is false."""
 
     n_a: int
     n_b: int
     closed: bool
-    head_a: list[int]
-    head_b: list[int]
-    tail_a: list[int]
-    tail_b: list[int]
-    groups: str  # of tokens between head and tail
+    head_a: np.ndarray
+    head_b: np.ndarray
+    tail_a: np.ndarray
+    tail_b: np.ndarray
+    groups: bytes  # of tokens between head and tail
     links: Counter[int]  # how often tokens of each pair, taken as one number, overlap there
 
 
-START = Fragment(0, 0, True, [], [], [], [], "", Counter())  # before the first byte
+NONE = np.zeros(0, np.int64), np.zeros(0, np.int64)
+START = Fragment(0, 0, True, *NONE, *NONE, b"", Counter())  # before the first byte
 
 
 RESULT = ("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
 
 
+def _joined(table: pa.BinaryArray, rows: np.ndarray) -> tuple[bytes, np.ndarray]:
+    """The table's entries one behind the other, and where each ends."""
+    taken = table.take(pa.array(rows))
+    ends = np.frombuffer(taken.buffers()[1], np.int32)[: len(rows) + 1]
+    return taken.buffers()[2].to_pybytes()[: ends[-1]], ends[1:]
+
+
+def _distinct(*sorted_values: np.ndarray) -> np.ndarray:
+    values = np.sort(np.concatenate(sorted_values), kind="stable")
+    return values[np.diff(values, prepend=-1) != 0]
+
+
+class Resolved(NamedTuple):
+    """Links and groups in the order of the text. A group's text ends with `;`."""
+
+    links: np.ndarray  # a pair of tokens as one number
+    link_ends: np.ndarray  # last shared byte, counted from 1
+    group_ends: np.ndarray
+    groups: bytes
+    text_ends: np.ndarray  # where each group's text ends in `groups`
+
+
 class Aligner:
     def __init__(self, byte_tokenizer: str, piece_model: bytes) -> None:
         self.a, self.b = Tokenizer.from_str(byte_tokenizer), sentencepiece.SentencePieceProcessor(model_proto=piece_model)
         self.a.encode_special_tokens = True
         plain = [x for x in range(256) if 33 <= x <= 126 or 161 <= x <= 172 or 174 <= x]  # these bytes stand for themselves
         byte = {chr(x): x for x in plain} | {chr(256 + i): x for i, x in enumerate(x for x in range(256) if x not in plain)}
-        vocabulary = sorted((i, t) for t, i in self.a.get_vocab(with_added_tokens=False).items())
-        self.bytes_a = dict((i, bytes(map(byte.__getitem__, t))) for i, t in vocabulary)
-        pieces = [(i, self.b.id_to_piece(i)) for i in range(self.b.get_piece_size())]
-        self.bytes_b = {i: bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in pieces}
-        self.width = len(pieces)
-
-    def encode(self, texts: Sequence[str]) -> list[tuple[list[int], list[int]] | None]:
-        """Ids of texts that start with a space; none if one of the tokenizers doesn't give the text back."""
-        a = [x.ids for x in self.a.encode_batch_fast(texts, add_special_tokens=False)]
-        b = self.b.encode([t[1:] for t in texts], num_threads=1)
-        whole = lambda text, x, y: b"".join(map(self.bytes_a.get, x)) == text == b"".join(map(self.bytes_b.get, y))
-        return [(x, y) if whole(t.encode(), x, y) else None for t, x, y in zip(texts, a, b)]
-
-    def resolve(self, a: Sequence[int], b: Sequence[int]) -> tuple[str, list[int]]:
+        vocabulary = {i: bytes(map(byte.__getitem__, t)) for t, i in self.a.get_vocab(with_added_tokens=False).items() if set(t) <= set(byte)}
+        self.width = self.b.get_piece_size()
+        pieces = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(map(self.b.id_to_piece, range(self.width)))]
+        self.bytes_a, self.bytes_b = pa.array([vocabulary.get(i, b"") for i in range(max(vocabulary) + 1)], pa.binary()), pa.array(pieces, pa.binary())
+        self.sizes_a, self.sizes_b = (pc.binary_length(x).to_numpy().astype(np.int64) for x in (self.bytes_a, self.bytes_b))
+        self.decimals = pa.array([f"{i}{sign}".encode() for i in range(max(len(self.bytes_a), self.width)) for sign in ",|;"], pa.binary())
+
+    def encode(self, texts: Sequence[str]) -> tuple[tuple[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray], np.ndarray]:
+        """For A and B the ids of all texts and their number in each, and whether both give a text back; else it has no ids.
+
+        The texts start with a space.
+        """
+        found, given = [[x.ids for x in self.a.encode_batch_fast(texts, add_special_tokens=False)], self.b.encode([t[1:] for t in texts], num_threads=1)], [t.encode() for t in texts]
+        whole, joined = np.ones(len(texts), bool), b"".join(given)
+        sizes, out = np.fromiter(map(len, given), np.int64, len(given)), []
+        for of, size, ids in zip((self.bytes_a, self.bytes_b), (self.sizes_a, self.sizes_b), found):
+            counts = np.fromiter(map(len, ids), np.int64, len(ids))
+            flat = np.fromiter(chain.from_iterable(ids), np.int64, int(counts.sum()))
+            own = np.bincount(np.repeat(np.arange(len(ids)), counts), size[flat], len(ids)).astype(np.int64)
+            data = _joined(of, flat)[0]
+            if (own != sizes).any() or data != joined:
+                ends = np.cumsum(own)
+                whole &= [data[end - n : end] == text for end, n, text in zip(ends.tolist(), own.tolist(), given)]
+            out.append((flat, counts))
+        return *((flat[np.repeat(whole, counts)], counts * whole) for flat, counts in out), whole
+
+    def encode_one(self, text: str) -> tuple[np.ndarray, np.ndarray] | None:
+        (a, _), (b, _), whole = self.encode([text])
+        return (a, b) if whole[0] else None
+
+    def resolve(self, a: np.ndarray, b: np.ndarray) -> Resolved:
         """Groups and links of tokens that start and end at the same bytes."""
-        ends_a, ends_b = (list(accumulate(len(of[x]) for x in ids)) for of, ids in ((self.bytes_a, a), (self.bytes_b, b)))
-        groups, links, i, j, first_a, first_b = [], [], 0, 0, 0, 0
-        while i < len(a):
-            links.append(a[i] * self.width + b[j])
-            end_a, end_b = ends_a[i], ends_b[j]
-            i, j = i + (end_a <= end_b), j + (end_b <= end_a)
-            if end_a == end_b:
-                groups.append(f"{','.join(map(str, a[first_a:i]))}|{','.join(map(str, b[first_b:j]))}")
-                first_a, first_b = i, j
-        return ";".join(groups), links
-
-    def fragment(self, a: list[int], b: list[int], skip: int, take: int) -> Fragment:
+        ends_a, ends_b = np.cumsum(self.sizes_a[a]), np.cumsum(self.sizes_b[b])
+        ends, common = _distinct(ends_a, ends_b), np.intersect1d(ends_a, ends_b, assume_unique=True)
+        links = a[np.searchsorted(ends_a, ends)] * self.width + b[np.searchsorted(ends_b, ends)]  # tokens part at ends only
+        side = np.concatenate([2 * np.searchsorted(common, ends_a), 2 * np.searchsorted(common, ends_b) + 1])  # even: A's
+        order = np.argsort(side, kind="stable")
+        side = side[order]
+        last = np.diff(side, append=-1) != 0
+        text, text_ends = _joined(self.decimals, np.concatenate([a, b])[order] * 3 + last * (1 + side % 2))
+        return Resolved(links, ends, common, text, text_ends[last & (side % 2 == 1)])
+
+
+    def fragment(self, a: np.ndarray, b: np.ndarray, skip: int, take: int) -> Fragment:
         """Tokens that end behind byte `skip`, up to byte `take`, as a fragment."""
-        ends_a, ends_b = (np.cumsum([len(of[x]) for x in ids]) for of, ids in ((self.bytes_a, a), (self.bytes_b, b)))
+        ends_a, ends_b = np.cumsum(self.sizes_a[a]), np.cumsum(self.sizes_b[b])
         common = np.intersect1d(ends_a, ends_b)
         common = common[(common > skip) & (common <= take)]
 
-        def between(low: int, high: int) -> tuple[list[int], list[int]]:
+        def between(low: int, high: int) -> tuple[np.ndarray, np.ndarray]:
             return tuple(ids[np.searchsorted(ends, low, "right") : np.searchsorted(ends, high, "right")] for ids, ends in ((a, ends_a), (b, ends_b)))
 
         own = between(skip, take)
         counts = len(own[0]), len(own[1])
         if not len(common):
-            return Fragment(*counts, False, *own, [], [], "", Counter())
-        groups, links = self.resolve(*between(common[0], common[-1]))
-        return Fragment(*counts, True, *between(skip, common[0]), *between(common[-1], take), groups, Counter(links))
+            return Fragment(*counts, False, *own, *NONE, b"", Counter())
+        closed = self.resolve(*between(common[0], common[-1]))
+        return Fragment(*counts, True, *between(skip, common[0]), *between(common[-1], take), closed.groups, Counter(closed.links.tolist()))
 
     def join(self, x: Fragment, y: Fragment) -> Fragment:
         """The fragment of two neighbouring byte ranges."""
         counts = {"n_a": x.n_a + y.n_a, "n_b": x.n_b + y.n_b}
+        both = lambda left, right: tuple(map(np.concatenate, zip(left, right)))
+        head, open_ = both(x[3:5], y[3:5]), both(x[5:7], y[3:5])
         if not x.closed:
-            return y._replace(head_a=x.head_a + y.head_a, head_b=x.head_b + y.head_b, **counts)
+            return y._replace(head_a=head[0], head_b=head[1], **counts)
         if not y.closed:
-            return x._replace(tail_a=x.tail_a + y.head_a, tail_b=x.tail_b + y.head_b, **counts)
-        groups, links = self.resolve(x.tail_a + y.head_a, x.tail_b + y.head_b)
-        return Fragment(*counts.values(), True, x.head_a, x.head_b, y.tail_a, y.tail_b, ";".join(filter(None, (x.groups, groups, y.groups))), x.links + Counter(links) + y.links)
+            return x._replace(tail_a=open_[0], tail_b=open_[1], **counts)
+        closed = self.resolve(*open_)
+        return Fragment(*counts.values(), True, *x[3:5], *y[5:7], x.groups + closed.groups + y.groups, x.links + Counter(closed.links.tolist()) + y.links)
 
 
 def byte_ranges(text: str, size: int) -> list[tuple[str, int, int]]:
@@ -165,31 +214,40 @@ class _WordCache:
         hashes, at, which = np.unique(hash_words(words), return_index=True, return_inverse=True)
         keys = hashes.tolist()
         new = [i for i, key in enumerate(keys) if key not in self.known]
-        data, found, links = words.data.tobytes(), [], []
-        texts = [data[a:b].decode() for a, b in zip(words.starts[at[new]].tolist(), words.ends[at[new]].tolist())]
-        for ids in self.aligner.encode(texts) if texts else []:
-            groups, own = self.aligner.resolve(*ids) if ids else ("", [])
-            self.groups.append(groups.encode())
-            found.append((len(ids[0]), len(ids[1]), groups.count(";") + 1, len(own), 1) if ids else (0, 0, 0, 0, 0))
-            links += own
-        self.known.update(zip((keys[i] for i in new), range(len(self.counts), len(self.groups))))
-        self.counts = np.concatenate([self.counts, np.array(found, np.int64).reshape(-1, 5)])
-        self.links = np.concatenate([self.links, np.array(links, np.int64)])
+        data = words.data.tobytes()
+        for i in range(0, len(new), WORDS_AT_ONCE):
+            own = at[new[i : i + WORDS_AT_ONCE]]
+            (a, counts_a), (b, counts_b), whole = self.aligner.encode([data[x:y].decode() for x, y in zip(words.starts[own].tolist(), words.ends[own].tolist())])
+            found, ends = self.aligner.resolve(a, b), np.cumsum((words.ends - words.starts)[own] * whole)
+            links, groups = (np.searchsorted(x, ends, "right") for x in (found.link_ends, found.group_ends))
+            text = np.concatenate([[0], found.text_ends])[np.append(0, groups)].tolist()
+            self.groups += [found.groups[x : y - 1] for x, y in zip(text, text[1:])]
+            self.counts = np.concatenate([self.counts, np.stack([counts_a, counts_b, np.diff(groups, prepend=0), np.diff(links, prepend=0), whole], 1)])
+            self.links = np.concatenate([self.links, found.links])
+        self.known.update(zip((keys[i] for i in new), range(len(self.known), len(self.groups))))
         return np.fromiter(map(self.known.__getitem__, keys), np.int64, len(keys)), which
 
 
-#: Aligned documents that share a task: their figures, and the links of their units (words, or a long text as a whole).
-#: `pairs` and `times` count all links; `links`, of `sizes` for each unit, are places in `pairs` that stand for `weights`
-#: links each; `uses`, of `lengths` for each document, are its units.
-_ALIGNED = "documents array<struct<doc_id: {}, n_a: long, n_b: long, n_groups: long, n_links: long, groups_sha256: string>>, pairs array<long>, times array<long>, links array<int>, weights array<long>, sizes array<int>, uses array<int>, lengths array<int>"
+#: Aligned documents that share a task: their figures, how often each pair of ids is linked in them, and `Units`, packed.
+_ALIGNED = "documents array<struct<doc_id: {}, n_a: long, n_b: long, n_groups: long, n_links: long, groups_sha256: string>>, pairs array<long>, times array<long>, units binary"
+
+
+class Units(NamedTuple):
+    """Links of words, or of a long text as a whole, and which of these units make up each document."""
+
+    links: np.ndarray  # places in `pairs`, unit by unit
+    weights: np.ndarray  # how many links each of them stands for
+    sizes: np.ndarray  # links of each unit
+    uses: np.ndarray  # units, document by document
+    lengths: np.ndarray  # units of each document
 
 
 def _aligned_row(documents: pa.StructArray, pairs: np.ndarray, weights: np.ndarray, sizes: np.ndarray, uses: np.ndarray, lengths: np.ndarray) -> pa.RecordBatch:
     distinct, links = np.unique(pairs, return_inverse=True)
     times = np.bincount(links, weights * np.repeat(np.bincount(uses, minlength=len(sizes)), sizes), len(distinct)).astype(np.int64)
-    whole = lambda x, kind: pa.ListArray.from_arrays([0, len(x)], pa.array(x, kind))
-    numbers = {"pairs": (distinct, pa.int64()), "times": (times, pa.int64()), "links": (links, pa.int32()), "weights": (weights, pa.int64()), "sizes": (sizes, pa.int32()), "uses": (uses, pa.int32()), "lengths": (lengths, pa.int32())}
-    return pa.RecordBatch.from_pydict({"documents": pa.ListArray.from_arrays([0, len(documents)], documents)} | {name: whole(*x) for name, x in numbers.items()})
+    units = zstandard.compress(pickle.dumps(Units(links.astype(np.int32), weights, sizes, uses.astype(np.int32), lengths)))
+    whole = {name: pa.ListArray.from_arrays([0, len(x)], x) for name, x in (("documents", documents), ("pairs", pa.array(distinct)), ("times", pa.array(times)))}
+    return pa.RecordBatch.from_pydict(whole | {"units": pa.array([units], pa.binary())})
 
 
 def _figures(doc_ids: pa.Array, numbers: np.ndarray, digests: list[str]) -> pa.StructArray:
@@ -212,11 +270,11 @@ def align_tokens(documents: DataFrame, byte_tokenizer_file: str, piece_model_fil
     long = F.coalesce(F.octet_length("text") > range_bytes, F.lit(False))
 
     def align_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache = _WordCache(load_aligner(*files.value))
+        cache = load_words(*files.value)
         for batch in slices(batches, "text", BATCH_BYTES):
             texts = pc.fill_null(batch.column("text"), "")
             data, at = text_bytes(pc.binary_join_element_wise(" ", texts, ""))
-            starts = np.union1d(at[:-1], fresh_starts(data))
+            starts = _distinct(at[:-1], fresh_starts(data))
             first = np.searchsorted(starts, at)
             rows, which = cache.rows(Words(data, at, starts, np.append(starts[1:], len(data)), first))
             owner, counts = np.repeat(np.arange(len(texts)), np.diff(first)), cache.counts[rows]
@@ -239,36 +297,36 @@ def align_tokens(documents: DataFrame, byte_tokenizer_file: str, piece_model_fil
         aligner = load_aligner(*files.value)
         for batch in slices(batches, "text"):
             text, skip, take = (batch.column(name).to_pylist() for name in ("text", "skip", "take"))
-            found = [ids and aligner.fragment(*ids, *borders) for ids, *borders in zip(aligner.encode(text), skip, take)]
+            encoded = map(aligner.encode_one, text)
+            found = [ids and aligner.fragment(*ids, *borders) for ids, *borders in zip(encoded, skip, take)]
             yield pa.RecordBatch.from_pydict({name: batch.column(name) for name in ("document", "doc_id", "part")} | {"fragment": pa.array(map(pickle.dumps, found), pa.binary())})
 
+    def joined(rows: pa.Table) -> Fragment | None:
+        found = list(map(pickle.loads, rows.sort_by("part")["fragment"].to_pylist()))
+        return reduce(load_aligner(*files.value).join, found) if all(found) else None
+
     def join(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("part")
-        found = list(map(pickle.loads, rows["fragment"].to_pylist()))
-        whole = reduce(load_aligner(*files.value).join, found) if all(found) else None
-        part = rows["part"][0].as_py() // FRAGMENTS_AT_ONCE
-        return pa.table({"document": rows["document"][:1], "doc_id": rows["doc_id"][:1], "part": [part], "fragment": pa.array([pickle.dumps(whole)], pa.binary())})
+        part = min(rows["part"].to_pylist()) // FRAGMENTS_AT_ONCE
+        return pa.table({"document": rows["document"][:1], "doc_id": rows["doc_id"][:1], "part": [part], "fragment": pa.array([pickle.dumps(joined(rows))], pa.binary())})
 
-    def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = load_aligner(*files.value)
-        for batch in batches:
-            for i, x in enumerate(map(pickle.loads, batch.column("fragment").to_pylist())):
-                whole = aligner.join(START, x) if x else START
-                numbers = np.array([[whole.n_a], [whole.n_b], [whole.groups.count(";") + 1 if x else 0], [whole.links.total()]])
-                figures = _figures(batch.column("doc_id").slice(i, 1), numbers, [hashlib.sha256(whole.groups.encode()).hexdigest() if x else ""])
-                pairs, times = (np.fromiter(y, np.int64) for y in (whole.links.keys(), whole.links.values()))
-                yield _aligned_row(figures, pairs, times, np.array([len(pairs)]), np.array([0]), np.array([1]))
+    def close(rows: pa.Table) -> pa.Table:
+        text = joined(rows)
+        whole = load_aligner(*files.value).join(START, text) if text else START
+        numbers = np.array([[whole.n_a], [whole.n_b], [whole.groups.count(b";")], [whole.links.total()]])
+        figures = _figures(rows["doc_id"][:1].combine_chunks(), numbers, [hashlib.sha256(whole.groups[:-1]).hexdigest() if text else ""])
+        pairs, times = (np.fromiter(x, np.int64) for x in (whole.links.keys(), whole.links.values()))
+        return pa.Table.from_batches([_aligned_row(figures, pairs, times, np.array([len(pairs)]), np.array([0]), np.array([1]))])
 
     aligned_type, fragment_type = _ALIGNED.format(doc_type), f"document long, doc_id {doc_type}, part long, fragment binary"
     ranges = documents.where(long).withColumn("document", F.monotonically_increasing_id()).mapInArrow(cut, f"document long, doc_id {doc_type}, part long, text string, skip long, take long")
     fragments = ranges.repartition("document", "part").mapInArrow(align_ranges, fragment_type)
     parts = (documents.agg(F.max(F.octet_length("text"))).first()[0] or 0) // range_bytes + 1
-    while parts > 1:
+    while parts > FRAGMENTS_AT_ONCE:
         fragments = fragments.groupBy("document", F.floor(F.col("part") / FRAGMENTS_AT_ONCE)).applyInArrow(join, fragment_type)
         parts = -(-parts // FRAGMENTS_AT_ONCE)
     folder = storage.new_run_dir(spark, "token_alignment")
     short = documents.where(~long).mapInArrow(align_words, aligned_type)
-    short.unionByName(fragments.mapInArrow(close, aligned_type)).withColumn("slice", F.monotonically_increasing_id()).write.parquet(folder)
+    short.unionByName(fragments.groupBy("document").applyInArrow(close, aligned_type)).withColumn("slice", F.monotonically_increasing_id()).write.parquet(folder)
     aligned = spark.read.parquet(folder)
 
     counts = aligned.select(F.inline(F.arrays_zip("pairs", "times"))).groupBy(F.col("pairs").alias("pair")).agg(F.sum("times").alias("count"))
@@ -278,15 +336,13 @@ def align_tokens(documents: DataFrame, byte_tokenizer_file: str, piece_model_fil
     answers = answers.toDF(*answers.columns)  # columns of its own, as both sides stem from one table
 
     def add_up(own: pa.Table, answers: pa.Table) -> pa.Table:
-        flat = lambda name: own[name].combine_chunks().flatten().to_numpy()
-        figures, answers = own["documents"].combine_chunks().flatten(), answers.sort_by("place")
-        unit, document = np.repeat(np.arange(len(flat("sizes"))), flat("sizes")), np.repeat(np.arange(len(figures)), flat("lengths"))
-        columns = dict(zip(figures.type.names, figures.flatten()))
+        units, figures, answers = pickle.loads(zstandard.decompress(own["units"][0].as_py())), own["documents"].combine_chunks().flatten(), answers.sort_by("place")
+        unit, document = np.repeat(np.arange(len(units.sizes)), units.sizes), np.repeat(np.arange(len(figures)), units.lengths)
+        columns = dict(zip((field.name for field in figures.type), figures.flatten()))
         for name, value in (("n_best", answers["is_best"].cast(pa.int64())), ("count_sum", answers["count"])):
-            of_unit = np.zeros(len(flat("sizes")), np.int64)
-            np.add.at(of_unit, unit, value.to_numpy()[flat("links")] * flat("weights"))
-            total = np.zeros(len(figures), np.int64)  # whole numbers: sums as floats could lose the last digits
-            np.add.at(total, document, of_unit[flat("uses")])
+            of_unit, total = np.zeros(len(units.sizes), np.int64), np.zeros(len(figures), np.int64)
+            np.add.at(of_unit, unit, value.to_numpy()[units.links] * units.weights)  # in whole numbers: floats could lose digits
+            np.add.at(total, document, of_unit[units.uses])
             columns[name] = pa.array(total)
         return pa.table({name: columns[name] for name in RESULT})
 

@@ -33,11 +33,12 @@ def plain(aligner, texts):
     """Figures of all texts from the tokens of each as a whole."""
     out, pairs = [], Counter()
     for text in texts:
-        ids = text and aligner.encode([" " + text])[0]
+        ids = text and aligner.encode_one(" " + text)
         if not ids:
             out.append(None)
             continue
-        ends = [list(accumulate(len(of[x]) for x in own)) for of, own in zip((aligner.bytes_a, aligner.bytes_b), ids)]
+        ends = [list(accumulate(sizes[own].tolist())) for sizes, own in zip((aligner.sizes_a, aligner.sizes_b), ids)]
+        ids = [x.tolist() for x in ids]
         starts = [[0, *x[:-1]] for x in ends]
         links = [(a, b) for i, a in enumerate(ids[0]) for j, b in enumerate(ids[1]) if starts[0][i] < ends[1][j] and starts[1][j] < ends[0][i]]
         borders = [0, *sorted(set(ends[0]) & set(ends[1]))]
@@ -62,12 +63,14 @@ def test_figures_equal_a_plain_computation(spark, aligner, texts, range_bytes):
 def test_fragments_join_in_any_order(aligner, texts):
     rng = random.Random(4)
     for text in filter(None, texts):
-        whole = aligner.encode([" " + text])[0]
+        whole = aligner.encode_one(" " + text)
         if whole:
-            parts = [aligner.fragment(*aligner.encode([x])[0], *borders) for x, *borders in token_alignment.byte_ranges(text, 9)]
+            parts = [aligner.fragment(*aligner.encode_one(x), *borders) for x, *borders in token_alignment.byte_ranges(text, 9)]
             want = aligner.join(token_alignment.START, reduce(aligner.join, parts))
-            assert (want.groups, want.links) == (aligner.resolve(*whole)[0], Counter(aligner.resolve(*whole)[1]))
+            once = aligner.resolve(*whole)
+            assert (want.groups, want.links) == (once.groups, Counter(once.links.tolist()))
             while len(parts) > 1:
                 i = rng.randrange(len(parts) - 1)
                 parts[i : i + 2] = [aligner.join(*parts[i : i + 2])]
-            assert aligner.join(token_alignment.START, parts[0]) == want
+            joined = aligner.join(token_alignment.START, parts[0])
+            assert (joined.groups, joined.links, joined.n_a, joined.n_b) == (want.groups, want.links, len(whole[0]), len(whole[1]))
