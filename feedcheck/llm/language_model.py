@@ -9,17 +9,18 @@ averages over the last sweeps.
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from feedcheck.llm.words import find_words, hash_words, slices
 
 END, START = np.uint64(1), np.uint64(2)
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 4 << 20
 DISCOUNT, STRENGTH = 0.8, 20.0  # of the context restaurants
 ROOT_DISCOUNT, ROOT_STRENGTH = 0.6, 20.0
 SWEEPS, BURN_IN = 4, 2
@@ -40,21 +41,28 @@ def _unzip(x: pa.Scalar, n: int, kind: type) -> np.ndarray:
 _PACKED = "bucket int, slice long, n_words int, n_tokens int, words binary, times binary, places binary, contexts binary, before binary, n_before int, doc_ids array<{}>, held_out array<boolean>, lengths array<int>"
 
 
+def _by_word(batch: pa.RecordBatch, buckets: int) -> tuple[np.ndarray, ...]:
+    """Tokens sorted by their hash, with the token before, text (the lowest bit marks training texts) and buckets' borders."""
+    words, n = find_words(batch.column("text")), batch.num_rows
+    lengths = np.diff(words.first) + 1
+    tokens = np.insert(hash_words(words, lower=True), words.first[1:], END)
+    before = np.concatenate([[START], tokens[:-1]])
+    before[np.cumsum(lengths)[:-1]] = START
+    held_out = batch.column("held_out").to_numpy(zero_copy_only=False).astype(bool)
+    place = np.repeat(np.arange(n) * 2 + ~held_out, lengths)
+    order = np.argsort(tokens, kind="stable")
+    tokens = tokens[order]
+    bucket = (((tokens >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)).astype(np.int64)
+    return tokens, before[order], place[order].astype(np.uint32), np.searchsorted(bucket, np.arange(buckets + 1)), held_out, lengths
+
+
 def _pack(buckets: int):
+    """All tokens with their places, to score them."""
+
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId() << 32
         for at, batch in enumerate(slices(batches, "text", BATCH_BYTES)):
-            words, n = find_words(batch.column("text")), batch.num_rows
-            lengths = np.diff(words.first) + 1
-            tokens = np.insert(hash_words(words, lower=True), words.first[1:], END)
-            before = np.concatenate([[START], tokens[:-1]])
-            before[np.cumsum(lengths)[:-1]] = START
-            held_out = batch.column("held_out").to_numpy(zero_copy_only=False).astype(bool)
-            place = np.repeat(np.arange(n) * 2 + ~held_out, lengths)  # the lowest bit marks training texts
-            order = np.argsort(tokens, kind="stable")
-            tokens, place, context = tokens[order], place[order].astype(np.uint32), before[order]
-            bucket = (((tokens >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)).astype(np.int64)
-            border = np.searchsorted(bucket, np.arange(buckets + 1))
+            tokens, context, place, border, held_out, lengths = _by_word(batch, buckets)
             home = at % buckets
             for b in range(buckets):
                 own = slice(border[b], border[b + 1])
@@ -74,6 +82,23 @@ def _pack(buckets: int):
     return pack
 
 
+def _pack_dishes(buckets: int):
+    """How often each word follows each other one in training texts; pairs of other texts count 0."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text", BATCH_BYTES):
+            tokens, context, place, border, *_ = _by_word(batch, buckets)
+            for b in np.flatnonzero(np.diff(border)):
+                own = slice(border[b], border[b + 1])
+                words, word = np.unique(tokens[own], return_inverse=True)
+                before, which = np.unique(context[own], return_inverse=True)
+                keys, at = np.unique(word * len(before) + which, return_inverse=True)
+                counts = np.bincount(at, place[own] & 1, len(keys)).astype(np.int64)
+                yield from _Bucket(b, words, before, keys, counts, np.ones(len(keys), np.int64)).row().to_batches()
+
+    return pack
+
+
 #: A bucket's dishes: its known words and the words before them, sorted, and per pair of them customers and tables.
 _DISHES = "bucket int, n_words int, n_before int, n_keys int, words binary, before binary, keys binary, counts binary, tables binary"
 #: Sums over the pairs of each previous word. `part` is a range of its hash, so the parts of a bucket keep its order.
@@ -89,17 +114,15 @@ def _tokens(rows: pa.Table, words: np.ndarray, before: np.ndarray) -> Iterator[t
         yield np.repeat(word, _unzip(row["times"], n_words, np.int32)), context[_unzip(row["contexts"], n, np.int32)], _unzip(row["places"], n, np.uint32)
 
 
-def _union(rows: pa.Table, name: str) -> np.ndarray:
-    return np.unique(np.concatenate([_unzip(x, n, np.uint64) for x, n in zip(rows[name], rows[f"n_{name}"].to_pylist())]))
-
-
 def _count(rows: pa.Table) -> pa.Table:
-    """The dishes of one bucket, with one table for each."""
-    words, before = _union(rows, "words"), _union(rows, "before")
-    found = [np.unique((word * len(before) + context)[place % 2 == 1], return_counts=True) for word, context, place in _tokens(rows, words, before)]
-    keys, at = np.unique(np.concatenate([k for k, _ in found]), return_inverse=True)
-    counts = np.bincount(at, np.concatenate([c for _, c in found]), len(keys)).astype(np.int64)
-    return _Bucket(rows["bucket"][0].as_py(), words, before, keys.astype(np.int64), counts, np.ones(len(keys), np.int64)).row()
+    """The dishes of one bucket, with one table for each, from those of all slices of texts."""
+    parts = [_Bucket.read(row) for row in _rows(rows.to_batches())]
+    words, before = (np.unique(np.concatenate([getattr(x, name) for x in parts])) for name in ("words", "before"))
+    found = [np.searchsorted(words, x.words)[x.word] * len(before) + np.searchsorted(before, x.before)[x.context] for x in parts]
+    keys, at = np.unique(np.concatenate(found), return_inverse=True)
+    counts = np.bincount(at, np.concatenate([x.counts for x in parts]), len(keys)).astype(np.int64)
+    keys, counts = keys[counts > 0], counts[counts > 0]
+    return _Bucket(parts[0].bucket, words, before, keys, counts, np.ones(len(keys), np.int64)).row()
 
 
 class _Bucket:
@@ -176,6 +199,12 @@ def _received(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return tuple(np.concatenate([np.zeros(0, np.int64)] + [_unzip(x, n, np.int64) for x, n in zip(rows[name], rows["n"].to_pylist())]) for name in ("customers", "tables"))
 
 
+def _drop_old_shuffles(spark: SparkSession) -> None:
+    """Free the disk of shuffles behind a checkpoint: Spark does so once their objects are collected, by itself only rarely."""
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def score_texts(documents: DataFrame, held_out: str, buckets: int | None = None) -> DataFrame:
     """Log10 probabilities of all texts: doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score.
 
@@ -188,8 +217,8 @@ def score_texts(documents: DataFrame, held_out: str, buckets: int | None = None)
     buckets = buckets or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")) // 2)
     schema = _PACKED.format(kind)
     texts = documents.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    packed = texts.mapInArrow(_pack(buckets), schema)  # read twice: that costs less than storing it
-    dishes = packed.groupBy("bucket").applyInArrow(_count, _DISHES).checkpoint()
+    packed = texts.mapInArrow(_pack(buckets), schema)
+    dishes = texts.mapInArrow(_pack_dishes(buckets), _DISHES).groupBy("bucket").applyInArrow(_count, _DISHES).checkpoint()
 
     def totals() -> tuple[int, int, int]:
         """Customers, known words and tables of all buckets."""
@@ -213,6 +242,7 @@ def score_texts(documents: DataFrame, held_out: str, buckets: int | None = None)
     for number in range(SWEEPS):
         dishes = dishes.groupBy("bucket").cogroup(_restaurants(dishes, buckets).groupBy("bucket")).applyInArrow(sweep(number, everywhere), _DISHES).checkpoint()
         everywhere = totals()[2]
+        _drop_old_shuffles(spark)
         if number >= BURN_IN:
             seatings.append((dishes, _restaurants(dishes, buckets), everywhere))
 
