@@ -103,6 +103,25 @@ def require_pattern(field: str, pattern: str, stage: str, message_prefix: str) -
     )
 
 
+def require_listed(field: str, known: DataFrame, stage: str, message_prefix: str) -> Rule:
+    """Accept only values that stand in the one column of ``known``, compared exactly; NULL fails.
+
+    The list is joined, not collected: Spark broadcasts it if it is small, and shuffles both sides otherwise.
+    """
+    def look_up(df: DataFrame, column: str, out: str) -> DataFrame:
+        listed = known.toDF(out).where(F.col(out).isNotNull()).distinct()
+        return df.join(listed, F.col(column) == F.col(out), "left")
+
+    return Rule(
+        stage=stage,
+        field=field,
+        convert=lambda value: value,
+        convert_frame=look_up,
+        failed=lambda _value, new: new.isNull(),
+        message=lambda value: F.concat(F.lit(message_prefix), text_or_null_word(value)),
+    )
+
+
 def custom_rule(stage: str, field: str, failed: Callable[[Column], Column], message: str) -> Rule:
     """A user-defined check. ``failed`` receives the column and may read others with ``F.col``.
 

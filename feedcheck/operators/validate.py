@@ -10,7 +10,7 @@ no shuffle, and every input row lands in exactly one output.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,6 +39,7 @@ class Checked:
     frame: DataFrame
     key: str
     extra_error_columns: tuple[str, ...] = ()
+    earlier_errors: DataFrame | None = None
 
     @property
     def data(self) -> DataFrame:
@@ -46,17 +47,18 @@ class Checked:
 
     @property
     def errors(self) -> DataFrame:
-        return self.frame.where(F.col(ERROR_COLUMN).isNotNull()).select(
+        """Error records of an earlier validation, if it handed them on, and of this one."""
+        new = self.frame.where(F.col(ERROR_COLUMN).isNotNull()).select(
             F.col(self.key).cast("string").alias("rowKey"),
             *[F.col(f"{ERROR_COLUMN}.{name}").alias(name) for name in ERROR_FIELDS],
             *self.extra_error_columns,
         )
+        return new if self.earlier_errors is None else union_errors(self.earlier_errors, new)
 
     def persist(self) -> "Checked":
         from pyspark import StorageLevel
 
-        return Checked(self.frame.persist(StorageLevel.MEMORY_AND_DISK), self.key,
-                       self.extra_error_columns)
+        return replace(self, frame=self.frame.persist(StorageLevel.MEMORY_AND_DISK))
 
     def unpersist(self) -> None:
         self.frame.unpersist()
@@ -103,9 +105,12 @@ def validate(
     key: str = "rowKey",
     extra_error_columns: Iterable[str] = (),
     generate_key: bool = False,
+    earlier_errors: DataFrame | None = None,
 ) -> Checked:
     """Apply ``rules`` in order. An empty list keeps every row.
 
+    ``earlier_errors`` are the records of a validation that ``df`` has already passed; they stand among the errors.
+
     With ``generate_key`` the row key is added by the last projection: its non-deterministic
     generator stops Catalyst from pushing the ``data``/``errors`` filters below it, which would
     evaluate the whole rule chain twice. Otherwise ``df`` must already carry ``key``.
@@ -115,7 +120,7 @@ def validate(
     fenced = {ERROR_COLUMN: fence(F.col(ERROR_COLUMN))}
     if generate_key:
         fenced[key] = F.monotonically_increasing_id()
-    return Checked(checked.withColumns(fenced), key, tuple(extra_error_columns))
+    return Checked(checked.withColumns(fenced), key, tuple(extra_error_columns), earlier_errors)
 
 
 def fence(c: Column) -> Column:
@@ -128,26 +133,6 @@ def fence(c: Column) -> Column:
     return F.when(F.spark_partition_id() >= 0, c)
 
 
-def first_failure(rules: Sequence[Rule]) -> Column:
-    """The error struct alone, for use in a single ``select`` (same semantics as ``validate``).
-
-    Only valid when no rule reads a column an earlier rule converts.
-    """
-    expr: Column = F.lit(None).cast(ERROR_STRUCT)
-    for rule in rules:
-        value = F.col(rule.field)
-        new = value
-        if rule.convert is not None:
-            new = rule.convert(value)
-        expr = F.coalesce(expr, F.when(rule.failed(value, new), _error_record(rule, value)))
-    return expr
-
-
-def empty_errors(spark: SparkSession, schema: T.StructType = ERROR_SCHEMA) -> DataFrame:
-    """Typed empty error table: the identity of ``union_errors``."""
-    return spark.createDataFrame([], schema)
-
-
 def union_errors(*tables: DataFrame) -> DataFrame:
     """Concatenate error tables by column name, keeping duplicates."""
     return reduce(lambda a, b: a.unionByName(b), tables)

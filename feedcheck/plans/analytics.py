@@ -71,6 +71,14 @@ def bookings_per_route_frame(current: DataFrame) -> DataFrame:
     )
 
 
+def route_seasonality_frame(current: DataFrame) -> DataFrame:
+    """Bookings per route and departure month against the route's monthly mean over that calendar year."""
+    months = current.groupBy("source", "destination", utc_month_text(F.col("departure_date")).alias("month")).agg(_count().alias("bookings"))
+    year = Window.partitionBy("source", "destination", F.substr("month", F.lit(1), F.lit(4)))
+    rows = months.withColumn("yearly_mean", F.sum("bookings").over(year) / 12)
+    return rows.withColumn("seasonal_index", F.col("bookings") / F.col("yearly_mean"))
+
+
 def bookings_by_destination_country_frame(current: DataFrame, airport_list: DataFrame) -> DataFrame:
     """Bookings per destination country; unmatched destinations form the row 'unmatched'.
 
@@ -195,6 +203,10 @@ def top_destinations_per_source(spark: SparkSession, tables_dir: str) -> DataFra
     return top_destinations_per_source_frame(history.current_frame(spark, tables_dir))
 
 
+def route_seasonality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return route_seasonality_frame(history.current_frame(spark, tables_dir))
+
+
 def bookings_per_route(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bookings_per_route_frame(history.current_frame(spark, tables_dir))
 
@@ -282,6 +294,14 @@ SELECT source, destination, count(*) AS bookings, min(booking_date) AS first_boo
 FROM {_CURRENT} GROUP BY 1, 2
 """
 
+ROUTE_SEASONALITY_SQL = f"""
+SELECT a.source, a.destination, a.month, a.bookings, sum(b.bookings) / 12 AS yearly_mean, a.bookings / (sum(b.bookings) / 12) AS seasonal_index
+FROM (SELECT source, destination, strftime(departure_date, '%Y-%m') AS month, count(*) AS bookings FROM {_CURRENT} GROUP BY 1, 2, 3) a
+JOIN (SELECT source, destination, strftime(departure_date, '%Y') AS year, count(*) AS bookings FROM {_CURRENT} GROUP BY 1, 2, 3) b
+  ON a.source = b.source AND a.destination = b.destination AND starts_with(a.month, b.year)
+GROUP BY 1, 2, 3, 4
+"""
+
 BOOKING_LEAD_TIME_STATS_SQL = f"""
 SELECT destination, count(*) AS bookings, CAST(min(d) AS INTEGER) AS min_lead_days,
        CAST(max(d) AS INTEGER) AS max_lead_days, avg(d) AS avg_lead_days

@@ -100,27 +100,22 @@ def write_checked(checked: Checked, data_columns: list[str], root: str, mode: st
                   date: str | None = None, batch: int | None = None) -> None:
     """Store errors, then clean rows, under ``root/errors`` and ``root/data`` by extraction date.
 
-    Overwriting a date also clears errors of an earlier delivery if the new one has none. With ``batch`` the rows
-    go into a folder of that batch, beside those of other batches of the same date.
+    The mode is settled once per date for both tables: a date is written to both or to neither, and an overwritten date
+    keeps nothing of an earlier delivery in either, also where the new one has no errors or no clean rows. With
+    ``batch`` the rows go into a folder of that batch, beside those of other batches of the same date.
 
     The validated frame is persisted so both writes share one scan and one set of row keys. With
     ``date`` the rows all belong to that date and go to its own directory, the mode scoped to it.
     """
+    spark, inner = checked.frame.sparkSession, "" if batch is None else f"/batch={batch}"
+    paths = [f"{root}/errors{inner}", f"{root}/data{inner}"]
     persisted = checked.persist()
     try:
-        errors = persisted.errors
-        data = persisted.data.select(*data_columns)
-        if date is None:
-            inner = "" if batch is None else f"/batch={batch}"
-            storage.write_by_date(errors, f"{root}/errors{inner}", mode)
-            storage.write_by_date(data, f"{root}/data{inner}", mode)
-            if mode == "overwrite" and (stored := storage.stored_dates(persisted.frame.sparkSession, f"{root}/errors{inner}")):
-                delivered = persisted.frame.where(F.col("extraction_date").isin(stored)).select("extraction_date").distinct()
-                for row in delivered.join(errors.select("extraction_date").distinct(), "extraction_date", "left_anti").collect():
-                    storage.write_date(errors.limit(0), f"{root}/errors{inner}", row[0], mode)  # at most one per day
-        else:
-            storage.write_date(errors, f"{root}/errors", date, mode)
-            storage.write_date(data, f"{root}/data", date, mode)
+        every = persisted.frame.select("extraction_date").unionByName(persisted.errors.select("extraction_date"))
+        delivered = {date} if date else {r[0] for r in every.distinct().collect()}  # at most one per day
+        dates = storage.dates_to_write(spark, paths, delivered, mode)
+        for rows, path in zip((persisted.errors, persisted.data.select(*data_columns)), paths):
+            storage.write_dates(rows, path, dates, overwrite=mode == "overwrite")
     finally:
         persisted.unpersist()
 
@@ -133,6 +128,13 @@ def store_clean_cancellations(spark: SparkSession, tables_dir: str, root: str, m
     write_checked(cleansed_cancellations(spark, tables_dir), CLEAN_CANCELLATIONS.fieldNames(), root, mode)
 
 
+def check_known_airports(clean: DataFrame, errors: DataFrame, airports: DataFrame) -> Checked:
+    """Clean bookings validated again: source, then destination, must be in the airport list; earlier errors stay."""
+    known = airports.select("code")
+    rules = [R.require_listed(c, known, "KnownAirportStage", "Unknown Airport Code: ") for c in ("source", "destination")]
+    return validate(clean, rules, "rowKey", ("extraction_date",), earlier_errors=errors)
+
+
 # ---------------------------------------------------------------- jobs
 
 def clean_bookings(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -163,6 +165,19 @@ def clean_cancellations_errors(spark: SparkSession, tables_dir: str, out_dir: st
     return storage.read_dated(spark, f"{root}/errors", ERRORS)
 
 
+def airport_list_validation(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Validate the stored clean bookings against the airport list; store survivors and the errors of both validations.
+
+    Returns all errors. Per date, delivered rows are surviving rows plus errors.
+    """
+    root = out_dir or storage.new_run_dir(spark, "airport_list_validation")
+    store_clean_bookings(spark, tables_dir, f"{root}/bookings")
+    clean = storage.read_dated(spark, f"{root}/bookings/data", CLEAN_BOOKINGS)
+    errors = storage.read_dated(spark, f"{root}/bookings/errors", ERRORS)
+    write_checked(check_known_airports(clean, errors, feeds.airports(spark, tables_dir)), CLEAN_BOOKINGS.fieldNames(), f"{root}/known")
+    return storage.read_dated(spark, f"{root}/known/errors", ERRORS)
+
+
 def rejected_rows_with_raw_frame(feed: DataFrame) -> Checked:
     """Validated bookings carrying each row's delivered values, for errors with their full row."""
     raw = {f"_raw_{c}": F.col(c) for c in BOOKING_FIELDS}
@@ -204,10 +219,6 @@ def cancellation_errors_frame(spark: SparkSession, tables_dir: str) -> DataFrame
     return cleansed_cancellations(spark, tables_dir).errors
 
 
-def keep_columns(df: DataFrame, names: list[str]) -> DataFrame:
-    return df.select(*[F.col(n) for n in names])
-
-
 # ---------------------------------------------------------------- expected-result SQL (DuckDB)
 #
 # The same cleansing written as plain SQL over the feed tables, used by the tests as an

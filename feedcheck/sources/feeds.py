@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedcheck.functions.text import csv_int, empty_to_null
+from feedcheck.sources.csv_lines import DATE_IN_NAME
 from feedcheck.sources.schemas import BOOKING_FIELDS
 
 
@@ -71,20 +72,15 @@ def as_delivered_cancellations(feed: DataFrame, *keep: str) -> DataFrame:
     )
 
 
-def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None,
-             header: bool = True, quote: str | None = None) -> DataFrame:
-    """Read CSV files. With a schema, cells bind by position: short rows are padded with NULL,
-    extra cells dropped, and an unreadable cell becomes NULL (PERMISSIVE mode)."""
-    reader = spark.read.option("header", header).option("mode", "PERMISSIVE")
-    if quote is not None:
-        reader = reader.option("quote", quote)
-    if schema is not None:
-        reader = reader.schema(schema).option("enforceSchema", True)
-    return reader.csv(path)
+def csv_deliveries(spark: SparkSession, path: str, schema: T.StructType, line_separator: str | None = None) -> DataFrame:
+    """All CSV files below a folder, cells bound by position, with the delivery date that each file's path names last.
 
-
-def parquet_scan(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
+    Every file's first line is its header. Short rows are padded with NULL, extra cells dropped, and an unreadable cell
+    becomes NULL; blank lines are no rows. Lines end with a line feed, with or without carriage return, or else with
+    ``line_separator``, which lets cells hold line feeds.
+    """
+    reader = spark.read if line_separator is None else spark.read.option("lineSep", line_separator)
+    rows = (reader.schema(schema).option("header", True).option("enforceSchema", True).option("mode", "PERMISSIVE")
+            .option("recursiveFileLookup", True).csv(path))
+    date = F.regexp_extract("_metadata.file_path", ".*" + DATE_IN_NAME, 1)
+    return rows.select(*schema.fieldNames(), F.nullif(date, F.lit("")).alias("extraction_date")).where("extraction_date is not null")

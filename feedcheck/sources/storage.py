@@ -62,6 +62,12 @@ def has_data_files(spark: SparkSession, path: str) -> bool:
     return any(not s.getPath().getName().startswith(("_", ".")) for s in fs.listStatus(jpath))
 
 
+def data_files(spark: SparkSession, path: str) -> list[int]:
+    """Sizes in bytes of the files in a folder, markers left out."""
+    fs, jpath = _jvm_fs(spark, path)
+    return [s.getLen() for s in fs.listStatus(jpath) if s.isFile() and not s.getPath().getName().startswith(("_", "."))]
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     fs, jpath = _jvm_fs(spark, path)
     if not fs.exists(jpath):
@@ -188,12 +194,47 @@ def write_by_date(df: DataFrame, root: str, mode: str = "error") -> None:
         elif stored and (found := df.where(F.col("extraction_date").isin(stored)).select("extraction_date").first()):
             raise FileExistsError(f"{found[0]} is already stored under {root}")
         mode = "append"
-    writer = df.hint("rebalance", "extraction_date").write.partitionBy("extraction_date")
+    rows = df.hint("rebalance", "extraction_date")
     if mode == "overwrite":
-        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        replace_dates(rows, root)
     else:
-        writer = writer.mode(check_save_mode(mode))
-    writer.parquet(root)
+        rows.write.partitionBy("extraction_date").mode(mode).parquet(root)
+
+
+def replace_dates(rows: DataFrame, root: str) -> None:
+    """Put the rows in place of all stored rows of their dates, in files as the rows are partitioned."""
+    rows.write.partitionBy("extraction_date").mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(root)
+
+
+def dates_to_write(spark: SparkSession, roots: list[str], delivered: set[str], mode: str) -> set[str]:
+    """Which delivered dates a save mode lets through, for tables that change together.
+
+    A date counts as stored if any of the tables has it: ``ignore`` leaves it out, ``error`` refuses the whole write.
+    """
+    stored = delivered & {date for root in roots for date in stored_dates(spark, root)}
+    if check_save_mode(mode) in ("error", "errorifexists") and stored:
+        raise FileExistsError(f"{min(stored)} is already stored under {' or '.join(roots)}")
+    return delivered - stored if mode == "ignore" else delivered
+
+
+def write_dates(rows: DataFrame, root: str, dates: set[str], overwrite: bool) -> None:
+    """Add the rows of some dates or put them in place of all rows of these dates, which may leave a date empty."""
+    mode = "overwrite" if overwrite else "append"
+    if len(dates) == 1:
+        (date,) = dates
+        write_date(rows.where(F.col("extraction_date") == date), root, date, mode)
+    elif dates:
+        rows = rows.where(F.col("extraction_date").isin(*dates))
+        if overwrite and (stored := dates & set(stored_dates(rows.sparkSession, root))):
+            emptied = stored - {r[0] for r in rows.select("extraction_date").distinct().collect()}  # at most one per day
+            write_empty_dates(rows, root, emptied)
+        write_by_date(rows, root, mode)
+
+
+def write_empty_dates(like: DataFrame, root: str, dates: set[str]) -> None:
+    """Tables without rows, with the columns of ``like``, in place of whatever these dates hold."""
+    for date in sorted(dates):
+        write_date(like.sparkSession.createDataFrame([], like.schema), root, date, "overwrite")
 
 
 def read_dated(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:

@@ -3,7 +3,7 @@
 import pytest
 
 from compare import difference, duck, spark_rows, sql_rows
-from feedcheck.plans import analytics, cleansing, csv_feeds, flat, history, quality, reports, rules_alone
+from feedcheck.plans import analytics, cleansing, csv_feeds, flat, history, quality, reports, rules_alone, timelines
 
 CASES = {
     "flat": (flat.flat_frame, flat.FLAT_BOOKINGS_SQL),
@@ -19,6 +19,9 @@ CASES = {
     "running": (analytics.running_bookings_total, analytics.RUNNING_BOOKINGS_TOTAL_SQL),
     "by_type": (analytics.bookings_per_day_by_type, analytics.BOOKINGS_PER_DAY_BY_TYPE_SQL),
     "open_on": (analytics.cancellable_open_on, analytics.CANCELLABLE_OPEN_ON_SQL),
+    "seasonality": (analytics.route_seasonality, analytics.ROUTE_SEASONALITY_SQL),
+    "under_way": (timelines.trips_under_way, timelines.TRIPS_UNDER_WAY_SQL),
+    "open_per_day": (timelines.open_cancellations_per_day, timelines.OPEN_CANCELLATIONS_PER_DAY_SQL),
     "countries": (analytics.bookings_by_destination_country, analytics.BOOKINGS_BY_DESTINATION_COUNTRY_SQL),
     "parse": (rules_alone.parse_timestamp, rules_alone.PARSE_TIMESTAMP_SQL),
     "cast": (rules_alone.checked_cast, rules_alone.CHECKED_CAST_SQL),
@@ -31,7 +34,7 @@ CASES = {
 }
 
 
-ODD_CASES = ("flat", "rejected_with_raw", "current", "duplicates", "parse", "cast", "scorecard", "headers")
+ODD_CASES = ("flat", "rejected_with_raw", "current", "duplicates", "parse", "cast", "scorecard", "headers", "under_way", "open_per_day")
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
