@@ -9,7 +9,8 @@ replace of a small result), so a batch replayed after a failure does not double
 
 from __future__ import annotations
 
-import uuid
+import datetime as dt
+import json
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,8 +19,9 @@ from pyspark.sql import types as T
 from feedcheck.functions.timestamps import utc_day_text, utc_timestamp_of_day
 from feedcheck.operators.validate import validate
 from feedcheck.plans import cleansing
+from feedcheck.plans.flat import label_cancellation
 from feedcheck.sources import feeds, storage
-from feedcheck.sources.schemas import BOOKING_FIELDS, CLEAN_BOOKINGS, CLEAN_CANCELLATIONS
+from feedcheck.sources.schemas import BOOKING_FIELDS, CLEAN_BOOKINGS, CLEAN_CANCELLATIONS, FLAT_BOOKINGS
 
 BOOKING_FEED = T.StructType([T.StructField(c, T.StringType()) for c in BOOKING_FIELDS]
                             + [T.StructField("extraction_date", T.StringType())])
@@ -163,127 +165,45 @@ def late_row_counts(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- bookings joined with late terms
 
 WINDOW_DAYS = 5
-_RAW_UNION = T.StructType([T.StructField("kind", T.StringType())]
-                          + [T.StructField(c, T.StringType()) for c in BOOKING_FIELDS]
-                          + [T.StructField(c, T.StringType()) for c in ("bookingid", "cancellation_type", "enddate")]
-                          + [T.StructField("extraction_date", T.StringType())])
-_BOOKING_COLUMNS = ["booking_id", "booking_date", "arrival_date", "departure_date", "source", "destination", "extraction_date"]
-_TERMS_COLUMNS = ["booking_id", "cancellation_code", "end_date", "extraction_date"]
-_PENDING = T.StructType([f for f in CLEAN_BOOKINGS.fields if f.name != "rowKey"] + [T.StructField("matched", T.BooleanType())])
-_KEPT_TERMS = T.StructType([f for f in CLEAN_CANCELLATIONS.fields if f.name != "rowKey"])
 
 
-def _as_union(stream: DataFrame, kind: str) -> DataFrame:
-    return stream.select(*[F.lit(kind).alias("kind") if f.name == "kind" else
-                           (F.col(f.name) if f.name in stream.columns else F.lit(None).cast("string").alias(f.name))
-                           for f in _RAW_UNION.fields])
+def flat_rows_in_window(bookings: DataFrame, terms: DataFrame, days: int = WINDOW_DAYS) -> DataFrame:
+    """Each booking row with each terms row of its id delivered on its date or up to `days` days later, labelled.
 
-
-def _within_window(bookings: DataFrame, terms: DataFrame) -> DataFrame:
-    """Pairs of a booking row and a terms row of the same id delivered 0..WINDOW_DAYS days later."""
+    A booking row without any stands once, with NULL terms.
+    """
     b, t = bookings.alias("b"), terms.alias("t")
-    day_b, day_t = F.to_date(F.col("b.extraction_date")), F.to_date(F.col("t.extraction_date"))
-    condition = ((F.col("b.booking_id") == F.col("t.booking_id")) & (day_t >= day_b)
-                 & (day_t <= F.date_add(day_b, WINDOW_DAYS)))
-    return b.join(t, condition).select(*[F.col(f"b.{c}") for c in _BOOKING_COLUMNS],
-                                       F.col("t.cancellation_code"), F.col("t.end_date"))
-
-
-def _flat_rows(rows: DataFrame) -> DataFrame:
-    from feedcheck.plans.flat import label_cancellation
-    from feedcheck.sources.schemas import FLAT_BOOKINGS
-    return (label_cancellation(rows).withColumnRenamed("end_date", "cancellation_end_date")
-            .select(*FLAT_BOOKINGS.fieldNames()))
-
-
-def _unpaired(rows: DataFrame) -> DataFrame:
-    return _flat_rows(rows.select(*_BOOKING_COLUMNS).withColumn("cancellation_code", F.lit(None).cast("int"))
-                      .withColumn("end_date", F.lit(None).cast("timestamp")))
-
-
-class _WindowState:
-    """Open booking rows and recent terms, one version per committed batch (replays are exact)."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, f"{root}/state"
-
-    def committed_before(self, batch_id: int) -> str | None:
-        """Folder of the latest committed state of a batch before ``batch_id``."""
-        best = None
-        for name in storage.list_dirs(self.spark, self.root):
-            head = name.split("_")[0]
-            if not (name.startswith("v") and head[1:].isdigit()):
-                continue
-            number = int(head[1:])
-            if number < batch_id and storage.path_exists(self.spark, f"{self.root}/{name}/_COMMITTED"):
-                if best is None or number > best[0]:
-                    best = (number, name)
-        return None if best is None else best[1]
-
-    def load(self, version: str | None):
-        if version is None:
-            return (self.spark.createDataFrame([], _PENDING), self.spark.createDataFrame([], _KEPT_TERMS), "")
-        base = f"{self.root}/{version}"
-        seen = storage.read_marker(self.spark, f"{base}/_COMMITTED")
-        return (self.spark.read.schema(_PENDING).parquet(f"{base}/bookings"),
-                self.spark.read.schema(_KEPT_TERMS).parquet(f"{base}/terms"), seen)
-
-    def save(self, batch_id: int, pending: DataFrame, terms: DataFrame, seen: str) -> None:
-        base = f"{self.root}/v{batch_id}_{uuid.uuid4().hex[:12]}"  # a fresh folder per attempt
-        pending.write.parquet(f"{base}/bookings")
-        terms.write.parquet(f"{base}/terms")
-        storage.touch(self.spark, f"{base}/_COMMITTED", seen)
+    later = F.datediff(F.to_date("t.extraction_date"), F.to_date("b.extraction_date"))
+    joined = b.join(t, (F.col("b.booking_id") == F.col("t.booking_id")) & later.between(0, days), "left")
+    rows = label_cancellation(joined.select("b.*", "t.cancellation_code", "t.end_date"))
+    return rows.withColumnRenamed("end_date", "cancellation_end_date").select(*FLAT_BOOKINGS.fieldNames())
 
 
 def flat_stream(spark: SparkSession, bookings_landing: str, terms_landing: str, root: str,
                 files_per_trigger: int = DELIVERIES_PER_TRIGGER) -> None:
-    """Pair each clean booking row with clean terms of its id delivered 0..5 days later.
+    """Take in what has arrived of both feeds, then join the booking dates that this can have changed.
 
-    Both feeds arrive as one stream. A pair is emitted in the batch where the later of its two
-    rows arrives; booking rows stay in state only while their window is open and are emitted
-    with NULL terms when a delivery more than five days later has been seen without a pair (or
-    when the stream ends); terms stay only while a booking of their window can still arrive.
-    State versions and outputs are keyed by batch id, so a replayed batch redoes exactly itself.
+    Both cleansed feeds are stored. Each run joins again, from these tables, the booking dates that have brought rows
+    since the last run, or for which terms have come within `WINDOW_DAYS`, and replaces their flat rows. So it doesn't
+    matter how far one feed is ahead of the other, or in how many files a delivery comes. After a stop, the next run
+    joins the same dates again.
     """
-    union = _as_union(delivery_stream(spark, bookings_landing, BOOKING_FEED, files_per_trigger), "b").unionByName(
-        _as_union(delivery_stream(spark, terms_landing, CANCELLATION_FEED, files_per_trigger), "t"))
-    window_state = _WindowState(spark, root)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        pending, kept_terms, seen = window_state.load(window_state.committed_before(batch_id))
-        batch = batch.persist()
-        try:
-            new_b = cleansing.clean_booking_rows(cleansing.check_bookings(
-                feeds.as_delivered_bookings(batch.where("kind = 'b'")).withColumn("rowKey", F.lit(0).cast("long")),
-                key="rowKey")).select(*_BOOKING_COLUMNS).persist()
-            new_t = cleansing.clean_cancellation_rows(cleansing.check_cancellations(
-                feeds.as_delivered_cancellations(batch.where("kind = 't'")).withColumn("rowKey", F.lit(0).cast("long")),
-                key="rowKey")).select(*_TERMS_COLUMNS).persist()
-            pairs = _within_window(new_b, kept_terms.unionByName(new_t)).unionByName(
-                _within_window(pending.select(*_BOOKING_COLUMNS), new_t)).persist()
-            dates = [r[0] for r in new_b.select(F.max("extraction_date")).union(new_t.select(F.max("extraction_date"))).collect()]
-            latest = max([d for d in dates + [seen] if d] or [""])
-            matched_now = pairs.select("booking_id", "extraction_date").distinct().withColumn("hit", F.lit(True))
-            everything = (pending.unionByName(new_b.withColumn("matched", F.lit(False)))
-                          .join(matched_now, ["booking_id", "extraction_date"], "left")
-                          .withColumn("matched", F.col("matched") | F.coalesce(F.col("hit"), F.lit(False))).drop("hit"))
-            closes = F.date_add(F.to_date("extraction_date"), WINDOW_DAYS) < F.to_date(F.lit(latest))
-            unpaired = everything.where(closes & ~F.col("matched"))
-            _flat_rows(pairs).unionByName(_unpaired(unpaired)).write.mode("overwrite").parquet(
-                f"{root}/result/batch={batch_id}")
-            terms_floor = F.date_sub(F.to_date(F.lit(latest)), WINDOW_DAYS)
-            window_state.save(batch_id, everything.where(~closes),
-                              kept_terms.unionByName(new_t).where(F.to_date("extraction_date") >= terms_floor), latest)
-        finally:
-            batch.unpersist()
-
-    _run(union.writeStream.foreachBatch(handle).option("checkpointLocation", f"{root}/_checkpoint")
-         .trigger(availableNow=True).start())
-    # the stream is exhausted: windows still open can receive no more terms
-    pending, _, _ = window_state.load(window_state.committed_before(1 << 62))
-    _unpaired(pending.where(~F.col("matched"))).write.mode("overwrite").parquet(f"{root}/result/batch=final")
+    ingest_deliveries(spark, bookings_landing, terms_landing, root, files_per_trigger)
+    bookings = storage.read_dated(spark, f"{root}/bookings/data", CLEAN_BOOKINGS)
+    terms = storage.read_dated(spark, f"{root}/cancellations/data", CLEAN_CANCELLATIONS)
+    counts = {name: dict(rows.groupBy("extraction_date").count().collect()) for name, rows in (("bookings", bookings), ("terms", terms))}  # one entry per day
+    marker = f"{root}/result/_JOINED"
+    last = json.loads(storage.read_marker(spark, marker)) if storage.path_exists(spark, marker) else {"bookings": {}, "terms": {}}
+    changed = {name: {day for day, n in counts[name].items() if last[name].get(day) != n} for name in counts}
+    near = lambda day: {str(dt.date.fromisoformat(day) - dt.timedelta(back)) for back in range(WINDOW_DAYS + 1)}
+    dates = (changed["bookings"] | {d for day in changed["terms"] for d in near(day)}) & set(counts["bookings"])
+    if dates:
+        reach = [f(dates) for f in (min, max)]
+        asked = bookings.where(F.col("extraction_date").isin(*dates))
+        known = terms.where(F.to_date("extraction_date").between(F.to_date(F.lit(reach[0])), F.date_add(F.to_date(F.lit(reach[1])), WINDOW_DAYS)))
+        storage.write_dates(flat_rows_in_window(asked, known), f"{root}/result", dates, overwrite=True)
+    storage.touch(spark, marker, json.dumps(counts))
 
 
 def flat_stream_result(spark: SparkSession, root: str) -> DataFrame:
-    from feedcheck.sources.schemas import FLAT_BOOKINGS
-    return spark.read.schema(FLAT_BOOKINGS).parquet(f"{root}/result/batch=*")
+    return storage.read_dated(spark, f"{root}/result", FLAT_BOOKINGS)

@@ -30,6 +30,26 @@ def test_a_delivery_in_many_files_keeps_every_row(spark, out_dir):
     assert deliveries.dedup_result(spark, f"{out_dir}/unique").count() == 400
 
 
+def test_terms_in_more_files_than_bookings_still_find_theirs(spark, out_dir):
+    days = [f"2023-05-{d:02}" for d in range(2, 12)]
+    spark.createDataFrame([booking(i, day) for i, day in enumerate(days)], FEED).write.partitionBy("extraction_date").parquet(f"{out_dir}/bookings")
+    names = "bookingid string, cancellation_type string, enddate string, extraction_date string"
+    term = lambda i, day: (str(7_000_000_000_000 + i), "52", "2023-07-01", day)
+    terms = [term(i, day) for i, day in enumerate(days)] * 3 + [term(0, "2023-05-07"), term(1, "2023-05-09"), term(9, "2023-05-10")]  # 5 days later, 6 later, before
+    spark.createDataFrame(terms, names).repartition(8).write.partitionBy("extraction_date").parquet(f"{out_dir}/terms")
+
+    def joined():
+        deliveries.flat_stream(spark, f"{out_dir}/bookings", f"{out_dir}/terms", f"{out_dir}/out", files_per_trigger=3)
+        rows = deliveries.flat_stream_result(spark, f"{out_dir}/out").groupBy("booking_id", "cancellation_type").count().collect()
+        return {r.booking_id - 7_000_000_000_000: (r.cancellation_type, r["count"]) for r in rows}
+
+    want = {i: ("free", 3 + (i == 0)) for i in range(10)}
+    assert joined() == want == joined()
+    spark.createDataFrame([term(9, "2023-05-13"), term(2, "2023-05-13")], names).write.mode("append").partitionBy("extraction_date").parquet(f"{out_dir}/terms")
+    spark.createDataFrame([booking(20, "2023-05-12")], FEED).write.mode("append").partitionBy("extraction_date").parquet(f"{out_dir}/bookings")
+    assert joined() == want | {9: ("free", 4), 20: ("not-cancellable", 1)}
+
+
 def write(spark, rows, root, mode):
     checked = cleansing.check_bookings(feeds.as_delivered_bookings(spark.createDataFrame(rows, FEED)))
     cleansing.write_checked(checked, CLEAN_BOOKINGS.fieldNames(), root, mode)
