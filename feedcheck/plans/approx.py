@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedcheck.functions.timestamps import utc_day_text
-from feedcheck.operators.sketches import heavy_hitters
 from feedcheck.plans import analytics, cleansing, history
 
 # HyperLogLog++ relative standard deviation; 5% allowed error is five standard deviations.
@@ -15,6 +14,18 @@ DISTINCT_RSD = 0.01
 QUANTILE_ACCURACY = 10_000
 
 
+# Values counted at once per task for heavy hitters: counts are off by 0.03% of all rows at most.
+ITEMS_TRACKED = 16_384
+
+
+def heavy_hitters(df: DataFrame, column: str, share: float) -> DataFrame:
+    """Values that hold at least `share` of all rows, with their approximate number, in one pass of bounded memory."""
+    most = int(1 / share) + 1
+    found = df.agg(F.count(F.lit(1)).alias("n"), F.call_function("approx_top_k", F.col(column), F.lit(most), F.lit(ITEMS_TRACKED)).alias("top"))
+    items = found.select("n", F.inline("top")).where(F.col("count") >= share * F.col("n"))
+    return items.select(F.col("item").alias(column), F.col("count").cast("double").alias("approx_rows"))
+
+
 # Below this estimate a day is counted exactly: Spark's sketch has no sparse mode, so two ids
 # sharing a register already cost 10% on a day with ten bookings.
 EXACT_BELOW = 2000
@@ -52,5 +63,5 @@ def approx_lead_time_quantiles(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def approx_top_destinations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Destinations with at least 1% of clean booking rows, from mergeable bounded summaries."""
+    """Destinations with at least 1% of clean booking rows, from one bounded summary."""
     return heavy_hitters(cleansing.clean_bookings_frame(spark, tables_dir).select("destination"), "destination", 0.01)

@@ -237,6 +237,16 @@ def write_empty_dates(like: DataFrame, root: str, dates: set[str]) -> None:
         write_date(like.sparkSession.createDataFrame([], like.schema), root, date, "overwrite")
 
 
+def add_empty_dates(like: DataFrame, root: str, dates: set[str]) -> None:
+    """A table without rows for each of these dates, which must be new: written once, then copied."""
+    spark, first, *others = like.sparkSession, *sorted(dates)
+    write_date(spark.createDataFrame([], like.schema), root, first)
+    fs, source = _jvm_fs(spark, date_dir(root, first))
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    for date in others:
+        hadoop.FileUtil.copy(fs, source, fs, hadoop.Path(date_dir(root, date)), False, spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def read_dated(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
     """Read a date-partitioned table with its fixed schema (``extraction_date`` as text).
 

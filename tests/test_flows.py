@@ -79,6 +79,14 @@ def test_error_table_of_a_clean_date_reads_as_empty(spark, out_dir):
     assert df.count() == 0 and df.schema == ERRORS
 
 
+def test_every_flat_date_has_an_empty_error_table(spark, small_tables, out_dir):
+    flat.flat_bookings(spark, small_tables, out_dir)
+    dates = storage.stored_dates(spark, f"{out_dir}/flat/data")
+    assert dates == storage.stored_dates(spark, f"{out_dir}/flat/errors") and len(dates) > 100
+    assert storage.read_dated(spark, f"{out_dir}/flat/errors", ERRORS).count() == 0
+    assert storage.has_data_files(spark, storage.date_dir(f"{out_dir}/flat/errors", dates[-1]))
+
+
 def test_save_modes_are_scoped_to_the_date(spark, small_tables):
     got = {r.mode: (r.outcome, r.rows_same_date, r.rows_other_date) for r in flows.save_mode_write(spark, small_tables).collect()}
     same, other = got["overwrite"][1], got["overwrite"][2]

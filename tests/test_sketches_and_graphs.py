@@ -5,8 +5,8 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from feedcheck.operators.graph import connected_components, weighted_pagerank
-from feedcheck.operators.sketches import heavy_hitters
 from feedcheck.plans import approx, cleansing, history
+from feedcheck.plans.approx import heavy_hitters
 
 
 def test_heavy_hitters_against_exact_counts_with_a_hot_key(spark):
