@@ -18,6 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from feedcheck.llm.words import find_words, hash_words, slices
+from feedcheck.sources import storage
 
 END, START = np.uint64(1), np.uint64(2)
 BATCH_BYTES = 4 << 20
@@ -200,7 +201,7 @@ def _received(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _drop_old_shuffles(spark: SparkSession) -> None:
-    """Free the disk of shuffles behind a checkpoint: Spark does so once their objects are collected, by itself only rarely."""
+    """Free the disk of shuffles whose results are stored: Spark does so once their objects are collected, by itself only rarely."""
     gc.collect()
     spark.sparkContext._jvm.System.gc()
 
@@ -218,7 +219,16 @@ def score_texts(documents: DataFrame, held_out: str, buckets: int | None = None)
     schema = _PACKED.format(kind)
     texts = documents.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
     packed = texts.mapInArrow(_pack(buckets), schema)
-    dishes = texts.mapInArrow(_pack_dishes(buckets), _DISHES).groupBy("bucket").applyInArrow(_count, _DISHES).checkpoint()
+    folder = storage.new_run_dir(spark, "text_probabilities")
+
+    def stored(seated: DataFrame, number: int) -> DataFrame:
+        """The state after some sweeps, from files; the one before goes unless probabilities are taken from it."""
+        seated.write.parquet(f"{folder}/{number}")
+        if 0 < number <= BURN_IN + 1:
+            storage.delete_own(spark, f"{folder}/{number - 1}")
+        return spark.read.schema(_DISHES).parquet(f"{folder}/{number}")
+
+    dishes = stored(texts.mapInArrow(_pack_dishes(buckets), _DISHES).groupBy("bucket").applyInArrow(_count, _DISHES), 0)
 
     def totals() -> tuple[int, int, int]:
         """Customers, known words and tables of all buckets."""
@@ -240,7 +250,7 @@ def score_texts(documents: DataFrame, held_out: str, buckets: int | None = None)
     seatings = []  # of the last sweeps: dishes, restaurants, and the number of all tables
     tokens, known_words, everywhere = totals()
     for number in range(SWEEPS):
-        dishes = dishes.groupBy("bucket").cogroup(_restaurants(dishes, buckets).groupBy("bucket")).applyInArrow(sweep(number, everywhere), _DISHES).checkpoint()
+        dishes = stored(dishes.groupBy("bucket").cogroup(_restaurants(dishes, buckets).groupBy("bucket")).applyInArrow(sweep(number, everywhere), _DISHES), number + 1)
         everywhere = totals()[2]
         _drop_old_shuffles(spark)
         if number >= BURN_IN:
