@@ -222,9 +222,9 @@ def score_texts(documents: DataFrame, held_out: str, buckets: int | None = None)
     folder = storage.new_run_dir(spark, "text_probabilities")
 
     def stored(seated: DataFrame, number: int) -> DataFrame:
-        """The state after some sweeps, from files; the one before goes unless probabilities are taken from it."""
+        """The state after some sweeps, from files; the one before goes."""
         seated.write.parquet(f"{folder}/{number}")
-        if 0 < number <= BURN_IN + 1:
+        if number:
             storage.delete_own(spark, f"{folder}/{number - 1}")
         return spark.read.schema(_DISHES).parquet(f"{folder}/{number}")
 
@@ -247,19 +247,23 @@ def score_texts(documents: DataFrame, held_out: str, buckets: int | None = None)
 
         return seat
 
-    seatings = []  # of the last sweeps: dishes, restaurants, and the number of all tables
+    def attach(own: pa.Table, sums: pa.Table) -> pa.Table:
+        for name, x in zip(("all_customers", "all_tables"), _received(sums)):
+            own = own.append_column(name, [[_zip(x)]])
+        return own
+
+    fitted_type = _DISHES + ", everywhere long, all_customers binary, all_tables binary"
     tokens, known_words, everywhere = totals()
     for number in range(SWEEPS):
         dishes = stored(dishes.groupBy("bucket").cogroup(_restaurants(dishes, buckets).groupBy("bucket")).applyInArrow(sweep(number, everywhere), _DISHES), number + 1)
         everywhere = totals()[2]
         _drop_old_shuffles(spark)
-        if number >= BURN_IN:
-            seatings.append((dishes, _restaurants(dishes, buckets), everywhere))
-
-    def attach(own: pa.Table, sums: pa.Table) -> pa.Table:
-        for name, x in zip(("all_customers", "all_tables"), _received(sums)):
-            own = own.append_column(name, [[_zip(x)]])
-        return own
+        if number >= BURN_IN:  # dishes with their restaurants and the number of all tables
+            own = dishes.withColumn("everywhere", F.lit(everywhere).cast("long")).groupBy("bucket")
+            own.cogroup(_restaurants(dishes, buckets).groupBy("bucket")).applyInArrow(attach, fitted_type).write.parquet(f"{folder}/fitted/sweep={number}")
+            _drop_old_shuffles(spark)
+    storage.delete_own(spark, f"{folder}/{SWEEPS}")
+    fitted = spark.read.schema(fitted_type).parquet(f"{folder}/fitted/*")
 
     def weights(row: dict[str, pa.Scalar]) -> dict[str, np.ndarray]:
         """One seating of a bucket as P(new table) per restaurant, P(word) in the parent, and what each dish adds."""
@@ -272,11 +276,6 @@ def score_texts(documents: DataFrame, held_out: str, buckets: int | None = None)
             "dish": (bucket.counts - DISCOUNT * bucket.tables) / (STRENGTH + customers[bucket.context]),
         }
 
-    fitted = None
-    for seated, restaurants, everywhere in seatings:
-        one = seated.withColumn("everywhere", F.lit(everywhere).cast("long")).groupBy("bucket").cogroup(restaurants.groupBy("bucket")).applyInArrow(attach, _DISHES + ", everywhere long, all_customers binary, all_tables binary")
-        fitted = one if fitted is None else fitted.unionByName(one)
-
     def score(rows: pa.Table, seated: pa.Table) -> pa.Table:
         states = list(_rows(seated.to_batches()))
         bucket, parts = _Bucket.read(states[0]), [weights(x) for x in states]
