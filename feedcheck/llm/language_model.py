@@ -24,6 +24,7 @@ END, START = np.uint64(1), np.uint64(2)
 BATCH_BYTES = 4 << 20
 DISCOUNT, STRENGTH = 0.8, 20.0  # of the context restaurants
 ROOT_DISCOUNT, ROOT_STRENGTH = 0.6, 20.0
+PREFIX = np.uint64(16)  # lowest bits of a previous word's hash that tokens leave out: the rest names it within a bucket
 SWEEPS, BURN_IN = 4, 2
 
 
@@ -32,6 +33,10 @@ def _zip(x: np.ndarray) -> bytes:
     return pa.compress(x.view(np.uint8).reshape(len(x), x.itemsize).T.tobytes(), "zstd", asbytes=True)
 
 
+def _steps(x: np.ndarray) -> np.ndarray:
+    return np.diff(x, prepend=x.dtype.type(0))
+
+
 def _unzip(x: pa.Scalar, n: int, kind: type) -> np.ndarray:
     if not n:
         return np.zeros(0, kind)
@@ -39,7 +44,7 @@ def _unzip(x: pa.Scalar, n: int, kind: type) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(pa.decompress(x.as_buffer(), n * size, "zstd"), np.uint8).reshape(size, n).T).view(kind)[:, 0]
 
 
-_PACKED = "bucket int, slice long, n_words int, n_tokens int, words binary, times binary, places binary, contexts binary, before binary, n_before int, doc_ids array<{}>, held_out array<boolean>, lengths array<int>"
+_PACKED = "bucket int, slice long, n_words int, n_tokens int, words binary, before binary, n_before int, pairs binary, places binary, doc_ids array<{}>, held_out array<boolean>, lengths array<int>"
 
 
 def _by_word(batch: pa.RecordBatch, buckets: int) -> tuple[np.ndarray, ...]:
@@ -58,7 +63,7 @@ def _by_word(batch: pa.RecordBatch, buckets: int) -> tuple[np.ndarray, ...]:
 
 
 def _pack(buckets: int):
-    """All tokens with their places, to score them."""
+    """All tokens with their texts, to score them: sorted by word and previous word, so that steps between them are small."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId() << 32
@@ -69,13 +74,15 @@ def _pack(buckets: int):
                 own = slice(border[b], border[b + 1])
                 if own.start == own.stop and b != home:
                     continue
-                found, times = np.unique(tokens[own], return_counts=True)
-                previous, which = np.unique(context[own], return_inverse=True)
+                found, word = np.unique(tokens[own], return_inverse=True)
+                previous, which = np.unique(context[own] >> PREFIX, return_inverse=True)
+                pairs = word * len(previous) + which
+                order = np.argsort(pairs, kind="stable")
                 here = b == home  # one bucket also carries what describes the texts
                 yield pa.RecordBatch.from_pydict({
                     "bucket": pa.array([b], pa.int32()), "slice": [part + at], "n_words": pa.array([len(found)], pa.int32()), "n_tokens": pa.array([own.stop - own.start], pa.int32()),
-                    "words": [_zip(found)], "times": [_zip(times.astype(np.int32))], "places": [_zip(place[own])], "contexts": [_zip(which.astype(np.int32))],
-                    "before": [_zip(previous)], "n_before": pa.array([len(previous)], pa.int32()),
+                    "words": [_zip(_steps(found))], "before": [_zip(_steps(previous))], "n_before": pa.array([len(previous)], pa.int32()),
+                    "pairs": [_zip(_steps(pairs[order]))], "places": [_zip(place[own][order] >> 1)],
                     "doc_ids": pa.array([batch.column("doc_id").to_pylist() if here else None], pa.list_(batch.schema.field("doc_id").type)),
                     "held_out": pa.array([held_out.tolist() if here else None], pa.list_(pa.bool_())), "lengths": pa.array([lengths.tolist() if here else None], pa.list_(pa.int32())),
                 })
@@ -107,12 +114,13 @@ _SUMS = "bucket int, part int, n int, before binary, customers binary, tables bi
 
 
 def _tokens(rows: pa.Table, words: np.ndarray, before: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For each row its tokens' places in `words` and in `before`, and where in the texts they stand."""
+    """For each row its tokens' places in `words` and in `before`, and the numbers of their texts."""
     for row in _rows(rows.to_batches()):
-        n, n_words = row["n_tokens"].as_py(), row["n_words"].as_py()
-        word = np.searchsorted(words, _unzip(row["words"], n_words, np.uint64))
-        context = np.searchsorted(before, _unzip(row["before"], row["n_before"].as_py(), np.uint64))
-        yield np.repeat(word, _unzip(row["times"], n_words, np.int32)), context[_unzip(row["contexts"], n, np.int32)], _unzip(row["places"], n, np.uint32)
+        n, n_before = row["n_tokens"].as_py(), row["n_before"].as_py()
+        word = np.searchsorted(words, np.cumsum(_unzip(row["words"], row["n_words"].as_py(), np.uint64)))
+        context = np.searchsorted(before, np.cumsum(_unzip(row["before"], n_before, np.uint64)) << PREFIX)
+        pairs = np.cumsum(_unzip(row["pairs"], n, np.int64))
+        yield word[pairs // max(1, n_before)], context[pairs % max(1, n_before)], _unzip(row["places"], n, np.uint32)
 
 
 def _count(rows: pa.Table) -> pa.Table:
@@ -142,7 +150,7 @@ class _Bucket:
 
     def row(self) -> pa.Table:
         arrays = {k: [_zip(getattr(self, k))] for k in ("words", "before", "keys", "counts", "tables")}
-        arrays["keys"] = [_zip(np.diff(self.keys, prepend=0))]
+        arrays["keys"] = [_zip(_steps(self.keys))]
         sizes = {"bucket": self.bucket, "n_words": len(self.words), "n_before": len(self.before), "n_keys": len(self.keys)}
         return pa.table({k: pa.array([n], pa.int32()) for k, n in sizes.items()} | arrays)
 
@@ -260,7 +268,10 @@ def score_texts(documents: DataFrame, held_out: str, buckets: int | None = None)
         _drop_old_shuffles(spark)
         if number >= BURN_IN:  # dishes with their restaurants and the number of all tables
             own = dishes.withColumn("everywhere", F.lit(everywhere).cast("long")).groupBy("bucket")
-            own.cogroup(_restaurants(dishes, buckets).groupBy("bucket")).applyInArrow(attach, fitted_type).write.parquet(f"{folder}/fitted/sweep={number}")
+            seated = own.cogroup(_restaurants(dishes, buckets).groupBy("bucket")).applyInArrow(attach, fitted_type)
+            if number > BURN_IN:  # sweeps only change tables: the first one stored holds the rest for all
+                seated = seated.withColumns({k: F.lit(None).cast("binary") for k in ("words", "before", "keys", "counts", "all_customers")})
+            seated.write.parquet(f"{folder}/fitted/sweep={number}")
             _drop_old_shuffles(spark)
     storage.delete_own(spark, f"{folder}/{SWEEPS}")
     fitted = spark.read.schema(fitted_type).parquet(f"{folder}/fitted/*")
@@ -278,7 +289,8 @@ def score_texts(documents: DataFrame, held_out: str, buckets: int | None = None)
 
     def score(rows: pa.Table, seated: pa.Table) -> pa.Table:
         states = list(_rows(seated.to_batches()))
-        bucket, parts = _Bucket.read(states[0]), [weights(x) for x in states]
+        whole = next(x for x in states if x["words"].is_valid)
+        bucket, parts = _Bucket.read(whole), [weights(whole | {k: x for k, x in state.items() if x.is_valid}) for state in states]
         out = {name: [] for name in ("texts", "known", "base", "score")}
         for word, context, place in _tokens(rows, bucket.words, bucket.before):
             p = sum(x["backoff"][context] * x["root"][word] for x in parts) / len(parts)
@@ -287,7 +299,7 @@ def score_texts(documents: DataFrame, held_out: str, buckets: int | None = None)
                 at = np.minimum(np.searchsorted(bucket.keys, key), len(bucket.keys) - 1)
                 p = p + np.where(bucket.keys[at] == key, sum(x["dish"][at] for x in parts) / len(parts), 0)
             base = np.log10((bucket.total[word] + 0.5) / (tokens + 0.5 * (known_words + 1)))
-            text, of = np.unique(place // 2, return_inverse=True)
+            text, of = np.unique(place, return_inverse=True)
             for name, x in zip(out, (text, *(np.bincount(of, x, len(text)) for x in (bucket.total[word] > 0, base, np.log10(p))))):
                 out[name].append(x)
         kinds = {"texts": pa.int32(), "known": pa.int32(), "base": pa.float64(), "score": pa.float32()}
