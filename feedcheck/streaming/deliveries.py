@@ -43,7 +43,7 @@ def batch_row_keys(batch_id: int) -> F.Column:
     return F.shiftleft(F.lit(batch_id).cast("long"), 44) + F.shiftleft(partition, 28) + position
 
 
-def _run(query) -> None:
+def run_to_end(query) -> None:
     query.awaitTermination()
     error = query.exception()
     if error is not None:
@@ -71,7 +71,7 @@ def ingest_deliveries(spark: SparkSession, bookings_landing: str, terms_landing:
                                            ("cancellations", terms_landing, CANCELLATION_FEED, terms_batch)):
         query = (delivery_stream(spark, landing, schema, files_per_trigger).writeStream.foreachBatch(handler)
                  .option("checkpointLocation", f"{root}/_checkpoints/{name}").trigger(availableNow=True).start())
-        _run(query)
+        run_to_end(query)
 
 
 def clean_booking_stream(spark: SparkSession, landing: str, files_per_trigger: int = 1) -> DataFrame:
@@ -89,7 +89,7 @@ def bookings_per_day_stream(spark: SparkSession, landing: str, root: str) -> Non
     def replace(batch: DataFrame, _batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{root}/result")
 
-    _run(counts.writeStream.outputMode("complete").foreachBatch(replace)
+    run_to_end(counts.writeStream.outputMode("complete").foreachBatch(replace)
          .option("checkpointLocation", f"{root}/_checkpoint").trigger(availableNow=True).start())
 
 
@@ -114,7 +114,7 @@ def dedup_stream(spark: SparkSession, landing: str, root: str, lateness: str = "
     def store(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{root}/updates/batch={batch_id}")
 
-    _run(rows.writeStream.outputMode("update").foreachBatch(store)
+    run_to_end(rows.writeStream.outputMode("update").foreachBatch(store)
          .option("checkpointLocation", f"{root}/_checkpoint").trigger(availableNow=True).start())
 
 
@@ -146,7 +146,7 @@ def destination_windows_stream(spark: SparkSession, landing: str, root: str, lat
         counts = rows.join(limits, rows["extraction_date"].cast("string") == limits["delivery"].cast("string")).groupBy(week, "destination").agg(F.count_if(~late).alias("bookings"), F.count_if(late).alias("late_rows"))
         counts.select(F.col("window.start").alias("week_start"), "destination", "bookings", "late_rows").write.mode("overwrite").parquet(f"{root}/counts/batch={batch_id}")
 
-    _run(clean_booking_stream(spark, landing, DELIVERIES_PER_TRIGGER).writeStream.foreachBatch(store)
+    run_to_end(clean_booking_stream(spark, landing, DELIVERIES_PER_TRIGGER).writeStream.foreachBatch(store)
          .option("checkpointLocation", f"{root}/_checkpoint").trigger(availableNow=True).start())
 
 
