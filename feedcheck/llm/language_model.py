@@ -26,6 +26,7 @@ DISCOUNT, STRENGTH = 0.8, 20.0  # of the context restaurants
 ROOT_DISCOUNT, ROOT_STRENGTH = 0.6, 20.0
 PREFIX = np.uint64(16)  # lowest bits of a previous word's hash that tokens leave out: the rest names it within a bucket
 SWEEPS, BURN_IN = 4, 2
+PART_SIZE = 1 << 20  # previous words of buckets, about, that one task sums
 
 
 def _zip(x: np.ndarray) -> bytes:
@@ -238,14 +239,15 @@ def score_texts(documents: DataFrame, held_out: str, buckets: int | None = None)
 
     dishes = stored(texts.mapInArrow(_pack_dishes(buckets), _DISHES).groupBy("bucket").applyInArrow(_count, _DISHES), 0)
 
-    def totals() -> tuple[int, int, int]:
-        """Customers, known words and tables of all buckets."""
+    def totals() -> tuple[int, int, int, int]:
+        """Customers, known words, tables and previous words of all buckets."""
 
         def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for x in map(_Bucket.read, _rows(batches)):
-                yield pa.RecordBatch.from_pydict({"tokens": [int(x.counts.sum())], "words": [int((x.total > 0).sum())], "tables": [int(x.tables.sum())]})
+                yield pa.RecordBatch.from_pydict({"tokens": [int(x.counts.sum())], "words": [int((x.total > 0).sum())], "tables": [int(x.tables.sum())], "before": [len(x.before)]})
 
-        return tuple(n or 0 for n in dishes.mapInArrow(add, "tokens long, words long, tables long").agg(F.sum("tokens"), F.sum("words"), F.sum("tables")).first())
+        sums = dishes.mapInArrow(add, "tokens long, words long, tables long, before long")
+        return tuple(n or 0 for n in sums.agg(*(F.sum(name) for name in sums.columns)).first())
 
     def sweep(number: int, everywhere: int):
         def seat(own: pa.Table, sums: pa.Table) -> pa.Table:
@@ -261,14 +263,15 @@ def score_texts(documents: DataFrame, held_out: str, buckets: int | None = None)
         return own
 
     fitted_type = _DISHES + ", everywhere long, all_customers binary, all_tables binary"
-    tokens, known_words, everywhere = totals()
+    tokens, known_words, everywhere, before = totals()
+    parts = 1 + before // PART_SIZE
     for number in range(SWEEPS):
-        dishes = stored(dishes.groupBy("bucket").cogroup(_restaurants(dishes, buckets).groupBy("bucket")).applyInArrow(sweep(number, everywhere), _DISHES), number + 1)
+        dishes = stored(dishes.groupBy("bucket").cogroup(_restaurants(dishes, parts).groupBy("bucket")).applyInArrow(sweep(number, everywhere), _DISHES), number + 1)
         everywhere = totals()[2]
         _drop_old_shuffles(spark)
         if number >= BURN_IN:  # dishes with their restaurants and the number of all tables
             own = dishes.withColumn("everywhere", F.lit(everywhere).cast("long")).groupBy("bucket")
-            seated = own.cogroup(_restaurants(dishes, buckets).groupBy("bucket")).applyInArrow(attach, fitted_type)
+            seated = own.cogroup(_restaurants(dishes, parts).groupBy("bucket")).applyInArrow(attach, fitted_type)
             if number > BURN_IN:  # sweeps only change tables: the first one stored holds the rest for all
                 seated = seated.withColumns({k: F.lit(None).cast("binary") for k in ("words", "before", "keys", "counts", "all_customers")})
             seated.write.parquet(f"{folder}/fitted/sweep={number}")
@@ -313,5 +316,5 @@ def score_texts(documents: DataFrame, held_out: str, buckets: int | None = None)
         sums = [np.bincount(text, flat(name), n) for name in ("known", "base", "score")]
         return pa.table({"doc_id": home["doc_ids"].combine_chunks().flatten(), "held_out": home["held_out"].combine_chunks().flatten(), "n_tokens": home["lengths"].combine_chunks().flatten().cast(pa.int64()), "n_known": sums[0].astype(np.int64), "train_tokens": np.full(n, tokens), "base_score": sums[1], "score": sums[2]})
 
-    parts = packed.groupBy("bucket").cogroup(fitted.groupBy("bucket")).applyInArrow(score, f"slice long, texts array<int>, known array<int>, base array<double>, score array<float>, doc_ids array<{kind}>, held_out array<boolean>, lengths array<int>")
-    return parts.groupBy("slice").applyInArrow(gather, f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+    scored = packed.groupBy("bucket").cogroup(fitted.groupBy("bucket")).applyInArrow(score, f"slice long, texts array<int>, known array<int>, base array<double>, score array<float>, doc_ids array<{kind}>, held_out array<boolean>, lengths array<int>")
+    return scored.groupBy("slice").applyInArrow(gather, f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
