@@ -15,9 +15,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from feedcheck.llm.words import find_words, hash_words, mix, slices, spans_to_index
+from feedcheck.llm.words import find_words, hash_words, slices, spans_to_index
 
-SLOTS_BITS = 19  # size of the lookup tables; of sequences that share a slot, the most frequent one keeps it
 DISCOUNT = 0.75
 
 
@@ -77,24 +76,28 @@ def count_sequences(labelled: DataFrame, how: Spelling) -> pa.Table:
     return rows.groupBy("key").agg(F.sum("ordinary").alias("ordinary"), F.sum("marked").alias("marked")).orderBy("key").toArrow()
 
 
-def _slot(keys: np.ndarray) -> np.ndarray:
-    return (mix(keys.astype(np.uint64)) >> np.uint64(64 - SLOTS_BITS)).astype(np.int64)
+class _Lookup(NamedTuple):
+    """Values by sorted keys, and the one of all other keys."""
+
+    keys: np.ndarray
+    values: np.ndarray
+    other: float
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        if not len(self.keys):
+            return np.full((len(keys), self.values.shape[1]), self.other)
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return np.where((self.keys[at] == keys)[:, None], self.values[at], self.other)
 
 
 def _discounted(key: np.ndarray, counts: np.ndarray, size: int):
-    """Distinct keys, their discounted probability, the distinct contexts and the mass each leaves to the backoff."""
+    """Distinct keys, their discounted probability, the distinct contexts and the mass each leaves to the backoff, each key's context."""
     found, at = np.unique(key, return_inverse=True)
     n = np.bincount(at, counts)
     context, of = np.unique(found // size, return_inverse=True)
     total, kept = np.bincount(of, n), np.maximum(n - DISCOUNT, 0)
     spare = 1 - np.bincount(of, kept) / np.maximum(total, 1)
-    return found, kept / np.maximum(total[of], 1), context, np.where(total > 0, spare, 1), n, of
-
-
-def _table(keys: np.ndarray, values: np.ndarray, weight: np.ndarray, empty: float) -> np.ndarray:
-    out, by = np.full(1 << SLOTS_BITS, empty, np.float32), np.argsort(weight, kind="stable")
-    out[_slot(keys[by])] = values[by]
-    return out
+    return found, kept / np.maximum(total[of], 1), context, np.where(total > 0, spare, 1), of
 
 
 class LetterModels:
@@ -108,15 +111,14 @@ class LetterModels:
         below = np.zeros(1, np.int64)
         for k in range(1, order - 1):
             longer = np.unique(key % size ** (k + 1))  # a sequence counts once for each different symbol before it
-            found, kept, _, spare, _, of = _discounted(longer % size**k, np.ones(len(longer)), size)
+            found, kept, _, spare, of = _discounted(longer % size**k, np.ones(len(longer)), size)
             shared = kept + spare[of] * (shared[np.searchsorted(below, found % size ** (k - 1))] if k > 1 else 1 / size)
             below = found
-        self.shared = _table(below, shared, shared, 1 / size**2)
+        self.shared = _Lookup(below, shared[:, None], 1 / size**2)
         self.levels = []
         for k in (order - 1, order):
-            for counted in by_class:
-                found, kept, context, spare, n, of = _discounted(key % size**k, counted, size)
-                self.levels.append((_table(found, kept, n, 0), _table(context, spare, np.bincount(of, n), 1)))
+            found, kept, context, spare = zip(*(_discounted(key % size**k, counted, size)[:4] for counted in by_class))
+            self.levels.append((k, _Lookup(found[0], np.stack(kept, 1), 0), _Lookup(context[0], np.stack(spare, 1), 1)))
 
     def log_odds(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Sum over each span's letters of log P(letter, class 1) - log P(letter, class 0)."""
@@ -124,15 +126,12 @@ class LetterModels:
         keys, begin = _sequences(data, starts, ends, self.how)
         if not len(keys):
             return np.zeros(0)
-        slot = {k: _slot(keys % size**k) for k in (order - 1, order)}
-        context = {k: _slot(keys // size % size ** (k - 1)) for k in (order - 1, order)}
-        backoff, out = self.shared[_slot(keys % size ** (order - 2))], []
-        for y in (0, 1):
-            p = backoff
-            for k, (kept, spare) in zip((order - 1, order), self.levels[y::2], strict=True):
-                p = kept[slot[k]] + spare[context[k]] * p
-            out.append(np.log(np.maximum(p, 1e-12)))
-        return np.add.reduceat((out[1] - out[0]).astype(float), begin[:-1])
+        found, at = np.unique(keys, return_inverse=True)
+        p = self.shared.find(found % size ** (order - 2))
+        for k, kept, spare in self.levels:  # one column for each class
+            p = kept.find(found % size**k) + spare.find(found // size % size ** (k - 1)) * p
+        odds = np.log(np.maximum(p, 1e-12))
+        return np.add.reduceat((odds[:, 1] - odds[:, 0])[at], begin[:-1])
 
     def text_odds(self, texts: pa.Array, prior: float = 0.0, per_letter: bool = False, floor: float = -np.inf) -> np.ndarray:
         """Log-odds of each text, divided by its words (or letters) plus `prior`; 0 without words.
