@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -83,6 +84,12 @@ class _CachedTokenizer:
         return ids, begin
 
 
+@lru_cache(1)
+def _load_tokenizer(file_text: str, end_id: int) -> _CachedTokenizer:
+    """One for all tasks of a Python process: a new one for each task lets its memory grow."""
+    return _CachedTokenizer(file_text, end_id)
+
+
 def split_lengths(lengths: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Owner, start and length of the pieces of each length: powers of two up to `longest`, longer ones first."""
     powers = 2 ** np.arange(longest.bit_length() - 1, -1, -1)
@@ -108,7 +115,7 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, end_id: int, longe
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # each task keeps to its own core
-        tokenizer = _CachedTokenizer(shared.value, end_id)
+        tokenizer = _load_tokenizer(shared.value, end_id)
         for batch in slices(batches, "text"):
             ids, begin = tokenizer.encode(batch.column("text"))
             lengths = np.diff(begin)
