@@ -1,4 +1,5 @@
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
@@ -111,3 +112,9 @@ def test_plan_size_grows_linearly_with_rules(spark):
         rules = [R.custom_rule(f"S{i}", "v", lambda c: c == "x", "bad") for i in range(n)]
         sizes.append(len(validate(df, rules).data._jdf.queryExecution().optimizedPlan().toString()))
     assert sizes[2] < 3 * sizes[1] < 9 * sizes[0]
+
+
+def test_generated_code_is_short_enough_to_be_compiled(spark, capsys):
+    cleansing.check_bookings(booking_rows(spark, [GOOD])).data.explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8_000  # bytes; the JVM interprets longer methods
