@@ -153,16 +153,20 @@ def distinct_bookings_per_day_frame(current: DataFrame) -> DataFrame:
 
 
 def duplicate_booking_audit_frame(clean: DataFrame) -> DataFrame:
-    """Booking ids with more than one clean row: deliveries, versions and exact copies."""
-    version = F.struct(*BOOKING_VERSION)
-    return (clean.groupBy("booking_id").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.countDistinct("extraction_date").alias("deliveries"),
-        F.countDistinct(version).alias("distinct_versions"),
-        F.countDistinct(F.struct(*BOOKING_VERSION, "extraction_date")).alias("distinct_rows"),
-    ).where(F.col("rows") > 1)
-        .select("booking_id", "rows", "deliveries", "distinct_versions",
-                (F.col("rows") - F.col("distinct_rows")).alias("exact_copies")))
+    """Booking ids with more than one clean row: deliveries, versions and exact copies.
+
+    Copies are merged first. Of the distinct rows, the first of each version and of each delivery counts for it.
+    """
+    distinct = clean.groupBy("booking_id", *BOOKING_VERSION, "extraction_date").agg(F.count(F.lit(1)).alias("n")).repartition("booking_id")
+    by_version = Window.partitionBy("booking_id", *BOOKING_VERSION).orderBy("extraction_date")
+    by_delivery = Window.partitionBy("booking_id", "extraction_date").orderBy(*BOOKING_VERSION)
+    marked = distinct.select("booking_id", "n", F.row_number().over(by_version).alias("in_version"), F.row_number().over(by_delivery).alias("in_delivery"))
+    return (marked.groupBy("booking_id").agg(
+        F.sum("n").alias("rows"),
+        F.count_if(F.col("in_delivery") == 1).alias("deliveries"),
+        F.count_if(F.col("in_version") == 1).alias("distinct_versions"),
+        (F.sum("n") - F.count(F.lit(1))).alias("exact_copies"),
+    ).where(F.col("rows") > 1))
 
 
 def exact_duplicate_rows_frame(feed: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from feedcheck.plans import cleansing, csv_job, maintenance
+from feedcheck.plans import cleansing, csv_job, history, maintenance
 from feedcheck.sources import storage
 from feedcheck.sources.schemas import BOOKING_FIELDS, CLEAN_BOOKINGS, CLEAN_CANCELLATIONS, ERRORS, FLAT_BOOKINGS
 
@@ -130,3 +130,8 @@ def test_csv_files_to_reports(spark, out_dir):
         published = csv_job.publish_reports(spark, f"{paths[2]}/flat/data", f"{out_dir}/reports", "overwrite")
         free, cheap = "1000,free,2024-03-30T00:00:00.000Z", "1001,cheap,2024-03-29T12:00:00.000Z"
         assert sorted(map(tuple, published.collect())) == sorted([(DAY, "bookings_per_day", "2024-02-20,2"), (DAY, "bookings_per_day", "2024-02-21,1"), (NEXT, "bookings_per_day", "2024-02-21,1"), *[(DAY, "cancellable_bookings", x) for x in (free, free, cheap)]])
+
+
+def test_duplicate_audit_shuffles_each_row_once_only(spark, small_tables, capsys):
+    history.duplicate_booking_audit(spark, small_tables).explain()
+    assert "Expand" not in capsys.readouterr().out  # which would shuffle a copy of every row for each distinct count
