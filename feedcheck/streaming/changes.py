@@ -1,66 +1,42 @@
 """Notices of changed trips: a re-sent booking with other dates or another route, found while deliveries stream in.
 
-Spark's keyed state remembers, per booking, the version of its latest delivery and of the one before that. It lives in
-the checkpoint, so it outlasts restarts and has no time limit.
+Each batch stores the booking versions that it brought and compares them with those that earlier batches stored. So what
+is known about a booking outlasts restarts and has no time limit.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from feedcheck.plans.history import BOOKING_VERSION
+from feedcheck.sources import storage
 from feedcheck.streaming.deliveries import DELIVERIES_PER_TRIGGER, clean_booking_stream, run_to_end
 
 TRIP_FIELDS = ("arrival_date", "departure_date", "source", "destination")
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"  # keyed state needs this store
-
-# Times travel as microseconds: Python's own times would depend on the worker's time zone.
-_KINDS = {c: "long" if c.endswith("_date") else "string" for c in BOOKING_VERSION}
-_STATE = ", ".join(["delivery string", *(f"{age}_{c} {kind}" for age in ("new", "old") for c, kind in _KINDS.items())])
-_NOTICE = ", ".join(["booking_id long, extraction_date string, changed_fields string",
-                     *(f"{age}_{c} {_KINDS[c]}" for c in TRIP_FIELDS for age in ("old", "new"))])
-_NoticeRow = Row(*(field.split()[0] for field in _NOTICE.split(", ")))
-
-
-def _notice(old: tuple | None, new: tuple | None) -> tuple:
-    """The changed fields, then old and new value of each trip field; without changed fields, nothing to tell."""
-    if old is None or new is None:
-        return ("",) + (None,) * (2 * len(TRIP_FIELDS))
-    pairs = [(old[i], new[i]) for i in map(BOOKING_VERSION.index, TRIP_FIELDS)]
-    return (",".join(c for c, (a, b) in zip(TRIP_FIELDS, pairs) if a != b), *(x for pair in pairs for x in pair))
-
-
-class _TripChanges(StatefulProcessor):
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.known = handle.getValueState("known", _STATE)
-
-    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: object) -> Iterator[Row]:
-        delivered: dict[str, tuple] = {}
-        for row in rows:
-            version = tuple(row[c] for c in BOOKING_VERSION)
-            delivered[row.extraction_date] = max(version, delivered.get(row.extraction_date, version))
-        day, new, old = "", None, None
-        if self.known.exists():
-            day, *values = self.known.get()
-            new, old = tuple(values[:len(BOOKING_VERSION)]), tuple(values[len(BOOKING_VERSION):])
-            old = None if old[0] is None else old
-        for date, version in sorted(delivered.items()):
-            if date < day:
-                continue
-            told = _notice(old, new) if date == day else _notice(None, None)
-            old, new, day = (old, max(new, version), day) if date == day else (new, version, date)
-            notice = _notice(old, new)
-            if notice != told and (notice[0] or told[0]):
-                yield _NoticeRow(key[0], date, *notice)
-        self.known.update((day, *new, *(old or (None,) * len(BOOKING_VERSION))))
-
-    def close(self) -> None:
-        pass
+
+
+def changed_fields(old: str, new: str) -> Column:
+    """Names of the trip fields in which two versions differ; empty if one of them is missing."""
+    return F.concat_ws(",", *[F.when(F.col(f"{old}.{c}") != F.col(f"{new}.{c}"), c) for c in TRIP_FIELDS])
+
+
+def new_versions(delivered: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    """Booking versions that `delivered` adds to the `earlier` ones, each with the version of the delivery before.
+
+    `told` is the version of the same delivery as far as it was known. Rows older than a booking's latest known delivery
+    are passed over.
+    """
+    keys, version = ["booking_id", "extraction_date"], F.struct(*BOOKING_VERSION)
+    rows = delivered.groupBy(*keys).agg(F.max(version).alias("version")).withColumn("told", F.when(F.lit(False), F.col("version")))
+    if earlier is not None:
+        rows = rows.unionByName(earlier.select(*keys, "version", F.col("version").alias("told")))
+    booking = Window.partitionBy("booking_id")
+    rows = rows.repartition("booking_id").groupBy(*keys).agg(F.max("version").alias("version"), F.max("told").alias("told"))
+    rows = rows.withColumn("last", F.max(F.when(F.col("told").isNotNull(), F.col("extraction_date"))).over(booking))
+    rows = rows.withColumn("version", F.when(F.col("extraction_date") < F.col("last"), F.col("told")).otherwise(F.col("version")))
+    rows = rows.where("version is not null").withColumn("previous", F.lag("version").over(booking.orderBy("extraction_date")))
+    return rows.where("told is null or told <> version").drop("last")
 
 
 def trip_changes_stream(spark: SparkSession, landing: str, root: str, files_per_trigger: int = DELIVERIES_PER_TRIGGER) -> None:
@@ -71,21 +47,21 @@ def trip_changes_stream(spark: SparkSession, landing: str, root: str, files_per_
     Deliveries must arrive in date order: rows older than a booking's latest delivery are passed over, and so
     are rows without a delivery date.
     """
-    clean = clean_booking_stream(spark, landing, files_per_trigger).where("extraction_date is not null")
-    versions = clean.select("booking_id", "extraction_date", *(F.unix_micros(c).alias(c) if kind == "long" else F.col(c) for c, kind in _KINDS.items()))
-    found = versions.groupBy("booking_id").transformWithState(_TripChanges(), _NOTICE, outputMode="Update", timeMode="None")
-    times = {f"{age}_{c}": F.timestamp_micros(f"{age}_{c}") for c in TRIP_FIELDS if _KINDS[c] == "long" for age in ("old", "new")}
+    versions = f"{root}/versions"
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumns(times).write.mode("overwrite").parquet(f"{root}/notices/batch={batch_id}")
-
-    before = spark.conf.get(STATE_STORE)
-    spark.conf.set(STATE_STORE, ROCKSDB)
-    try:
-        run_to_end(found.writeStream.outputMode("update").foreachBatch(store)
-                   .option("checkpointLocation", f"{root}/_checkpoint").trigger(availableNow=True).start())
-    finally:
-        spark.conf.set(STATE_STORE, before)
+        known = None
+        if storage.list_dirs(spark, versions):
+            known = spark.read.option("basePath", versions).parquet(versions).where(F.col("batch") < batch_id)
+        new_versions(batch, known).write.mode("overwrite").parquet(f"{versions}/batch={batch_id}")
+        found = spark.read.parquet(f"{versions}/batch={batch_id}").withColumn("changed_fields", changed_fields("previous", "version"))
+        corrected = (changed_fields("told", "version") != "") & (changed_fields("previous", "told") != "")
+        news = (F.col("changed_fields") != "") & (F.col("told").isNull() | (changed_fields("told", "version") != ""))
+        values = [F.col(f"{side}.{c}").alias(f"{age}_{c}") for c in TRIP_FIELDS for age, side in (("old", "previous"), ("new", "version"))]
+        found.where(news | corrected).select("booking_id", "extraction_date", "changed_fields", *values).write.mode("overwrite").parquet(f"{root}/notices/batch={batch_id}")
+
+    clean = clean_booking_stream(spark, landing, files_per_trigger).where("extraction_date is not null")
+    run_to_end(clean.writeStream.foreachBatch(store).option("checkpointLocation", f"{root}/_checkpoint").trigger(availableNow=True).start())
 
 
 def trip_changes(spark: SparkSession, root: str) -> DataFrame:

@@ -65,3 +65,9 @@ def test_many_small_batches_agree_with_the_whole_table(spark, small_tables, out_
     got = {(r.booking_id, r.extraction_date): tuple([r[f"{age}_{c}"] for c in ("departure_date", "arrival_date", "source", "destination")] for age in ("old", "new"))
            for r in changes.trip_changes(spark, f"{out_dir}/out").collect()}
     assert want and got == want
+
+
+def test_versions_are_compared_without_python_for_each_booking(spark, capsys):
+    rows = spark.createDataFrame([booking(0, "2023-05-02")], FEED)
+    changes.new_versions(cleansing.check_bookings(rows).data, None).explain()
+    assert "Python" not in capsys.readouterr().out
