@@ -195,3 +195,11 @@ def test_urls(spark):
     rows = url_filter.apply_rules(spark.createDataFrame([(i, u) for i, u in enumerate(urls)], "page_id long, url string"), rules)
     found = [(r.host, r.path, r.rule) for r in sorted(url_filter.judge_urls(rows, url_filter.fit(rows)).collect())]
     assert found == [("a.bad.org", "/x/1", "bad.org/x/"), ("bad.org", "/y", "org/"), ("notbad.org", "/x/", "org/"), ("org", "", None), ("", "", None), ("", "", None), ("e.com", "/p", None)]
+
+
+def test_ngrams_of_many_documents_name_no_groups_for_others(spark):
+    """Counted over every document: the last one decides."""
+    for n in (similar_documents.FREQUENT - 1, similar_documents.FREQUENT):
+        nodes = spark.createDataFrame([(i, (i, i), [7, 1_000 + 2 * i, 1_001 + 2 * i]) for i in range(n)], "node long, row struct<doc_id:long,row_key:long>, first array<long>")
+        keys = [r.keys for r in similar_documents._name_groups(nodes).collect()]
+        assert len(keys) == n and all((7 in k) == (n < similar_documents.FREQUENT) and len(k) >= 2 for k in keys)
