@@ -203,3 +203,21 @@ def test_ngrams_of_many_documents_name_no_groups_for_others(spark):
         nodes = spark.createDataFrame([(i, (i, i), [7, 1_000 + 2 * i, 1_001 + 2 * i]) for i in range(n)], "node long, row struct<doc_id:long,row_key:long>, first array<long>")
         keys = [r.keys for r in similar_documents._name_groups(nodes).collect()]
         assert len(keys) == n and all((7 in k) == (n < similar_documents.FREQUENT) and len(k) >= 2 for k in keys)
+
+
+def test_nodes_that_share_many_keys_meet_in_few_groups(spark):
+    """Each node lacks one of twelve keys, so that every key names almost the same large group."""
+    keys = {i: {k for k in range(12) if k != i % 12} for i in range(similar_documents.LARGE + 100)}
+    rows = [(k, i, i, (i, i)) for i, own in keys.items() for k in own] + [(50, 1, 1, (1, 1)), (50, 900, 900, (900, 900))]
+    members = spark.createDataFrame(rows, "key long, node long, group long, row struct<doc_id:long,row_key:long>")
+    left = [(r.key, r.node) for r in similar_documents._merge_large_groups(members).collect()]
+    met = {i: {k for k, node in left if node == i} for i in [*keys, 900]}
+    assert len(left) <= 3 * len(keys) and all(met[i] & met[j] for i in keys for j in keys) and met[1] & met[900]
+
+
+def test_sets_of_one_side_are_not_compared():
+    a, b = np.arange(100, dtype=np.uint64), np.arange(200, 300, dtype=np.uint64)
+    sets, groups = [a, a[:90], a[:85], b, b[:90]], np.arange(5)
+    ends, group = similar_documents.link_sets(sets, groups, 80)
+    assert ends.tolist() == [0, 1, 2, 3, 4] and len(set(group[:3])) == len(set(group[3:])) == 1 and group[0] != group[3]
+    assert similar_documents.link_sets(sets, groups, 80, np.array([0, 0, 1, 1, 1]))[0].tolist() == [0, 1, 2]
