@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from feedcheck.functions.timestamps import utc_date
 from feedcheck.plans import history
-from feedcheck.sources import feeds
+from feedcheck.sources import feeds, storage
 
 HORIZON_DAYS = 28
 FORECAST_SCHEMA = "destination string, date date, forecast double, trained_days int"
@@ -107,12 +107,17 @@ def daily_bookings_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cancellation_type_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Predicted cancellation label for current bookings whose terms have not arrived."""
+    """Predicted cancellation label for current bookings whose terms have not arrived.
+
+    Training reads the features many times, so they are stored first.
+    """
     current = history.current_frame(spark, tables_dir)
     terms = history.current_terms_frame(history._clean_terms(spark, tables_dir))
     flat_current = history.flat_bookings_current_frame(current, terms)
     has_terms = terms.select("booking_id", F.lit(True).alias("has_terms"))
-    features = model_features(flat_current).join(has_terms, "booking_id", "left")
+    stored = storage.new_run_dir(spark, "cancellation_type_model")
+    model_features(flat_current).join(has_terms, "booking_id", "left").write.parquet(stored)
+    features = spark.read.parquet(stored)
     with_terms = features.where(F.col("has_terms")).drop("has_terms")
     without = features.where(F.col("has_terms").isNull()).drop("has_terms")
     return predict_labels(without, with_terms)

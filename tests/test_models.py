@@ -37,3 +37,8 @@ def test_label_model_beats_majority_on_held_out_rows(spark):
     accuracy = predicted.where(F.col("predicted_type") == F.col("cancellation_type")).count() / test.count()
     majority = test.groupBy("cancellation_type").count().agg(F.max("count")).first()[0] / test.count()
     assert accuracy > majority + 0.3
+
+
+def test_label_model_reads_stored_features(spark, small_tables):
+    files = models.cancellation_type_model(spark, small_tables).inputFiles()
+    assert files and all("/cancellation_type_model-" in file for file in files)
