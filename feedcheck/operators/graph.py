@@ -47,7 +47,7 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float
     Iterates to an L1 change below ``tolerance`` and raises if that takes over ``max_iterations``. Two scalars per iteration (mass held by sinks,
     change) come back to the driver; the ranks stay distributed.
     """
-    weights = edges.groupBy("src", "dst").agg(F.sum("w").alias("w"))
+    weights = edges.groupBy("src", "dst").agg(F.sum("w").alias("w")).checkpoint()  # the edges may be costly and are needed several times
     out = weights.groupBy("src").agg(F.sum("w").alias("out"))
     nodes = weights.select(F.col("src").alias("node")).union(weights.select(F.col("dst").alias("node"))).distinct()
     n = nodes.count()

@@ -19,7 +19,7 @@ def route_edges(current: DataFrame) -> DataFrame:
 
 
 def route_components_frame(current: DataFrame) -> DataFrame:
-    labels = connected_components(route_edges(current).select("src", "dst"))
+    labels = connected_components(route_edges(current).select("src", "dst").checkpoint())
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "component").select(F.col("node").alias("code"), "component", "size")
 

@@ -82,3 +82,16 @@ def test_pagerank_against_dense_power_iteration(spark):
     assert abs(sum(got.values()) - 1) < 1e-9
     for node in nodes:
         assert abs(got[node] - r[idx[node]]) < 1e-9
+
+
+def test_pagerank_computes_its_edges_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def weight(w):
+        computed.add(1)
+        return w
+
+    edges = spark.createDataFrame([("A", "B", 2), ("B", "A", 1), ("B", "C", 1)], "src string, dst string, w long")
+    assert weighted_pagerank(edges.withColumn("w", weight("w"))).count() == 3
+    assert computed.value == 3
