@@ -30,7 +30,8 @@ TIMESTAMPS = [
     ("2024-06-31", None), ("2024-13-01", None), ("0000-00-00 00:00:00", None), ("31.06.2024", None),
     ("24/06/2024", None), ("soon", None), ("TBD", None), ("-2147483648", None), ("", None), (None, None),
     ("12023-08-04", None), ("2023-08-04 11:48:60", None), ("2023-08-04 11:48:26 UTC", None),
-    ("2024-02-30 00:00:00.000", None),
+    ("2024-02-30 00:00:00.000", None), ("-2023-08-04 11:48:26.12", None), ("+2023-08-04 11:48:26.12", None),
+    ("12023-08-04 11:48:26.12", None), ("2023-08-04 11:48:26.12N", None),
 ]
 
 
