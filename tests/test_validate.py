@@ -118,3 +118,18 @@ def test_generated_code_is_short_enough_to_be_compiled(spark, capsys):
     cleansing.check_bookings(booking_rows(spark, [GOOD])).data.explain("codegen")
     sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
     assert sizes and max(sizes) < 8_000  # bytes; the JVM interprets longer methods
+
+
+def test_conversions_that_follow_one_another_share_a_projection(spark):
+    rows = spark.createDataFrame([("2024-01-02", "2024-01-03", "x"), ("x", "2024-01-03", "y")], "a string, b string, c string").withColumn("rowKey", F.lit(1))
+    frame = {n: validate(rows, [R.parse_timestamp(c) for c in "abc"[:n]]).frame for n in (1, 3)}
+    steps = {n: df._jdf.queryExecution().optimizedPlan().toString().count("Project [") for n, df in frame.items()}
+    assert steps[1] == steps[3]
+    assert [(r._error.fieldName, r._error.fieldValue) for r in frame[3].collect()] == [("c", "x"), ("a", "x")]
+
+
+def test_a_column_converted_twice_is_judged_after_each_conversion(spark):
+    rows = spark.createDataFrame([("70000",), ("x",), ("7",)], "a string").withColumn("rowKey", F.lit(1))
+    checked = validate(rows, [R.checked_cast("a", "long"), R.checked_cast("a", "short", source_is_text=False)])
+    assert [r.a for r in checked.data.collect()] == [7]
+    assert sorted(r.error for r in checked.errors.collect()) == ["Unable to cast 70000 to short", "Unable to cast x to long"]
