@@ -98,3 +98,9 @@ def test_a_line_with_many_quoted_cells_is_split(spark):
     line = ",".join(['"a,b"'] * 20_000)
     cells = spark.createDataFrame([(line,), ('x,"1,\x01",\x01,"open,',)], "line string").select(split_cells("line")).collect()
     assert cells[0][0] == ['"a,b"'] * 20_000 and cells[1][0] == ["x", '"1,\x01"', "\x01", '"open,']
+
+
+def test_a_scan_that_keeps_most_slots_busy_is_not_shuffled(spark):
+    slots = spark.sparkContext.defaultParallelism
+    for parts, after in ((slots - 1, slots - 1), (1, slots)):
+        assert feeds.spread_small_scan(spark.range(0, 100, 1, parts)).rdd.getNumPartitions() == after
