@@ -36,9 +36,10 @@ def approx_distinct_per_day_frame(clean: DataFrame) -> DataFrame:
     exact count for days small enough that a single hash collision would matter.
 
     The exact pass reads only rows of small days (a semi-join on a broadcast list of days,
-    bounded by the calendar), so its cost is bounded by EXACT_BELOW per day.
+    bounded by the calendar), so its cost is bounded by EXACT_BELOW per day. Days and ids are stored
+    in between, since cleansing the rows twice would cost far more.
     """
-    days = clean.select(utc_day_text(F.col("booking_date")).alias("date"), "booking_id")
+    days = clean.select(utc_day_text(F.col("booking_date")).alias("date"), "booking_id").checkpoint()
     sketched = days.groupBy("date").agg(F.approx_count_distinct("booking_id", DISTINCT_RSD).alias("estimate"))
     small = sketched.where(F.col("estimate") < EXACT_BELOW).select("date")
     exact = (days.join(F.broadcast(small), "date", "left_semi").groupBy("date")

@@ -95,3 +95,10 @@ def test_pagerank_computes_its_edges_once(spark):
     edges = spark.createDataFrame([("A", "B", 2), ("B", "A", 1), ("B", "C", 1)], "src string, dst string, w long")
     assert weighted_pagerank(edges.withColumn("w", weight("w"))).count() == 3
     assert computed.value == 3
+
+
+def test_distinct_bookings_are_estimated_from_rows_computed_once(spark):
+    clean = spark.range(10).select(F.col("id").alias("booking_id"), F.timestamp_seconds(F.col("id") * 40_000).alias("booking_date"))
+    counts = approx.approx_distinct_per_day_frame(clean)
+    assert "Range (" not in counts._jdf.queryExecution().executedPlan().toString()
+    assert sum(r.approx_bookings for r in counts.collect()) == 10
