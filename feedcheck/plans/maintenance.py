@@ -78,7 +78,7 @@ def purge_finished_trips(spark: SparkSession, root: str, cutoff: str) -> DataFra
             dates = {r[0] for r in rows.join(ids, "booking_id", "left_semi").select("extraction_date").distinct().collect()}
             return rows.where(F.col("extraction_date").isin(*dates)).join(ids, "booking_id", "left_anti").select(*schema.fieldNames()), dates
 
-        _replace_dates(spark, path, f"{journal}/{name}", schema, remaining, lambda rows, dates: storage.write_dates(rows, path, dates, overwrite=True))
+        _replace_dates(spark, path, f"{journal}/{name}", schema, remaining, lambda rows, dates: storage.write_dates(rows, path, dates, overwrite=True, arranged=True))
     after = counts().withColumnRenamed("rows", "left")
     storage.touch(spark, f"{journal}/_DONE")
     return before.join(after, ["output", "extraction_date"], "left").select("output", "extraction_date", F.col("rows").alias("rows_before"), F.coalesce("left", F.lit(0)).alias("rows_after"))

@@ -5,6 +5,7 @@ import pathlib
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from feedcheck.plans import cleansing, csv_job, history, maintenance
 from feedcheck.sources import storage
@@ -135,3 +136,11 @@ def test_csv_files_to_reports(spark, out_dir):
 def test_duplicate_audit_shuffles_each_row_once_only(spark, small_tables, capsys):
     history.duplicate_booking_audit(spark, small_tables).explain()
     assert "Expand" not in capsys.readouterr().out  # which would shuffle a copy of every row for each distinct count
+
+
+def test_arranged_rows_are_stored_without_a_shuffle(spark, out_dir):
+    rows = spark.range(0, 8, 1, 2).select("id", F.lit("2024-01-01").alias("extraction_date"))
+    for arranged, files in ((True, 2), (False, 1)):
+        storage.write_by_date(rows, f"{out_dir}/{arranged}", arranged=arranged)
+        assert len(storage.data_files(spark, storage.date_dir(f"{out_dir}/{arranged}", "2024-01-01"))) == files
+        assert spark.read.parquet(f"{out_dir}/{arranged}").count() == 8
