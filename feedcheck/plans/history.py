@@ -170,9 +170,12 @@ def duplicate_booking_audit_frame(clean: DataFrame) -> DataFrame:
 
 
 def exact_duplicate_rows_frame(feed: DataFrame) -> DataFrame:
-    """Delivered rows identical in all seven columns (NULL matches NULL) that occur twice or more."""
+    """Delivered rows identical in all seven columns (NULL matches NULL) that occur twice or more.
+
+    Hardly any rows are equal, so each is shuffled before counting, to as many tasks as bound what one must remember.
+    """
     cols = list(BOOKING_COLUMNS) + ["extraction_date"]
-    return (feed.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2))
+    return (feed.repartition(feeds.tasks_for(feed), *cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2))
 
 
 def orphan_cancellation_audit_frame(clean: DataFrame, clean_terms: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from feedcheck.plans import cleansing, history, quality, timelines
+from feedcheck.sources import feeds
 from feedcheck.sources.schemas import BOOKING_FIELDS, CLEAN_BOOKINGS, CLEAN_CANCELLATIONS
 
 T = dt.datetime
@@ -55,3 +56,10 @@ def test_format_profile(spark):
     rows = spark.createDataFrame([("A1", None), ("B2", None), ("B2", "a"), ("", "a"), (None, "a"), ("é\n", None)], "id string, failed string")
     found = quality.format_profile_frame(rows, {"id": "a"}, F.col("failed"))
     assert sorted(map(tuple, found.collect())) == sorted([("id", "A9", 3, 2, "A1", 1), ("id", "", 1, 1, "", 1), ("id", "null", 1, 0, None, 1), ("id", "é\n", 1, 1, "é\n", 0)])
+
+
+def test_counting_takes_more_tasks_for_more_rows(spark, monkeypatch):
+    monkeypatch.setattr(feeds, "ROWS_PER_TASK", 20)
+    rows = spark.range(600).selectExpr(*[f"cast(id % 599 as string) {c}" for c in [*BOOKING_FIELDS, "extraction_date"]])
+    repeated = history.exact_duplicate_rows_frame(rows)
+    assert repeated.rdd.getNumPartitions() == 30 and [(r.booking_id, r.copies) for r in repeated.collect()] == [("0", 2)]
