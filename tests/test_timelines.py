@@ -63,3 +63,11 @@ def test_counting_takes_more_tasks_for_more_rows(spark, monkeypatch):
     rows = spark.range(600).selectExpr(*[f"cast(id % 599 as string) {c}" for c in [*BOOKING_FIELDS, "extraction_date"]])
     repeated = history.exact_duplicate_rows_frame(rows)
     assert repeated.rdd.getNumPartitions() == 30 and [(r.booking_id, r.copies) for r in repeated.collect()] == [("0", 2)]
+
+
+def test_format_profile_takes_more_tasks_for_more_rows(spark, monkeypatch):
+    monkeypatch.setattr(feeds, "ROWS_PER_TASK", 20)
+    rows = spark.range(600).selectExpr("cast(id % 599 as string) id", "cast(null as string) failed")
+    profile = quality.format_profile_frame(rows, {"id": "a"}, F.col("failed"))
+    assert sorted((r.format, r.rows, r.distinct_values) for r in profile.collect()) == [("9", 11, 10), ("99", 90, 90), ("999", 499, 499)]
+    assert profile._jdf.queryExecution().toString().count(", 30), REPARTITION_BY_NUM") >= 2
