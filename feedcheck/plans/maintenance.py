@@ -9,6 +9,7 @@ from __future__ import annotations
 import json
 import math
 from collections.abc import Callable
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,12 +44,12 @@ def _once(spark: SparkSession, path: str, make: Callable[[], DataFrame]) -> Data
 
 
 def _replace_dates(spark: SparkSession, root: str, staging: str, schema: T.StructType, make: Callable[[], tuple[DataFrame, set[str]]],
-                   write: Callable[[DataFrame, set[str]], None]) -> None:
+                   write: Callable[[DataFrame, set[str]], None], arranged: bool = False) -> None:
     marker = f"{staging}/_DATES"
     if not storage.path_exists(spark, marker):
         rows, dates = make()
         if dates:
-            storage.write_by_date(rows, f"{staging}/rows", "overwrite")
+            storage.write_by_date(rows, f"{staging}/rows", "overwrite", arranged)
         storage.touch(spark, marker, json.dumps(sorted(dates)))
     if dates := set(json.loads(storage.read_marker(spark, marker))):
         write(storage.read_dated(spark, f"{staging}/rows", schema), dates)
@@ -84,6 +85,14 @@ def purge_finished_trips(spark: SparkSession, root: str, cutoff: str) -> DataFra
     return before.join(after, ["output", "extraction_date"], "left").select("output", "extraction_date", F.col("rows").alias("rows_before"), F.coalesce("left", F.lit(0)).alias("rows_after"))
 
 
+def _one_task_per_file(rows: DataFrame, files: dict[str, int]) -> DataFrame:
+    """The rows of these dates, partitioned so that each task writes one file: it sorts no more rows than fit there."""
+    first = dict(zip(files, accumulate(files.values(), initial=0)))
+    look_up = lambda numbers: F.create_map(*[F.lit(x) for item in numbers.items() for x in item])[F.col("extraction_date")]
+    file = look_up(first) + F.pmod(F.hash(*rows.columns), look_up(files))
+    return rows.repartitionById(sum(files.values()), file)
+
+
 def compact_dates(spark: SparkSession, root: str, schema: T.StructType, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Merge each date's files into as few as files of `target_bytes` allow; returns extraction_date, rows, files.
 
@@ -100,16 +109,16 @@ def compact_dates(spark: SparkSession, root: str, schema: T.StructType, target_b
 
     def scattered() -> tuple[DataFrame, set[str]]:
         dates = {date for date, files in sizes.items() if len(files) > wanted[date]}
-        return storage.read_dated(spark, root, schema).where(F.col("extraction_date").isin(*dates)), dates
+        rows = storage.read_dated(spark, root, schema).where(F.col("extraction_date").isin(*dates))
+        return _one_task_per_file(rows, {date: wanted[date] for date in sorted(dates)}) if dates else rows, dates
 
     def write(rows: DataFrame, dates: set[str]) -> None:
         stored = dates & set(storage.stored_dates(spark, root))  # a stop while files are swapped can leave a date out
         if digest(rows, stored) != digest(storage.read_dated(spark, root, schema), stored):
             raise RuntimeError(f"rows under {root} have changed since they were staged; nothing was replaced")
-        files = F.create_map(*[F.lit(x) for date in sorted(dates) for x in (date, wanted.get(date, 1))])[F.col("extraction_date")]
-        storage.replace_dates(rows.repartition(sum(wanted.get(date, 1) for date in dates), "extraction_date", F.pmod(F.hash(*schema.fieldNames()), files)), root)
+        storage.replace_dates(_one_task_per_file(rows, {date: wanted.get(date, 1) for date in sorted(dates)}), root)
 
-    _replace_dates(spark, root, journal, schema, scattered, write)
+    _replace_dates(spark, root, journal, schema, scattered, write, arranged=True)
     storage.touch(spark, f"{journal}/_DONE")
     files = [(date, len(storage.data_files(spark, storage.date_dir(root, date)))) for date in storage.stored_dates(spark, root)]
     counts = storage.read_dated(spark, root, schema).groupBy("extraction_date").agg(F.count(F.lit(1)).alias("rows"))

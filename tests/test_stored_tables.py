@@ -102,6 +102,13 @@ def test_compaction_keeps_rows(spark, out_dir):
         assert read() == before
 
 
+def test_compaction_writes_each_file_in_a_task_of_its_own(spark):
+    dates = {f"2024-03-{day:02}": 1 + day % 3 for day in range(1, 31)}
+    rows = spark.range(3000).selectExpr("id", "format_string('2024-03-%02d', 1 + id % 30) as extraction_date")
+    tasks = maintenance._one_task_per_file(rows, dates).groupBy(F.spark_partition_id().alias("task")).agg(F.collect_set("extraction_date").alias("dates")).collect()
+    assert len(tasks) == sum(dates.values()) and Counter(date for r in tasks for date in r.dates) == Counter(dates) and {len(r.dates) for r in tasks} == {1}
+
+
 def test_csv_files_to_reports(spark, out_dir):
     header = {"bookings": "any,header,with,six,cells,here", "terms": "bookingid,cancellation_type,enddate"}
     lines = {
