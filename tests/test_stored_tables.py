@@ -62,6 +62,15 @@ def test_second_validation_hands_on_earlier_errors(spark, out_dir):
     assert (new.fieldName, new.error) == ("destination", "Unknown Airport Code: OSL")
 
 
+def test_dates_of_a_delivery_are_read_from_one_copy_of_the_validated_rows(spark, capsys):
+    checked = cleansing.check_bookings(delivered(spark, ("1", "HEL", DAY), ("3", "x", NEXT))).persist()
+    dates = cleansing.delivered_dates(checked)
+    dates.explain()
+    assert capsys.readouterr().out.count("InMemoryRelation") == 1
+    assert sorted(r[0] for r in dates.collect()) == [DAY, NEXT]
+    checked.unpersist()
+
+
 def _tables(spark, root):
     row = lambda i, back, day: (i, T(2024, 1, 5), back, T(2024, 1, 9), "BRE", "HEL", i, day)
     bookings = [row(1, T(2024, 2, 1), DAY), row(1, T(2024, 1, 20), NEXT), row(2, T(2024, 1, 20), DAY), row(2, T(2024, 2, 2), NEXT), row(3, T(2024, 1, 30), NEXT)]
