@@ -68,21 +68,30 @@ def purge_finished_trips(spark: SparkSession, root: str, cutoff: str) -> DataFra
         current = history.current_bookings_frame(storage.read_dated(spark, *tables["bookings_data"]))
         return current.where(F.col("arrival_date") < F.to_timestamp(F.lit(f"{cutoff}+00:00"))).select("booking_id")
 
-    def counts() -> DataFrame:
-        each = [storage.read_dated(spark, *table).groupBy("extraction_date").count().withColumn("output", F.lit(name)) for name, table in tables.items()]
-        return union_errors(*each).select("output", "extraction_date", F.col("count").alias("rows"))
-
-    before, ids = _once(spark, f"{journal}/before", counts), _once(spark, f"{journal}/expired", expired)
+    ids, before, after = _once(spark, f"{journal}/expired", expired), [], []
     for name, (path, schema) in tables.items():
+        def counts() -> DataFrame:
+            """Rows of each date, and how many of them expire."""
+            marked = storage.read_dated(spark, path, schema).join(ids.withColumn("expired", F.lit(True)), "booking_id", "left")
+            return marked.groupBy("extraction_date").agg(F.count(F.lit(1)).alias("rows_before"), F.count("expired").alias("expired"))
+
+        found = _once(spark, f"{journal}/{name}/before", counts)
+
         def remaining() -> tuple[DataFrame, set[str]]:
-            rows = storage.read_dated(spark, path, schema)
-            dates = {r[0] for r in rows.join(ids, "booking_id", "left_semi").select("extraction_date").distinct().collect()}
-            return rows.where(F.col("extraction_date").isin(*dates)).join(ids, "booking_id", "left_anti").select(*schema.fieldNames()), dates
+            dates = {r[0] for r in found.where("expired > 0").select("extraction_date").collect()}  # at most one per day
+            rows = storage.read_dated(spark, path, schema).where(F.col("extraction_date").isin(*dates))
+            return rows.join(ids, "booking_id", "left_anti").select(*schema.fieldNames()), dates
+
+        def write(rows: DataFrame, dates: set[str]) -> None:
+            filled = set(storage.stored_dates(spark, f"{journal}/{name}/rows"))
+            storage.write_dates(rows, path, dates, overwrite=True, arranged=True, filled=filled)
 
-        _replace_dates(spark, path, f"{journal}/{name}", schema, remaining, lambda rows, dates: storage.write_dates(rows, path, dates, overwrite=True, arranged=True))
-    after = counts().withColumnRenamed("rows", "left")
+        _replace_dates(spark, path, f"{journal}/{name}", schema, remaining, write)
+        before.append(found.withColumn("output", F.lit(name)))
+        after.append(storage.read_dated(spark, path, schema).groupBy("extraction_date").count().withColumn("output", F.lit(name)))
     storage.touch(spark, f"{journal}/_DONE")
-    return before.join(after, ["output", "extraction_date"], "left").select("output", "extraction_date", F.col("rows").alias("rows_before"), F.coalesce("left", F.lit(0)).alias("rows_after"))
+    return union_errors(*before).join(union_errors(*after), ["output", "extraction_date"], "left").select(
+        "output", "extraction_date", "rows_before", F.coalesce("count", F.lit(0)).alias("rows_after"))
 
 
 def _one_task_per_file(rows: DataFrame, files: dict[str, int]) -> DataFrame:

@@ -101,6 +101,25 @@ def test_purge_deletes_all_versions_and_resumes(spark, out_dir, monkeypatch):
     assert found() == {key: (after, after) for key, (_, after) in want.items()}
 
 
+def test_purge_reads_no_table_more_often_than_needed(spark, out_dir, monkeypatch):
+    _tables(spark, out_dir)
+    more = {"bookings/data": ((None, T(2024, 1, 5), T(2024, 1, 20), T(2024, 1, 9), "BRE", "HEL", 9, DAY), CLEAN_BOOKINGS),
+            "cancellations/data": ((None, 52, T(2024, 1, 8), 3, DAY), CLEAN_CANCELLATIONS)}
+    for path, (row, schema) in more.items():  # rows without an id never expire
+        spark.createDataFrame([row], schema).write.mode("append").partitionBy("extraction_date").parquet(f"{out_dir}/{path}")
+    read, seen = storage.read_dated, {}
+
+    def counted(spark, root, schema):
+        rows = seen.setdefault("staged" if root.endswith("/bookings_data/rows") else root, spark.sparkContext.accumulator(0))
+        return spark.createDataFrame(read(spark, root, schema).rdd.map(lambda row: rows.add(1) or row), schema)
+
+    monkeypatch.setattr(storage, "read_dated", counted)
+    found = {(r.output, r.extraction_date): (r.rows_before, r.rows_after) for r in maintenance.purge_finished_trips(spark, out_dir, "2024-02-01 00:00:00").collect()}
+    assert found == {("bookings_data", DAY): (3, 2), ("bookings_data", NEXT): (3, 1), ("cancellations_data", DAY): (3, 2), ("cancellations_data", NEXT): (1, 1), ("flat_data", DAY): (2, 1), ("flat_data", NEXT): (3, 1)}
+    # 6 bookings are read to find expired ones, to count these per date, and to stage the other 3, which are counted at the end
+    assert (seen[f"{out_dir}/bookings/data"].value, seen["staged"].value) == (3 * 6 + 3, 3)
+
+
 def test_compaction_keeps_rows(spark, out_dir):
     rows = spark.range(400).selectExpr("id as booking_id", "timestamp'2024-01-01' as booking_date", "null as arrival_date", "null as departure_date", "'BRE' as source", "'HEL' as destination", "id % 50 as rowKey", f"if(id < 200, '{DAY}', '{NEXT}') as extraction_date")
     spark.createDataFrame(rows.repartition(5).rdd, CLEAN_BOOKINGS).write.partitionBy("extraction_date").parquet(f"{out_dir}/t")
