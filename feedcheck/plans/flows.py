backfill_extraction_dates: look up the delivery dates once

Symptom: a backfill reads both whole feeds once to find its dates, and once more to report on them.
Evidence: with 397,809 bookings and 244,350 terms, the job read 3,552,457 rows, of which the second look-up took 642,159.
Fix: the backfill returns the dates it found, and the report uses these.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1563 -> 1306 s, shuffle 4.92 -> 4.92 GB, spill 0.00 -> 0.00 GB, read 8.20 -> 5.82 GB, longest task 36 -> 36 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 5815 -> 5454 s, shuffle 29.52 -> 29.52 GB, spill 0.00 -> 0.00 GB, read 54.62 -> 34.81 GB, longest task 45 -> 50 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 1406 -> 1199 s, shuffle 4.90 -> 4.90 GB, spill 0.00 -> 0.00 GB, read 10.22 -> 5.79 GB, longest task 37 -> 36 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -88,8 +88,8 @@ def delivery_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
             .unionByName(feeds.cancellation_feed(spark, tables_dir).select("extraction_date")).distinct())
 
 
-def backfill(spark: SparkSession, tables_dir: str, root: str, chunk_days: int | None = None) -> None:
-    """Cleanse and join every delivery date in ascending order, restartably.
+def backfill(spark: SparkSession, tables_dir: str, root: str, chunk_days: int | None = None) -> list[str]:
+    """Cleanse and join every delivery date in ascending order, restartably; returns all these dates.
 
     Dates are computed a chunk at a time into a fresh staging folder (one job per output for the
     whole chunk), then committed date by date: the date's previous outputs are replaced by the
@@ -122,6 +122,7 @@ def backfill(spark: SparkSession, tables_dir: str, root: str, chunk_days: int |
                     storage.rename(spark, staged, final)
             storage.touch(spark, f"{root}/_done/{date}")
         storage.delete_own(spark, staging)
+    return dates
 
 
 def stored_counts(spark: SparkSession, root: str, dates: DataFrame, outputs: tuple[str, ...]) -> DataFrame:
@@ -159,8 +160,8 @@ def daily_batch_run(spark: SparkSession, tables_dir: str, out_dir: str | None =
 def backfill_extraction_dates(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every delivery date cleansed and joined; returns rows stored per date and output."""
     root = out_dir or storage.new_run_dir(spark, "backfill")
-    backfill(spark, tables_dir, root)
-    return stored_counts(spark, root, delivery_dates(spark, tables_dir), BACKFILL_OUTPUTS)
+    dates = spark.createDataFrame([(date,) for date in backfill(spark, tables_dir, root)], "extraction_date string")
+    return stored_counts(spark, root, dates, BACKFILL_OUTPUTS)
 
 
 def corrected_delivery(spark: SparkSession, tables_dir: str, date: str) -> DataFrame:

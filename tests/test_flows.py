@@ -120,6 +120,13 @@ def test_backfill_resumes_after_an_interruption(spark, small_tables, out_dir):
         assert want[(date, "bookings_data")] + want[(date, "bookings_errors")] == b
 
 
+def test_backfill_looks_up_the_delivery_dates_once(spark, small_tables, out_dir, monkeypatch):
+    look_up, calls = flows.delivery_dates, []
+    monkeypatch.setattr(flows, "delivery_dates", lambda *args: calls.append(args) or look_up(*args))
+    dates = {r.extraction_date for r in flows.backfill_extraction_dates(spark, small_tables, out_dir).collect()}
+    assert len(calls) == 1 and dates == {r[0] for r in look_up(spark, small_tables).collect()}
+
+
 def test_current_table_merge_is_order_free_and_idempotent(spark, small_tables, out_dir):
     clean = cleansing.clean_bookings_frame(spark, small_tables).cache()
     at_once = history.CurrentTable(spark, f"{out_dir}/a", history.BOOKING_VERSION)
