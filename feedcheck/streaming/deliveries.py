stream_flat_bookings: find new deliveries without reading stored rows

Symptom: each run counts all stored bookings and terms per date to see which dates have changed, also when nothing has come, so that its cost grows with the history.
Evidence: with 397,809 bookings and 244,350 terms, the job read 3,058,246 rows; 608,752 of them only to be counted.
Fix: the result's marker lists the joined batches instead of counts. Dates in folders of newer batches are joined again. A result with the older marker is joined anew once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2029 -> 1694 s, shuffle 7.43 -> 7.43 GB, spill 0.00 -> 0.00 GB, read 11.07 -> 7.86 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 8782 -> 7228 s, shuffle 44.55 -> 44.55 GB, spill 1.21 -> 1.21 GB, read 76.04 -> 47.42 GB, longest task 46 -> 38 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 1863 -> 1847 s, shuffle 7.40 -> 7.40 GB, spill 0.00 -> 0.00 GB, read 10.95 -> 7.84 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -189,20 +189,20 @@ def flat_stream(spark: SparkSession, bookings_landing: str, terms_landing: str,
     joins the same dates again.
     """
     ingest_deliveries(spark, bookings_landing, terms_landing, root, files_per_trigger)
-    bookings = storage.read_dated(spark, f"{root}/bookings/data", CLEAN_BOOKINGS)
-    terms = storage.read_dated(spark, f"{root}/cancellations/data", CLEAN_CANCELLATIONS)
-    counts = {name: dict(rows.groupBy("extraction_date").count().collect()) for name, rows in (("bookings", bookings), ("terms", terms))}  # one entry per day
+    tables = {"bookings": f"{root}/bookings/data", "terms": f"{root}/cancellations/data"}
+    batches = {name: {batch: storage.stored_dates(spark, f"{path}/{batch}") for batch in storage.list_dirs(spark, path)} for name, path in tables.items()}
     marker = f"{root}/result/_JOINED"
-    last = json.loads(storage.read_marker(spark, marker)) if storage.path_exists(spark, marker) else {"bookings": {}, "terms": {}}
-    changed = {name: {day for day, n in counts[name].items() if last[name].get(day) != n} for name in counts}
+    joined = json.loads(storage.read_marker(spark, marker)) if storage.path_exists(spark, marker) else {"bookings": [], "terms": []}
+    changed = {name: {day for batch, days in batches[name].items() if batch not in joined[name] for day in days} for name in tables}
     near = lambda day: {str(dt.date.fromisoformat(day) - dt.timedelta(back)) for back in range(WINDOW_DAYS + 1)}
-    dates = (changed["bookings"] | {d for day in changed["terms"] for d in near(day)}) & set(counts["bookings"])
+    dates = (changed["bookings"] | {d for day in changed["terms"] for d in near(day)}) & {day for days in batches["bookings"].values() for day in days}
     if dates:
+        bookings, terms = storage.read_dated(spark, tables["bookings"], CLEAN_BOOKINGS), storage.read_dated(spark, tables["terms"], CLEAN_CANCELLATIONS)
         reach = [f(dates) for f in (min, max)]
         asked = bookings.where(F.col("extraction_date").isin(*dates))
         known = terms.where(F.to_date("extraction_date").between(F.to_date(F.lit(reach[0])), F.date_add(F.to_date(F.lit(reach[1])), WINDOW_DAYS)))
         storage.write_dates(flat_rows_in_window(asked, known), f"{root}/result", dates, overwrite=True)
-    storage.touch(spark, marker, json.dumps(counts))
+    storage.touch(spark, marker, json.dumps({name: sorted(batches[name]) for name in tables}))
 
 
 def flat_stream_result(spark: SparkSession, root: str) -> DataFrame:

@@ -50,6 +50,26 @@ def test_terms_in_more_files_than_bookings_still_find_theirs(spark, out_dir):
     assert joined() == want | {9: ("free", 4), 20: ("not-cancellable", 1)}
 
 
+def test_only_new_deliveries_are_joined(spark, out_dir, monkeypatch):
+    def land(*rows):
+        spark.createDataFrame([*rows], FEED).write.mode("append").partitionBy("extraction_date").parquet(f"{out_dir}/bookings")
+
+    spark.createDataFrame([], "bookingid string, cancellation_type string, enddate string, extraction_date string").write.parquet(f"{out_dir}/terms")
+    read, reads = storage.read_dated, []
+    monkeypatch.setattr(storage, "read_dated", lambda spark, root, schema: reads.append(root) or read(spark, root, schema))
+
+    def run():
+        reads.clear()
+        deliveries.flat_stream(spark, f"{out_dir}/bookings", f"{out_dir}/terms", f"{out_dir}/out")
+        return len(reads), sorted(r.booking_id - 7_000_000_000_000 for r in deliveries.flat_stream_result(spark, f"{out_dir}/out").collect())
+
+    land(booking(1), booking(1), booking(2, "2023-05-03"))
+    assert run() == (2, [1, 1, 2])
+    assert run() == (0, [1, 1, 2])  # nothing has come, so no stored rows are read
+    land(booking(3))  # one more file of a delivery that was joined before
+    assert run() == (2, [1, 1, 2, 3])
+
+
 def write(spark, rows, root, mode):
     checked = cleansing.check_bookings(feeds.as_delivered_bookings(spark.createDataFrame(rows, FEED)))
     cleansing.write_checked(checked, CLEAN_BOOKINGS.fieldNames(), root, mode)
